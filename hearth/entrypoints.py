@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearth import streaming
 from hearth.plans import affordability, cleaning_jobs, modeling, national, previews, profiles, regional
 from hearth.operators import cleaning
 from hearth.session import new_run_id, shared_root, stable_key
@@ -331,3 +332,40 @@ def price_per_sq_ft_model_predictions(spark: SparkSession, data_dir: str) -> Dat
 def feature_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the price model's training rows."""
     return modeling.feature_summary_stats(_income(spark, data_dir), _listings(spark, data_dir))
+
+
+# Streams ------------------------------------------------------------------------------
+
+def _stream_location(spark: SparkSession, data_dir: str, job: str) -> streaming.StreamLocation:
+    """A stream's folders for one input folder; a rerun resumes from its checkpoints."""
+    return streaming.StreamLocation(f"{shared_root(spark)}/streams/v1/{job}/{stable_key(data_dir)}")
+
+
+def _landing(data_dir: str, table: str) -> str:
+    """Files of ``table`` landing in ``data_dir``: the table itself and later ``<table>*.parquet`` files."""
+    return f"{data_dir.rstrip('/')}/{table}*.parquet"
+
+
+def stream_clean_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean income lines as a stream over the files that have landed; the current table."""
+    return streaming.stream_clean_income(spark, _landing(data_dir, "agi_lines"),
+                                         _stream_location(spark, data_dir, "clean_income"))
+
+
+def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listing lines as a stream over the files that have landed; the current table."""
+    return streaming.stream_clean_listings(spark, _landing(data_dir, "inventory_lines"),
+                                           _stream_location(spark, data_dir, "clean_listings"))
+
+
+def stream_zip_listing_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-ZIP 2018 listing means kept current over streamed listing rows."""
+    return streaming.stream_zip_listing_means(spark, _landing(data_dir, "inventory_zip"),
+                                              _stream_location(spark, data_dir, "zip_listing_means"))
+
+
+def stream_record_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of raw lines received per dataset."""
+    return streaming.stream_record_count_audit(spark, _landing(data_dir, "agi_lines"),
+                                               _landing(data_dir, "inventory_lines"),
+                                               _stream_location(spark, data_dir, "record_count_audit"))
