@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth import streaming
-from hearth.plans import affordability, cleaning_jobs, modeling, national, previews, profiles, regional
+from hearth.plans import affordability, batch, cleaning_jobs, modeling, national, previews, profiles, regional
 from hearth.operators import cleaning
 from hearth.session import new_run_id, shared_root, stable_key
 from hearth.sources import read_table
@@ -369,3 +369,21 @@ def stream_record_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.stream_record_count_audit(spark, _landing(data_dir, "agi_lines"),
                                                _landing(data_dir, "inventory_lines"),
                                                _stream_location(spark, data_dir, "record_count_audit"))
+
+
+# Whole runs ----------------------------------------------------------------------------
+
+def descriptive_analysis_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every 2018 descriptive analysis to its own output; one summary row per output."""
+    return batch.descriptive_analysis_batch(spark, _income(spark, data_dir), _listings(spark, data_dir),
+                                            f"{shared_root(spark)}/batch/{stable_key(data_dir)}")
+
+
+def affordability_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines to models: clean, audit, load, profile, analyse and fit; one summary row per output."""
+    return batch.affordability_end_to_end(
+        spark, _income_lines(spark, data_dir), _listing_lines(spark, data_dir),
+        _income(spark, data_dir), _listings(spark, data_dir),
+        f"{shared_root(spark)}/end_to_end/{stable_key(data_dir)}",
+        database=f"hearth_run_{stable_key(data_dir)}",
+    )

@@ -35,29 +35,36 @@ def text_size_profile(agi_lines: DataFrame, inventory_lines: DataFrame,
     })
 
 
+def reconcile_counts(name: str, raw: DataFrame, rejects: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row: raw, rejected and kept lines (sum of dup_count), cleaned rows, and whether they balance.
+
+    Built as a union of three single-row aggregates summed together, so each
+    input is scanned once and nothing is joined.
+    """
+    zero = F.lit(0).cast("long")
+    parts = raw.agg(F.count(F.lit(1)).alias("raw_lines"), zero.alias("rejected_lines"),
+                    zero.alias("kept_lines"), zero.alias("clean_rows")).unionByName(
+        rejects.agg(zero.alias("raw_lines"), F.count(F.lit(1)).alias("rejected_lines"),
+                    zero.alias("kept_lines"), zero.alias("clean_rows"))).unionByName(
+        clean.agg(zero.alias("raw_lines"), zero.alias("rejected_lines"),
+                  F.coalesce(F.sum("dup_count"), zero).cast("long").alias("kept_lines"),
+                  F.count(F.lit(1)).alias("clean_rows")))
+    totals = parts.agg(*[F.sum(c).cast("long").alias(c)
+                         for c in ["raw_lines", "rejected_lines", "kept_lines", "clean_rows"]])
+    return totals.select(
+        F.lit(name).alias("dataset"), "raw_lines", "rejected_lines", "kept_lines", "clean_rows",
+        (F.col("raw_lines") == F.col("rejected_lines") + F.col("kept_lines")).alias("balanced"),
+    )
+
+
 def clean_count_reconciliation(agi_lines: DataFrame, inventory_lines: DataFrame,
                                start: str = defaults.LISTING_START, end: str = defaults.LISTING_END) -> DataFrame:
     """Raw lines = rejected + kept lines, and kept lines collapse into cleaned rows, per dataset."""
-    def one(name: str, raw: DataFrame, rejects: DataFrame, clean: DataFrame) -> DataFrame:
-        zero = F.lit(0).cast("long")
-        parts = raw.agg(F.count(F.lit(1)).alias("raw_lines"), zero.alias("rejected_lines"),
-                        zero.alias("kept_lines"), zero.alias("clean_rows")).unionByName(
-            rejects.agg(zero.alias("raw_lines"), F.count(F.lit(1)).alias("rejected_lines"),
-                        zero.alias("kept_lines"), zero.alias("clean_rows"))).unionByName(
-            clean.agg(zero.alias("raw_lines"), zero.alias("rejected_lines"),
-                      F.coalesce(F.sum("dup_count"), zero).cast("long").alias("kept_lines"),
-                      F.count(F.lit(1)).alias("clean_rows")))
-        totals = parts.agg(*[F.sum(c).cast("long").alias(c)
-                             for c in ["raw_lines", "rejected_lines", "kept_lines", "clean_rows"]])
-        return totals.select(
-            F.lit(name).alias("dataset"), "raw_lines", "rejected_lines", "kept_lines", "clean_rows",
-            (F.col("raw_lines") == F.col("rejected_lines") + F.col("kept_lines")).alias("balanced"),
-        )
-
-    return one("income", agi_lines, cleaning.income_line_rejects(agi_lines), cleaning.clean_income(agi_lines)
-               ).unionByName(
-        one("listings", inventory_lines, cleaning.listing_line_rejects(inventory_lines, start, end),
-            cleaning.clean_listings(inventory_lines, start, end)))
+    return reconcile_counts(
+        "income", agi_lines, cleaning.income_line_rejects(agi_lines), cleaning.clean_income(agi_lines)
+    ).unionByName(reconcile_counts(
+        "listings", inventory_lines, cleaning.listing_line_rejects(inventory_lines, start, end),
+        cleaning.clean_listings(inventory_lines, start, end)))
 
 
 def describe_schema(spark: SparkSession, agi_lines: DataFrame, inventory_lines: DataFrame) -> DataFrame:
