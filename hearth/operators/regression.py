@@ -4,7 +4,7 @@ The model is least squares with an elastic-net penalty (``reg_param``
 lambda, ``elastic_net_param`` alpha), an unpenalised intercept, and feature
 and label standardised, as Spark MLlib's ``LinearRegression`` fits it.  With a
 single feature the optimum has a closed form in five moments of the
-training rows (count, means, population deviations and correlation), so the
+training rows (count, means, population deviations and covariance), so the
 fit is one distributed aggregate rather than an iterative solver:
 
     slope = sign(r) * max(|r| * sy - lambda * alpha, 0) / (sx * (1 + lambda * (1 - alpha) / sy))
@@ -78,16 +78,17 @@ def fit_elastic_net(
         F.avg(y).alias("my"),
         F.stddev_pop(x).alias("sx"),
         F.stddev_pop(y).alias("sy"),
-        F.corr(x, y).alias("r"),
+        F.covar_pop(x, y).alias("cov"),
     ).first()
     n = int(stats["n"])
     if n == 0:
         raise ValueError("cannot fit a regression without training rows")
-    sx, sy, r = stats["sx"] or 0.0, stats["sy"] or 0.0, stats["r"]
+    sx, sy, cov = stats["sx"] or 0.0, stats["sy"] or 0.0, stats["cov"] or 0.0
     mx, my = stats["mx"], stats["my"]
-    if sx == 0.0 or sy == 0.0 or r is None or math.isnan(r):
+    if sx == 0.0 or sy == 0.0:
         slope = 0.0
     else:
+        r = cov / (sx * sy)
         shrunk = max(abs(r) * sy - reg_param * elastic_net_param, 0.0)
         slope = math.copysign(1.0, r) * shrunk / (sx * (1.0 + reg_param * (1.0 - elastic_net_param) / sy))
     return LineModel(slope=slope, intercept=my - slope * mx, train_rows=n)
