@@ -66,7 +66,7 @@ SUMMARY_SCHEMA = "step string, output string, location string"
 
 
 def write_outputs(spark: SparkSession, outputs: dict[str, DataFrame], folder: str, step: str,
-                  parallelism: int = 4) -> DataFrame:
+                  parallelism: int = 8) -> DataFrame:
     """Write each frame to ``<folder>/<name>`` (parquet); return (step, output, location, rows)."""
     def write(item: tuple[str, DataFrame]) -> tuple[str, str, str]:
         name, df = item
@@ -94,7 +94,7 @@ def _with_row_counts(spark: SparkSession, written: list[tuple[str, str, str]]) -
 
 def descriptive_analysis_batch(spark: SparkSession, agi_zip: DataFrame, inventory_zip: DataFrame,
                                output_root: str, year: int = defaults.YEAR, run_id: str | None = None,
-                               parallelism: int = 4) -> DataFrame:
+                               parallelism: int = 8) -> DataFrame:
     """Write every descriptive analysis of ``year``; returns one summary row per output."""
     run_id = run_id or new_run_id()
     income = income_rows(agi_zip, year).persist(StorageLevel.MEMORY_AND_DISK)
@@ -114,7 +114,7 @@ def descriptive_analysis_batch(spark: SparkSession, agi_zip: DataFrame, inventor
 def affordability_end_to_end(spark: SparkSession, agi_lines: DataFrame, inventory_lines: DataFrame,
                              agi_zip: DataFrame, inventory_zip: DataFrame, output_root: str,
                              database: str = cleaning_jobs.DEFAULT_DATABASE, year: int = defaults.YEAR,
-                             parallelism: int = 4) -> DataFrame:
+                             parallelism: int = 8) -> DataFrame:
     """Run cleaning, audit, load, profiles, analyses and both regressions; one summary row per output.
 
     The raw lines are cleaned into catalog tables of ``database``; the typed
@@ -123,13 +123,27 @@ def affordability_end_to_end(spark: SparkSession, agi_lines: DataFrame, inventor
     """
     run_id = new_run_id()
     space = cleaning_jobs.TableSpace(output_root=f"{output_root.rstrip('/')}/tables", database=database)
-    income = cleaning_jobs.clean_income_job(spark, agi_lines, space, run_id)
-    listings = cleaning_jobs.clean_listings_job(spark, inventory_lines, space, run_id)
+    space.prepare(spark)
+    folder = f"{output_root.rstrip('/')}/end_to_end/{run_id}"
+    models = {
+        "regress_price": lambda: modeling.regress_price(agi_zip, inventory_zip, year),
+        "regress_price_per_sq_ft": lambda: modeling.regress_price_per_sq_ft(agi_zip, inventory_zip, year),
+        "price_model_predictions": lambda: modeling.price_model_predictions(agi_zip, inventory_zip, year),
+        "price_per_sq_ft_model_predictions":
+            lambda: modeling.price_per_sq_ft_model_predictions(agi_zip, inventory_zip, year),
+        "feature_summary_stats": lambda: modeling.feature_summary_stats(agi_zip, inventory_zip, year),
+    }
+    # Cleaning, the descriptive analyses and the models do not depend on each other.
+    income, listings, analysed, modelled = cleaning_jobs.run_together(
+        lambda: cleaning_jobs.clean_income_job(spark, agi_lines, space, run_id),
+        lambda: cleaning_jobs.clean_listings_job(spark, inventory_lines, space, run_id),
+        lambda: descriptive_analysis_batch(spark, agi_zip, inventory_zip, folder, year, run_id, parallelism),
+        lambda: write_outputs(spark, {name: fit() for name, fit in models.items()}, f"{folder}/models", "model",
+                              parallelism),
+    )
     cleaned = [("clean", space.table(t), spark.table(space.table(t)))
                for t in ["income_clean", "income_clean_text", "income_rejects",
                          "listings_clean", "listings_clean_text", "listings_rejects"]]
-
-    folder = f"{output_root.rstrip('/')}/end_to_end/{run_id}"
     audit = {
         "record_count_audit": profiling.line_counts({
             "income_raw": agi_lines, "listings_raw": inventory_lines,
@@ -142,16 +156,6 @@ def affordability_end_to_end(spark: SparkSession, agi_lines: DataFrame, inventor
         "profile_listings": profiles.profile_listings(inventory_zip),
     }
     audited = write_outputs(spark, audit, f"{folder}/audit", "audit", parallelism)
-    analysed = descriptive_analysis_batch(spark, agi_zip, inventory_zip, folder, year, run_id, parallelism)
-    models = {
-        "regress_price": modeling.regress_price(agi_zip, inventory_zip, year),
-        "regress_price_per_sq_ft": modeling.regress_price_per_sq_ft(agi_zip, inventory_zip, year),
-        "price_model_predictions": modeling.price_model_predictions(agi_zip, inventory_zip, year),
-        "price_per_sq_ft_model_predictions": modeling.price_per_sq_ft_model_predictions(agi_zip, inventory_zip,
-                                                                                         year),
-        "feature_summary_stats": modeling.feature_summary_stats(agi_zip, inventory_zip, year),
-    }
-    modelled = write_outputs(spark, models, f"{folder}/models", "model", parallelism)
     clean_summary = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(step).alias("step"), F.lit(name).alias("output"), F.lit(name).alias("location"), "rows")

@@ -15,7 +15,10 @@ Outputs of ``clean_income_job``:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +69,6 @@ def write_table(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Declare ``name`` over a fresh run folder, fill it from ``df``, and return the table."""
-    space.prepare(spark)
     table = space.table(name)
     create_table(spark, table, schema, space.run_folder(name, run_id), partition_by, fmt)
     replace_rows(df, table)
@@ -74,6 +76,13 @@ def write_table(
     return spark.table(table)
 
 
+def run_together(*steps: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions from separate threads so their jobs overlap; results in order."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _partitioned_schema(schema: T.StructType, partition_by: tuple[str, ...]) -> T.StructType:
     """Table column order: data columns first, partition columns last."""
     data = [f for f in schema.fields if f.name not in partition_by]
@@ -85,6 +94,7 @@ def load_income_table(spark: SparkSession, agi_lines: DataFrame, space: TableSpa
                       table: str = "income_clean", run_id: str | None = None) -> DataFrame:
     """Rebuild the cleaned income table from raw lines; returns it in the cleaned column order."""
     run_id = run_id or new_run_id()
+    space.prepare(spark)
     schema = _partitioned_schema(INCOME_CLEAN, ("tax_year",))
     cleaned = cleaning.clean_income(agi_lines)
     out = write_table(spark, cleaned, space, table, schema, run_id, ("tax_year",))
@@ -96,6 +106,7 @@ def load_listings_table(spark: SparkSession, inventory_lines: DataFrame, space:
                         end: str = defaults.LISTING_END, run_id: str | None = None) -> DataFrame:
     """Rebuild the cleaned listing table from raw lines for the month range ``start..end``."""
     run_id = run_id or new_run_id()
+    space.prepare(spark)
     cleaned = cleaning.clean_listings(inventory_lines, start, end)
     return write_table(spark, cleaned, space, table, LISTING_CLEAN, run_id)
 
@@ -119,19 +130,27 @@ def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpac
     its count.  Rejects take a second, filter-only pass over the raw lines.
     """
     run_id = run_id or new_run_id()
-    text_df = cleaning.income_counted_lines(agi_lines).select("tax_year", F.col("line").alias("value"))
-    one_file_per_year = text_df.repartition("tax_year").sortWithinPartitions("tax_year", "value")
-    text = write_table(spark, one_file_per_year, space, f"{prefix}_clean_text", _INCOME_TEXT, run_id,
-                       ("tax_year",), fmt="text")
-    parsed = cleaning.parse_counted_lines(text, "value", cleaning.INCOME_TEXT_COLUMNS)
-    typed = cleaning.type_income(parsed)
-    schema = _partitioned_schema(INCOME_CLEAN, ("tax_year",))
-    clean = write_table(spark, typed, space, f"{prefix}_clean", schema, run_id, ("tax_year",))
-    rejects = write_table(spark, cleaning.income_line_rejects(agi_lines), space, f"{prefix}_rejects",
-                          _INCOME_REJECTS, run_id, ("tax_year",))
+    space.prepare(spark)
+
+    def text_then_typed() -> tuple[DataFrame, DataFrame]:
+        text_df = cleaning.income_counted_lines(agi_lines).select("tax_year", F.col("line").alias("value"))
+        one_file_per_year = text_df.repartition("tax_year").sortWithinPartitions("tax_year", "value")
+        text = write_table(spark, one_file_per_year, space, f"{prefix}_clean_text", _INCOME_TEXT, run_id,
+                           ("tax_year",), fmt="text")
+        parsed = cleaning.parse_counted_lines(text, "value", cleaning.INCOME_TEXT_COLUMNS)
+        schema = _partitioned_schema(INCOME_CLEAN, ("tax_year",))
+        clean = write_table(spark, cleaning.type_income(parsed), space, f"{prefix}_clean", schema, run_id,
+                            ("tax_year",))
+        return text, clean
+
+    def rejects() -> DataFrame:
+        return write_table(spark, cleaning.income_line_rejects(agi_lines), space, f"{prefix}_rejects",
+                           _INCOME_REJECTS, run_id, ("tax_year",))
+
+    (text, clean), rejected = run_together(text_then_typed, rejects)
     return CleanOutputs(clean.select(*INCOME_CLEAN.fieldNames()),
                         text.select("tax_year", F.col("value").alias("line")),
-                        rejects.select("value", "tax_year", "reason"))
+                        rejected.select("value", "tax_year", "reason"))
 
 
 def clean_listings_job(spark: SparkSession, inventory_lines: DataFrame, space: TableSpace,
@@ -139,11 +158,19 @@ def clean_listings_job(spark: SparkSession, inventory_lines: DataFrame, space: T
                        run_id: str | None = None, prefix: str = "listings") -> CleanOutputs:
     """Clean raw listing lines into one counted-text file, the typed table and rejects."""
     run_id = run_id or new_run_id()
-    text_df = cleaning.listing_counted_lines(inventory_lines, start, end).select(F.col("line").alias("value"))
-    one_file = text_df.repartition(1).sortWithinPartitions("value")
-    text = write_table(spark, one_file, space, f"{prefix}_clean_text", _LINE_TEXT, run_id, fmt="text")
-    parsed = cleaning.parse_counted_lines(text, "value", cleaning.LISTING_TEXT_COLUMNS)
-    clean = write_table(spark, cleaning.type_listings(parsed), space, f"{prefix}_clean", LISTING_CLEAN, run_id)
-    rejects = write_table(spark, cleaning.listing_line_rejects(inventory_lines, start, end), space,
-                          f"{prefix}_rejects", _LISTING_REJECTS, run_id)
-    return CleanOutputs(clean, text.select(F.col("value").alias("line")), rejects)
+    space.prepare(spark)
+
+    def text_then_typed() -> tuple[DataFrame, DataFrame]:
+        text_df = cleaning.listing_counted_lines(inventory_lines, start, end).select(F.col("line").alias("value"))
+        one_file = text_df.repartition(1).sortWithinPartitions("value")
+        text = write_table(spark, one_file, space, f"{prefix}_clean_text", _LINE_TEXT, run_id, fmt="text")
+        parsed = cleaning.parse_counted_lines(text, "value", cleaning.LISTING_TEXT_COLUMNS)
+        clean = write_table(spark, cleaning.type_listings(parsed), space, f"{prefix}_clean", LISTING_CLEAN, run_id)
+        return text, clean
+
+    def rejects() -> DataFrame:
+        return write_table(spark, cleaning.listing_line_rejects(inventory_lines, start, end), space,
+                           f"{prefix}_rejects", _LISTING_REJECTS, run_id)
+
+    (text, clean), rejected = run_together(text_then_typed, rejects)
+    return CleanOutputs(clean, text.select(F.col("value").alias("line")), rejected)
