@@ -215,7 +215,7 @@ def parse_counted_lines(df: DataFrame, column: str, names: list[str]) -> DataFra
     """
     line = F.col(column)
     text = F.regexp_extract(line, r"(?s)^(.*)\t([0-9]+)$", 1)
-    count = F.regexp_extract(line, r"(?s)^(.*)\t([0-9]+)$", 2).cast("long")
+    count = F.regexp_extract(line, r"(?s)^(.*)\t([0-9]+)$", 2).try_cast("long")
     fields = F.split(text, ",", -1)
     others = [c for c in df.columns if c != column]
     return df.select(*others, *[F.get(fields, i).alias(n) for i, n in enumerate(names)], count.alias("dup_count"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from hearth import defaults
@@ -35,31 +36,39 @@ def _fit(split: DataFrame, label: str, solver: str) -> regression.LineModel:
     raise ValueError(f"unknown solver {solver!r}; use 'closed_form' or 'mllib'")
 
 
-def _persisted(split: DataFrame) -> DataFrame:
-    """The feature table is read by the fit and by the report; compute it once."""
-    return split.persist()
+def _fit_and_report(split: DataFrame, label: str, solver: str) -> DataFrame:
+    """Fit on the training rows and compute the one-row report, reading the split once.
+
+    The split (one row per matched ZIP and state) is kept for the two passes
+    the fit and the report make, then released; the report row itself is
+    returned as a small frame of its own.
+    """
+    split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = _fit(split, label, solver)
+        report = regression.fit_report(model, split, FEATURE, label)
+        rows = report.collect()
+    finally:
+        split.unpersist()
+    return split.sparkSession.createDataFrame(rows, report.schema)
 
 
 def regress_price(agi_zip: DataFrame, inventory_zip: DataFrame, year: int = defaults.YEAR,
                   seed: str = defaults.SPLIT_SEED, solver: str = "closed_form") -> DataFrame:
     """Fit price on post-tax income; one row of coefficients and fit metrics."""
-    split = _persisted(train_test_assignment(agi_zip, inventory_zip, year, seed))
-    model = _fit(split, PRICE_LABEL, solver)
-    return regression.fit_report(model, split, FEATURE, PRICE_LABEL)
+    return _fit_and_report(train_test_assignment(agi_zip, inventory_zip, year, seed), PRICE_LABEL, solver)
 
 
 def regress_price_per_sq_ft(agi_zip: DataFrame, inventory_zip: DataFrame, year: int = defaults.YEAR,
                             seed: str = defaults.SPLIT_SEED, solver: str = "closed_form") -> DataFrame:
     """Fit price per square foot on post-tax income; one row of coefficients and fit metrics."""
-    split = _persisted(per_sq_ft_assignment(agi_zip, inventory_zip, year, seed))
-    model = _fit(split, PER_SQ_FT_LABEL, solver)
-    return regression.fit_report(model, split, FEATURE, PER_SQ_FT_LABEL)
+    return _fit_and_report(per_sq_ft_assignment(agi_zip, inventory_zip, year, seed), PER_SQ_FT_LABEL, solver)
 
 
 def price_model_predictions(agi_zip: DataFrame, inventory_zip: DataFrame, year: int = defaults.YEAR,
                             seed: str = defaults.SPLIT_SEED, solver: str = "closed_form") -> DataFrame:
     """Held-out ZIPs scored by the price model, ZIP and state beside each prediction."""
-    split = _persisted(train_test_assignment(agi_zip, inventory_zip, year, seed))
+    split = train_test_assignment(agi_zip, inventory_zip, year, seed)
     model = _fit(split, PRICE_LABEL, solver)
     held_out = split.where("NOT is_train").select("zipcode", "state", FEATURE, PRICE_LABEL)
     return regression.predict(model, held_out, FEATURE)
@@ -68,7 +77,7 @@ def price_model_predictions(agi_zip: DataFrame, inventory_zip: DataFrame, year:
 def price_per_sq_ft_model_predictions(agi_zip: DataFrame, inventory_zip: DataFrame, year: int = defaults.YEAR,
                                       seed: str = defaults.SPLIT_SEED, solver: str = "closed_form") -> DataFrame:
     """Held-out ZIPs scored by the price-per-square-foot model."""
-    split = _persisted(per_sq_ft_assignment(agi_zip, inventory_zip, year, seed))
+    split = per_sq_ft_assignment(agi_zip, inventory_zip, year, seed)
     model = _fit(split, PER_SQ_FT_LABEL, solver)
     held_out = split.where("NOT is_train").select("zipcode", "state", FEATURE, PER_SQ_FT_LABEL)
     return regression.predict(model, held_out, FEATURE)
