@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth import streaming
-from hearth.plans import affordability, batch, cleaning_jobs, modeling, national, previews, profiles, regional
+from hearth.plans import affordability, batch, quality, cleaning_jobs, modeling, national, previews, profiles, regional
 from hearth.operators import cleaning
 from hearth.session import new_run_id, shared_root, stable_key
 from hearth.sources import read_table
@@ -150,6 +150,21 @@ def export_counted_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line").orderBy("line")
 
 
+def listing_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(month, ZIP) keys of the listing table with repeated or revised rows."""
+    return quality.listing_revision_report(_listings(spark, data_dir))
+
+
+def income_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(ZIP, tax year, bracket) keys of the income table with repeated or revised rows."""
+    return quality.income_revision_report(_income(spark, data_dir))
+
+
+def zip_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly mean median listing price per ZIP and its change from the year before."""
+    return national.zip_price_trend(_listings(spark, data_dir))
+
+
 # Descriptive analyses --------------------------------------------------------------
 
 def joined_preview(spark: SparkSession, data_dir: str) -> DataFrame:

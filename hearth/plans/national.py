@@ -169,3 +169,22 @@ def state_years_to_buy_by_year(agi_zip: DataFrame, inventory_zip: DataFrame) ->
     )
     return per_state.withColumn("years", safe_ratio(F.col("m"), F.col("a")))
 
+
+
+def zip_price_trend(inventory_zip: DataFrame) -> DataFrame:
+    """Per ZIP and calendar year: mean median listing price and its change from the year before.
+
+    ``change`` and ``change_pct`` compare with the immediately preceding
+    year and are null when that year has no listing rows for the ZIP (or
+    its mean is null or zero for the percentage).
+    """
+    yearly = listing_year_rows(inventory_zip).groupBy("zipcode", "year").agg(
+        F.avg("median_listing_price").alias("avg_median_listing_price"))
+    previous = yearly.select(
+        "zipcode", (F.col("year") + 1).alias("year"), F.col("avg_median_listing_price").alias("_previous"))
+    joined = yearly.join(previous, ["zipcode", "year"], "left")
+    change = F.col("avg_median_listing_price") - F.col("_previous")
+    return joined.select(
+        "zipcode", "year", "avg_median_listing_price", change.alias("change"),
+        safe_ratio(change * F.lit(100), F.col("_previous")).alias("change_pct"),
+    )
