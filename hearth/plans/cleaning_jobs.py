@@ -121,21 +121,31 @@ class CleanOutputs:
 
 
 def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpace,
-                     run_id: str | None = None, prefix: str = "income") -> CleanOutputs:
+                     run_id: str | None = None, prefix: str = "income",
+                     single_text_file: bool = True) -> CleanOutputs:
     """Clean raw income lines into per-year counted text, the typed table and rejects.
 
     The raw lines are scanned once for the kept rows: their counted text is
     written first (one sorted file per tax year), and the typed table is
     parsed from that written text, which holds every projected field and
     its count.  Rejects take a second, filter-only pass over the raw lines.
+
+    ``single_text_file`` writes each year's text as one file (one writer per
+    year).  When a year's cleaned text is too large for one task, pass
+    False: the text is range-partitioned on (year, line) and written by many
+    tasks, and the part files of a year, taken in name order, are in byte
+    order.
     """
     run_id = run_id or new_run_id()
     space.prepare(spark)
 
     def text_then_typed() -> tuple[DataFrame, DataFrame]:
         text_df = cleaning.income_counted_lines(agi_lines).select("tax_year", F.col("line").alias("value"))
-        one_file_per_year = text_df.repartition("tax_year").sortWithinPartitions("tax_year", "value")
-        text = write_table(spark, one_file_per_year, space, f"{prefix}_clean_text", _INCOME_TEXT, run_id,
+        if single_text_file:
+            ordered = text_df.repartition("tax_year").sortWithinPartitions("tax_year", "value")
+        else:
+            ordered = text_df.repartitionByRange("tax_year", "value").sortWithinPartitions("tax_year", "value")
+        text = write_table(spark, ordered, space, f"{prefix}_clean_text", _INCOME_TEXT, run_id,
                            ("tax_year",), fmt="text")
         parsed = cleaning.parse_counted_lines(text, "value", cleaning.INCOME_TEXT_COLUMNS)
         schema = _partitioned_schema(INCOME_CLEAN, ("tax_year",))
@@ -155,15 +165,19 @@ def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpac
 
 def clean_listings_job(spark: SparkSession, inventory_lines: DataFrame, space: TableSpace,
                        start: str = defaults.LISTING_START, end: str = defaults.LISTING_END,
-                       run_id: str | None = None, prefix: str = "listings") -> CleanOutputs:
-    """Clean raw listing lines into one counted-text file, the typed table and rejects."""
+                       run_id: str | None = None, prefix: str = "listings",
+                       single_text_file: bool = True) -> CleanOutputs:
+    """Clean raw listing lines into counted text (one file by default), the typed table and rejects."""
     run_id = run_id or new_run_id()
     space.prepare(spark)
 
     def text_then_typed() -> tuple[DataFrame, DataFrame]:
         text_df = cleaning.listing_counted_lines(inventory_lines, start, end).select(F.col("line").alias("value"))
-        one_file = text_df.repartition(1).sortWithinPartitions("value")
-        text = write_table(spark, one_file, space, f"{prefix}_clean_text", _LINE_TEXT, run_id, fmt="text")
+        if single_text_file:
+            ordered = text_df.repartition(1).sortWithinPartitions("value")
+        else:
+            ordered = text_df.repartitionByRange("value").sortWithinPartitions("value")
+        text = write_table(spark, ordered, space, f"{prefix}_clean_text", _LINE_TEXT, run_id, fmt="text")
         parsed = cleaning.parse_counted_lines(text, "value", cleaning.LISTING_TEXT_COLUMNS)
         clean = write_table(spark, cleaning.type_listings(parsed), space, f"{prefix}_clean", LISTING_CLEAN, run_id)
         return text, clean

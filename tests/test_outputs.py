@@ -72,3 +72,17 @@ def test_descriptive_batch_writes_each_analysis(spark, scratch):
     written = spark.read.parquet(summary["least_affordable_states"]["location"])
     from hearth.plans import national
     assert_same_rows(_rows(written), _rows(national.least_affordable_states(income, listings)))
+
+
+def test_parallel_text_parts_concatenate_in_byte_order(spark, scratch):
+    lines = read_table(spark, data_dir("sf0.01"), "agi_lines")
+    space = cleaning_jobs.TableSpace(output_root=scratch, database="hearth_parts")
+    out = cleaning_jobs.clean_income_job(spark, lines, space, single_text_file=False)
+    assert_same_rows(_rows(out.clean), _rows(cleaning.clean_income(lines)))
+    for year in [2016, 2018]:
+        parts = sorted(glob.glob(f"{scratch}/hearth_parts/income_clean_text/*/tax_year={year}/part-*"))
+        text = []
+        for part in parts:
+            with open(part, "rb") as fh:
+                text += fh.read().splitlines()
+        assert text and text == sorted(text)
