@@ -64,14 +64,13 @@ def clean_income_string_zip_rule(spark: SparkSession, data_dir: str) -> DataFram
 
 def income_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw income lines the cleaner drops, written to their own table."""
-    out = cleaning_jobs.clean_income_job(spark, _income_lines(spark, data_dir), _space(spark, data_dir, "clean"))
-    return out.rejects
+    return cleaning_jobs.write_income_rejects(spark, _income_lines(spark, data_dir), _space(spark, data_dir, "clean"))
 
 
 def listing_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw listing lines the cleaner drops, written to their own table."""
-    out = cleaning_jobs.clean_listings_job(spark, _listing_lines(spark, data_dir), _space(spark, data_dir, "clean"))
-    return out.rejects
+    return cleaning_jobs.write_listing_rejects(spark, _listing_lines(spark, data_dir),
+                                               _space(spark, data_dir, "clean"))
 
 
 def income_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

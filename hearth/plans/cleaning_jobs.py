@@ -111,6 +111,26 @@ def load_listings_table(spark: SparkSession, inventory_lines: DataFrame, space:
     return write_table(spark, cleaned, space, table, LISTING_CLEAN, run_id)
 
 
+def write_income_rejects(spark: SparkSession, agi_lines: DataFrame, space: TableSpace,
+                         run_id: str | None = None, table: str = "income_rejects") -> DataFrame:
+    """Quarantine every dropped raw income line, with its reason, in a table of its own."""
+    run_id = run_id or new_run_id()
+    space.prepare(spark)
+    out = write_table(spark, cleaning.income_line_rejects(agi_lines), space, table, _INCOME_REJECTS, run_id,
+                      ("tax_year",))
+    return out.select("value", "tax_year", "reason")
+
+
+def write_listing_rejects(spark: SparkSession, inventory_lines: DataFrame, space: TableSpace,
+                          start: str = defaults.LISTING_START, end: str = defaults.LISTING_END,
+                          run_id: str | None = None, table: str = "listings_rejects") -> DataFrame:
+    """Quarantine every dropped raw listing line, with its reason, in a table of its own."""
+    run_id = run_id or new_run_id()
+    space.prepare(spark)
+    return write_table(spark, cleaning.listing_line_rejects(inventory_lines, start, end), space, table,
+                       _LISTING_REJECTS, run_id)
+
+
 @dataclass(frozen=True)
 class CleanOutputs:
     """Tables a cleaning run produced."""
@@ -154,13 +174,11 @@ def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpac
         return text, clean
 
     def rejects() -> DataFrame:
-        return write_table(spark, cleaning.income_line_rejects(agi_lines), space, f"{prefix}_rejects",
-                           _INCOME_REJECTS, run_id, ("tax_year",))
+        return write_income_rejects(spark, agi_lines, space, run_id, f"{prefix}_rejects")
 
     (text, clean), rejected = run_together(text_then_typed, rejects)
     return CleanOutputs(clean.select(*INCOME_CLEAN.fieldNames()),
-                        text.select("tax_year", F.col("value").alias("line")),
-                        rejected.select("value", "tax_year", "reason"))
+                        text.select("tax_year", F.col("value").alias("line")), rejected)
 
 
 def clean_listings_job(spark: SparkSession, inventory_lines: DataFrame, space: TableSpace,
@@ -183,8 +201,7 @@ def clean_listings_job(spark: SparkSession, inventory_lines: DataFrame, space: T
         return text, clean
 
     def rejects() -> DataFrame:
-        return write_table(spark, cleaning.listing_line_rejects(inventory_lines, start, end), space,
-                           f"{prefix}_rejects", _LISTING_REJECTS, run_id)
+        return write_listing_rejects(spark, inventory_lines, space, start, end, run_id, f"{prefix}_rejects")
 
     (text, clean), rejected = run_together(text_then_typed, rejects)
     return CleanOutputs(clean, text.select(F.col("value").alias("line")), rejected)
