@@ -2,9 +2,10 @@
 
 from hearth.functions.numbers import safe_ratio, to_double, to_int
 from hearth.functions.text import (
-    comma_pieces,
     double_text,
+    has_pieces,
     join_fields,
+    leading_pieces,
     piece,
     strip_marker,
     utf8_bytes,
@@ -19,8 +20,9 @@ from hearth.functions.zips import (
 )
 
 __all__ = [
-    "comma_pieces",
     "double_text",
+    "has_pieces",
+    "leading_pieces",
     "is_five_digit_text",
     "is_valid_zip",
     "join_fields",

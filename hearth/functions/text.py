@@ -8,14 +8,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def comma_pieces(line: Column) -> Column:
-    """Split a line on every comma, quotes ignored, without trailing empty pieces.
+def leading_pieces(line: Column, count: int) -> Column:
+    """The first ``count`` comma pieces of a line, plus one element holding the rest of the line.
 
-    Trailing empty pieces are dropped the way a Java ``String.split`` drops
-    them, so ``"a,,b,,"`` gives ``["a", "", "b"]`` and a field count that
-    ignores a run of empty trailing columns.
+    Splitting stops after ``count`` pieces, so a wide line is not cut into
+    pieces nobody reads.  Use with ``has_pieces`` and ``piece``.
     """
-    return F.split(F.regexp_replace(line, ",+$", ""), ",")
+    return F.split(line, ",", count + 1)
+
+
+def has_pieces(pieces: Column, count: int) -> Column:
+    """True when the line has at least ``count`` pieces once trailing empty pieces are dropped.
+
+    ``pieces`` comes from ``leading_pieces(line, count)``: either piece
+    ``count - 1`` is non-empty, or the rest of the line holds something other
+    than commas.
+    """
+    last = F.get(pieces, count - 1)
+    rest = F.get(pieces, count)
+    return (F.size(pieces) >= count) & (
+        (last != F.lit("")) | F.coalesce(rest.rlike("[^,]"), F.lit(False))
+    )
 
 
 def piece(pieces: Column, index: int) -> Column:

@@ -1,12 +1,16 @@
 """Cleaning raw tax-statistics and listing lines into typed tables.
 
-Both cleaners split a line on every comma (quotes ignored), keep the lines
-that pass their checks, project a few pieces by position, and collapse
+Both cleaners split a line on commas (quotes ignored), keep the lines that
+pass their checks, project a few pieces by position, and collapse
 identical projections while counting the copies.  Counting happens on the
 projected *text*, before any conversion, so '120' and '120.0' stay separate
 rows while lines that differ only in unused fields collapse.  Conversion to
 typed columns comes last.
 
+A line is split only as far as the last position read (``leading_pieces``);
+the field-count check ``has_pieces`` still counts the whole line, trailing
+empty pieces excluded.
+
 The grouping is a hash aggregate with a map-side partial count, so repeated
 lines collapse inside each task before the shuffle, and one heavily repeated
 line costs one row per task rather than a hot partition.
@@ -19,9 +23,10 @@ from pyspark.sql import functions as F
 
 from hearth import defaults
 from hearth.functions import (
-    comma_pieces,
+    has_pieces,
     is_valid_zip,
     join_fields,
+    leading_pieces,
     pad_zip,
     passes_text_zip_rule,
     piece,
@@ -52,7 +57,7 @@ _PIECES = "_pieces"
 
 
 def _income_pieces(lines: DataFrame) -> DataFrame:
-    return lines.select("value", "tax_year", comma_pieces(F.col("value")).alias(_PIECES))
+    return lines.select("value", "tax_year", leading_pieces(F.col("value"), INCOME_MIN_PIECES).alias(_PIECES))
 
 
 def _income_reason(pieces: Column, zip_rule: str) -> Column:
@@ -64,7 +69,7 @@ def _income_reason(pieces: Column, zip_rule: str) -> Column:
     else:
         raise ValueError(f"unknown zip_rule {zip_rule!r}; use 'numeric' or 'text'")
     return (
-        F.when(F.size(pieces) < INCOME_MIN_PIECES, F.lit("short"))
+        F.when(~has_pieces(pieces, INCOME_MIN_PIECES), F.lit("short"))
         .when(~zip_ok, F.lit("bad_zip"))
     )
 
@@ -137,7 +142,7 @@ def income_line_rejects(lines: DataFrame, zip_rule: str = "numeric") -> DataFram
 def _listing_reason(pieces: Column, start: str, end: str) -> Column:
     month = piece(pieces, 0)
     return (
-        F.when(F.size(pieces) < LISTING_MIN_PIECES, F.lit("short"))
+        F.when(~has_pieces(pieces, LISTING_MIN_PIECES), F.lit("short"))
         .when(month == F.lit(LISTING_HEADER), F.lit("header"))
         .when(~F.coalesce(month.between(F.lit(start), F.lit(end)), F.lit(False)), F.lit("out_of_range"))
     )
@@ -147,7 +152,7 @@ def listing_projection(
     lines: DataFrame, start: str = defaults.LISTING_START, end: str = defaults.LISTING_END
 ) -> DataFrame:
     """Kept listing lines as their eight projected pieces with '*' removed."""
-    parsed = lines.select(comma_pieces(F.col("value")).alias(_PIECES))
+    parsed = lines.select(leading_pieces(F.col("value"), LISTING_MIN_PIECES).alias(_PIECES))
     kept = parsed.where(_listing_reason(F.col(_PIECES), start, end).isNull())
     return kept.select(
         *[
@@ -197,7 +202,7 @@ def listing_line_rejects(
     lines: DataFrame, start: str = defaults.LISTING_START, end: str = defaults.LISTING_END
 ) -> DataFrame:
     """Every raw listing line the cleaner drops, with the first reason that applies."""
-    parsed = lines.select("value", comma_pieces(F.col("value")).alias(_PIECES))
+    parsed = lines.select("value", leading_pieces(F.col("value"), LISTING_MIN_PIECES).alias(_PIECES))
     reason = _listing_reason(F.col(_PIECES), start, end)
     return parsed.select("value", reason.alias("reason")).where(F.col("reason").isNotNull())
 

@@ -113,3 +113,27 @@ def test_unknown_place_name_shifts_positions(listing_lines):
     # Without the comma in the name every later comma-blind position moves one to the left.
     assert row["avg_listing_price"] != 111.0
     assert row["dup_count"] == 1
+
+
+@pytest.mark.parametrize("count", [1, 3, 36, 97])
+def test_bounded_split_counts_like_a_full_split(spark, count):
+    from pyspark.sql import functions as F
+
+    from hearth.functions import has_pieces, leading_pieces
+
+    def piece_count(text: str) -> int:
+        pieces = text.split(",")
+        while pieces and pieces[-1] == "":
+            pieces.pop()
+        return len(pieces)
+
+    # Made-up lines around the field-count boundaries, trailing empties included.
+    texts = ["", ",", ",,,", "a", "a,", "a,,b", "a,,b,,,"]
+    for n in [count - 2, count - 1, count, count + 1, count + 3]:
+        if n > 0:
+            texts += [",".join(["x"] * n), ",".join(["x"] * n) + ",,", ",".join(["x"] * (n - 1) + [""]),
+                      ",".join(["x"] * (n - 1) + ["", "y"]), ",".join([""] * n) + ",z"]
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    rows = df.select("value", has_pieces(leading_pieces(F.col("value"), count), count).alias("bounded")).collect()
+    for r in rows:
+        assert (piece_count(r["value"]) >= count) == r["bounded"], r["value"]
