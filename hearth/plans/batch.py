@@ -62,34 +62,26 @@ DESCRIPTIVE: dict[str, Analysis] = {
     "state_income_vs_price": lambda i, l: affordability.state_income_vs_price(i, l),
 }
 
-SUMMARY_SCHEMA = "step string, output string, location string"
+SUMMARY_SCHEMA = "step string, output string, location string, rows bigint"
 
 
 def write_outputs(spark: SparkSession, outputs: dict[str, DataFrame], folder: str, step: str,
                   parallelism: int = 8) -> DataFrame:
-    """Write each frame to ``<folder>/<name>`` (parquet); return (step, output, location, rows)."""
-    def write(item: tuple[str, DataFrame]) -> tuple[str, str, str]:
+    """Write each frame to ``<folder>/<name>`` (parquet); return (step, output, location, rows).
+
+    Writes run from ``parallelism`` threads so the small jobs overlap; each
+    thread counts the rows of its written output right after writing it.
+    The summary has one row per output.
+    """
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, str, int]:
         name, df = item
         location = f"{folder.rstrip('/')}/{name}"
         df.write.parquet(location)
-        return step, name, location
+        return step, name, location, spark.read.parquet(location).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         written = list(pool.map(write, outputs.items()))
-    return _with_row_counts(spark, written)
-
-
-def _with_row_counts(spark: SparkSession, written: list[tuple[str, str, str]]) -> DataFrame:
-    """Row counts of written outputs, read back in one job (parquet footers answer counts)."""
-    frames = [
-        spark.read.parquet(location).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(step).alias("step"), F.lit(name).alias("output"), F.lit(location).alias("location"), "rows")
-        for step, name, location in written
-    ]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return spark.createDataFrame(written, SUMMARY_SCHEMA)
 
 
 def descriptive_analysis_batch(spark: SparkSession, agi_zip: DataFrame, inventory_zip: DataFrame,
@@ -156,13 +148,10 @@ def affordability_end_to_end(spark: SparkSession, agi_lines: DataFrame, inventor
         "profile_listings": profiles.profile_listings(inventory_zip),
     }
     audited = write_outputs(spark, audit, f"{folder}/audit", "audit", parallelism)
-    clean_summary = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(step).alias("step"), F.lit(name).alias("output"), F.lit(name).alias("location"), "rows")
-        for step, name, df in cleaned
-    ]
-    out = clean_summary[0]
-    for frame in [*clean_summary[1:], audited, analysed, modelled]:
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counted = list(pool.map(lambda item: (item[0], item[1], item[1], item[2].count()), cleaned))
+    out = spark.createDataFrame(counted, SUMMARY_SCHEMA)
+    for frame in [audited, analysed, modelled]:
         out = out.unionByName(frame)
     return out
 
