@@ -33,6 +33,8 @@ from hearth.functions import (
     strip_marker,
     to_double,
     to_int,
+    utf8_bytes,
+    word_count,
 )
 from hearth.schemas import INCOME_COLUMNS, INCOME_MEASURES, LISTING_COLUMNS, LISTING_MEASURES
 
@@ -243,3 +245,39 @@ def listing_counted_lines(
 def duplicate_rows(cleaned: DataFrame, min_copies: int = 2) -> DataFrame:
     """Cleaned rows that came from at least ``min_copies`` raw lines."""
     return cleaned.where(F.col("dup_count") >= min_copies)
+
+
+def _line_groups(parsed: DataFrame, reason: Column, keys: list[tuple[str, Column]], with_sizes: bool) -> DataFrame:
+    kept = reason.isNull()
+    sizes = [word_count(F.col("value")).alias("_words"), (utf8_bytes(F.col("value")) + 1).alias("_bytes")]
+    rows = parsed.select(kept.alias("kept"), *[F.when(kept, col).alias(name) for name, col in keys],
+                         *(sizes if with_sizes else []))
+    aggs = [F.count(F.lit(1)).alias("dup_count")]
+    if with_sizes:
+        aggs += [F.sum("_words").alias("raw_words"), F.sum("_bytes").alias("raw_bytes")]
+    return rows.groupBy("kept", *[name for name, _ in keys]).agg(*aggs)
+
+
+def income_line_groups(lines: DataFrame, with_sizes: bool = False) -> DataFrame:
+    """One pass over raw income lines: every kept projection with its copies, plus rejected lines.
+
+    Rows with ``kept`` true are exactly the groups of ``clean_income`` (tax
+    year and projected text, with ``dup_count``); rows with ``kept`` false
+    hold the count of rejected lines (one row per task before the final
+    merge).  With ``with_sizes`` each group also carries the word and byte
+    totals of its raw lines.  Audits built on it read the raw lines once.
+    """
+    parsed = _income_pieces(lines)
+    pieces = F.col(_PIECES)
+    keys = [("tax_year", F.col("tax_year"))] + [
+        (name, piece(pieces, i)) for name, i in zip(INCOME_COLUMNS, INCOME_POSITIONS)]
+    return _line_groups(parsed, _income_reason(pieces, "numeric"), keys, with_sizes)
+
+
+def listing_line_groups(lines: DataFrame, start: str = defaults.LISTING_START, end: str = defaults.LISTING_END,
+                        with_sizes: bool = False) -> DataFrame:
+    """One pass over raw listing lines: every kept stripped projection with its copies, plus rejects."""
+    parsed = lines.select("value", leading_pieces(F.col("value"), LISTING_MIN_PIECES).alias(_PIECES))
+    pieces = F.col(_PIECES)
+    keys = [(name, strip_marker(piece(pieces, i))) for name, i in zip(LISTING_COLUMNS, LISTING_POSITIONS)]
+    return _line_groups(parsed, _listing_reason(pieces, start, end), keys, with_sizes)

@@ -68,3 +68,10 @@ def test_results_do_not_depend_on_partition_count(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(few, many)
+
+
+@pytest.mark.parametrize("name", ["record_count_audit", "text_size_profile", "clean_count_reconciliation"])
+def test_audits_scan_each_raw_table_once(spark, name):
+    plan = _plan(getattr(entrypoints, name)(spark, data_dir("sf0.001")))
+    assert plan.count("agi_lines.parquet") == 1
+    assert plan.count("inventory_lines.parquet") == 1
