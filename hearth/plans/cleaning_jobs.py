@@ -143,12 +143,13 @@ class CleanOutputs:
 def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpace,
                      run_id: str | None = None, prefix: str = "income",
                      single_text_file: bool = True) -> CleanOutputs:
-    """Clean raw income lines into per-year counted text, the typed table and rejects.
+    """Clean raw income lines into per-year counted text, the typed table and rejects, reading them once.
 
-    The raw lines are scanned once for the kept rows: their counted text is
-    written first (one sorted file per tax year), and the typed table is
-    parsed from that written text, which holds every projected field and
-    its count.  Rejects take a second, filter-only pass over the raw lines.
+    One aggregate over the raw lines (kept projections counted per tax year
+    and text, rejected lines counted per line and input split) is written to
+    this run's folder.  The three outputs are derived from that written
+    aggregate, which is far smaller than the raw lines, and are written
+    concurrently.
 
     ``single_text_file`` writes each year's text as one file (one writer per
     year).  When a year's cleaned text is too large for one task, pass
@@ -158,50 +159,68 @@ def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpac
     """
     run_id = run_id or new_run_id()
     space.prepare(spark)
+    staged = _stage(spark, cleaning.income_line_groups(agi_lines, keep_rejected=True),
+                    space.run_folder(f"{prefix}_line_groups", run_id))
+    kept = cleaning.kept_groups(staged, ["tax_year", *cleaning.INCOME_TEXT_COLUMNS])
 
-    def text_then_typed() -> tuple[DataFrame, DataFrame]:
-        text_df = cleaning.income_counted_lines(agi_lines).select("tax_year", F.col("line").alias("value"))
+    def text() -> DataFrame:
+        text_df = kept.select("tax_year", cleaning.income_text_line(kept).alias("value"))
         if single_text_file:
             ordered = text_df.repartition("tax_year").sortWithinPartitions("tax_year", "value")
         else:
             ordered = text_df.repartitionByRange("tax_year", "value").sortWithinPartitions("tax_year", "value")
-        text = write_table(spark, ordered, space, f"{prefix}_clean_text", _INCOME_TEXT, run_id,
+        return write_table(spark, ordered, space, f"{prefix}_clean_text", _INCOME_TEXT, run_id,
                            ("tax_year",), fmt="text")
-        parsed = cleaning.parse_counted_lines(text, "value", cleaning.INCOME_TEXT_COLUMNS)
+
+    def typed() -> DataFrame:
         schema = _partitioned_schema(INCOME_CLEAN, ("tax_year",))
-        clean = write_table(spark, cleaning.type_income(parsed), space, f"{prefix}_clean", schema, run_id,
-                            ("tax_year",))
-        return text, clean
+        return write_table(spark, cleaning.type_income(kept), space, f"{prefix}_clean", schema, run_id,
+                           ("tax_year",))
 
     def rejects() -> DataFrame:
-        return write_income_rejects(spark, agi_lines, space, run_id, f"{prefix}_rejects")
+        lines = cleaning.rejected_lines(staged, ["tax_year"])
+        return write_table(spark, lines, space, f"{prefix}_rejects", _INCOME_REJECTS, run_id,
+                           ("tax_year",)).select("value", "tax_year", "reason")
 
-    (text, clean), rejected = run_together(text_then_typed, rejects)
+    text_table, clean, rejected = run_together(text, typed, rejects)
     return CleanOutputs(clean.select(*INCOME_CLEAN.fieldNames()),
-                        text.select("tax_year", F.col("value").alias("line")), rejected)
+                        text_table.select("tax_year", F.col("value").alias("line")), rejected)
+
+
+def _stage(spark: SparkSession, df: DataFrame, location: str) -> DataFrame:
+    """Write an intermediate result to this run's folder and read it back (cuts the lineage)."""
+    df.write.parquet(location)
+    return spark.read.parquet(location)
 
 
 def clean_listings_job(spark: SparkSession, inventory_lines: DataFrame, space: TableSpace,
                        start: str = defaults.LISTING_START, end: str = defaults.LISTING_END,
                        run_id: str | None = None, prefix: str = "listings",
                        single_text_file: bool = True) -> CleanOutputs:
-    """Clean raw listing lines into counted text (one file by default), the typed table and rejects."""
+    """Clean raw listing lines into counted text (one file by default), the typed table and rejects.
+
+    Reads the raw lines once, as ``clean_income_job`` does.
+    """
     run_id = run_id or new_run_id()
     space.prepare(spark)
+    staged = _stage(spark, cleaning.listing_line_groups(inventory_lines, start, end, keep_rejected=True),
+                    space.run_folder(f"{prefix}_line_groups", run_id))
+    kept = cleaning.kept_groups(staged, cleaning.LISTING_TEXT_COLUMNS)
 
-    def text_then_typed() -> tuple[DataFrame, DataFrame]:
-        text_df = cleaning.listing_counted_lines(inventory_lines, start, end).select(F.col("line").alias("value"))
+    def text() -> DataFrame:
+        text_df = kept.select(cleaning.listing_text_line(kept).alias("value"))
         if single_text_file:
             ordered = text_df.repartition(1).sortWithinPartitions("value")
         else:
             ordered = text_df.repartitionByRange("value").sortWithinPartitions("value")
-        text = write_table(spark, ordered, space, f"{prefix}_clean_text", _LINE_TEXT, run_id, fmt="text")
-        parsed = cleaning.parse_counted_lines(text, "value", cleaning.LISTING_TEXT_COLUMNS)
-        clean = write_table(spark, cleaning.type_listings(parsed), space, f"{prefix}_clean", LISTING_CLEAN, run_id)
-        return text, clean
+        return write_table(spark, ordered, space, f"{prefix}_clean_text", _LINE_TEXT, run_id, fmt="text")
+
+    def typed() -> DataFrame:
+        return write_table(spark, cleaning.type_listings(kept), space, f"{prefix}_clean", LISTING_CLEAN, run_id)
 
     def rejects() -> DataFrame:
-        return write_listing_rejects(spark, inventory_lines, space, start, end, run_id, f"{prefix}_rejects")
+        return write_table(spark, cleaning.rejected_lines(staged), space, f"{prefix}_rejects",
+                           _LISTING_REJECTS, run_id)
 
-    (text, clean), rejected = run_together(text_then_typed, rejects)
-    return CleanOutputs(clean, text.select(F.col("value").alias("line")), rejected)
+    text_table, clean, rejected = run_together(text, typed, rejects)
+    return CleanOutputs(clean, text_table.select(F.col("value").alias("line")), rejected)

@@ -49,6 +49,19 @@ def test_clean_job_writes_sorted_text_per_year_and_rejects(spark, scratch):
     raw, rejected = lines.count(), out.rejects.count()
     kept = out.clean.agg(F.sum("dup_count")).first()[0]
     assert raw == rejected + kept
+    assert_same_rows(_rows(out.rejects), _rows(cleaning.income_line_rejects(lines)))
+
+
+def test_listing_job_outputs(spark, scratch):
+    # Every line landing twice, spread over several input splits, so rejected repeats span splits.
+    lines = read_table(spark, data_dir("odd"), "inventory_lines")
+    doubled = lines.unionAll(lines).repartition(5)
+    space = cleaning_jobs.TableSpace(output_root=scratch, database="hearth_listing_job")
+    out = cleaning_jobs.clean_listings_job(spark, doubled, space)
+    assert_same_rows(_rows(out.clean), _rows(cleaning.clean_listings(doubled)))
+    assert_same_rows(_rows(out.rejects), _rows(cleaning.listing_line_rejects(doubled)))
+    text = [r["line"] for r in out.text.collect()]
+    assert sorted(text) == sorted(r["line"] for r in cleaning.listing_counted_lines(doubled).collect())
 
 
 def test_counted_text_round_trip(spark, scratch):
