@@ -253,12 +253,13 @@ def _line_groups(parsed: DataFrame, reason: Column, keys: list[tuple[str, Column
     cols = [kept.alias("kept"), *[F.when(kept, col).alias(name) for name, col in keys]]
     if keep_rejected:
         rejected = ~kept
-        # A rejected line is kept whole; the input partition id splits a line
-        # repeated across the data into one group per input split.
+        # A rejected line is kept whole; its input file and partition split a
+        # line repeated across the data into one group per input split.
+        split = F.concat_ws(":", F.input_file_name(), F.spark_partition_id().cast("string"))
         cols += [F.when(rejected, F.col("value")).alias("value"),
                  *[F.when(rejected, F.col(c)).alias(f"rejected_{c}") for c in carried],
                  reason.alias("reason"),
-                 F.when(rejected, F.spark_partition_id()).alias("_split")]
+                 F.when(rejected, split).alias("_split")]
     if with_sizes:
         cols += [word_count(F.col("value")).alias("_words"), (utf8_bytes(F.col("value")) + 1).alias("_bytes")]
     aggs = [F.count(F.lit(1)).alias("dup_count")]

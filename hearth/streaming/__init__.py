@@ -1,12 +1,18 @@
 """Structured Streaming versions of cleaning and running counts.
 
-Each stream keeps its running aggregate in Spark's checkpointed state store
-and, per micro-batch, appends the rows whose aggregate changed to a change
-log tagged with the batch id.  The current table is the latest row per key
-in that log.  A micro-batch replayed after a failure writes the same rows
-again, which the latest-row rule absorbs, so restarts neither lose nor double
-count lines.  Files are picked up as they land in the source folder; the
-source's checkpoint records which files were processed.
+Files are picked up as they land in the source folder; the source's
+checkpoint records which files each micro-batch took, so every file is
+processed by exactly one batch, also across restarts.
+
+Cleaning streams are stateless: each micro-batch reads its new lines once,
+groups them (kept projections with counts, rejected lines per line and input
+split) and appends the groups, tagged with the batch id, to a log.  The
+current cleaned table sums the counts over batches, keeping one row per
+batch and group, so a batch replayed after a failure is not counted twice.
+
+Listing means and line counts keep their running aggregate in Spark's
+checkpointed state store (small: one row per ZIP or per dataset) and append
+the changed rows per batch; their current table is the latest row per key.
 """
 
 from hearth.streaming.jobs import (
@@ -14,6 +20,7 @@ from hearth.streaming.jobs import (
     stream_clean_income,
     stream_clean_listings,
     stream_record_count_audit,
+    stream_rejects,
     stream_zip_listing_means,
 )
 
@@ -22,5 +29,6 @@ __all__ = [
     "stream_clean_income",
     "stream_clean_listings",
     "stream_record_count_audit",
+    "stream_rejects",
     "stream_zip_listing_means",
 ]

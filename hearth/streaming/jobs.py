@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ BATCH_ID = "batch_id"
 
 @dataclass(frozen=True)
 class StreamLocation:
-    """Folders of one streaming job: checkpoints, the change log and quarantined lines."""
+    """Folders of one streaming job: checkpoints and the change log (rejected lines included)."""
 
     root: str
 
@@ -32,10 +32,6 @@ class StreamLocation:
     def changes(self) -> str:
         return f"{self.root.rstrip('/')}/changes"
 
-    @property
-    def rejects(self) -> str:
-        return f"{self.root.rstrip('/')}/rejects"
-
 
 def _with_batch_id(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
@@ -79,25 +75,57 @@ def _await(queries: Sequence[StreamingQuery], available_now: bool) -> None:
             q.awaitTermination()
 
 
+def _start_group_log(raw: DataFrame, groups_of: Callable[[DataFrame], DataFrame], location: StreamLocation,
+                     available_now: bool) -> StreamingQuery:
+    """Per micro-batch, append the batch's line groups (kept counts and rejected lines) with its batch id.
+
+    Stateless: nothing is held in the state store.  Each landed file is read
+    once, by the one batch that picks it up.
+    """
+    log = location.changes
+    schema = _with_batch_id(groups_of(raw).schema)
+    raw.sparkSession.createDataFrame([], schema).write.mode("append").parquet(log)
+
+    def append_groups(batch: DataFrame, batch_id: int) -> None:
+        groups_of(batch).withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(log)
+
+    return (
+        raw.writeStream.option("checkpointLocation", location.checkpoint("groups"))
+        .foreachBatch(append_groups)
+        .trigger(**_trigger(available_now))
+        .start()
+    )
+
+
+def current_groups(spark: SparkSession, location: StreamLocation) -> DataFrame:
+    """Line groups of every processed batch, each (batch, group) once, counts summed over batches.
+
+    A batch replayed after a failure appends the same groups again; keeping
+    one row per batch and group makes the replay harmless.
+    """
+    log = spark.read.parquet(location.changes)
+    keys = [c for c in log.columns if c not in ("dup_count", BATCH_ID)]
+    once = log.groupBy(BATCH_ID, *keys).agg(F.max("dup_count").alias("dup_count"))
+    kept_keys = [c for c in keys if c != "_split"]
+    # Kept groups sum over batches; rejected groups stay per batch and split.
+    return once.withColumn("_split", F.when(~F.col("kept"), F.concat_ws("/", F.col(BATCH_ID).cast("string"),
+                                                                       F.col("_split")))).groupBy(
+        *kept_keys, "_split").agg(F.sum("dup_count").alias("dup_count"))
+
+
 def stream_clean_income(spark: SparkSession, source: str, location: StreamLocation,
                         available_now: bool = True) -> DataFrame:
     """Clean income lines (``value``, ``tax_year``) as files land under ``source``.
 
     Returns the current cleaned table, equal to ``clean_income`` over every
-    line processed so far.  Dropped lines are appended to ``location.rejects``,
-    partitioned by tax year.
+    line processed so far; ``stream_rejects`` gives the dropped lines.
     """
     raw = spark.readStream.schema(INCOME_LINES).parquet(source)
-    counts = cleaning.count_income_copies(cleaning.income_projection(raw))
-    count_query = _start_changelog(counts, location, "counts", available_now)
-    reject_query = (
-        cleaning.income_line_rejects(raw).writeStream.format("parquet").partitionBy("tax_year")
-        .option("path", location.rejects).option("checkpointLocation", location.checkpoint("rejects"))
-        .trigger(**_trigger(available_now)).start()
-    )
-    _await([count_query, reject_query], available_now)
-    current = latest_rows(spark, location, ["tax_year", *INCOME_COLUMNS], counts.schema)
-    return cleaning.type_income(current)
+    query = _start_group_log(raw, lambda b: cleaning.income_line_groups(b, keep_rejected=True), location,
+                             available_now)
+    _await([query], available_now)
+    kept = cleaning.kept_groups(current_groups(spark, location), ["tax_year", *INCOME_COLUMNS])
+    return cleaning.type_income(kept)
 
 
 def stream_clean_listings(spark: SparkSession, source: str, location: StreamLocation,
@@ -105,16 +133,16 @@ def stream_clean_listings(spark: SparkSession, source: str, location: StreamLoca
                           available_now: bool = True) -> DataFrame:
     """Clean listing lines (``value``) as files land under ``source``; returns the current table."""
     raw = spark.readStream.schema(LISTING_LINES).parquet(source)
-    counts = cleaning.count_listing_copies(cleaning.listing_projection(raw, start, end))
-    count_query = _start_changelog(counts, location, "counts", available_now)
-    reject_query = (
-        cleaning.listing_line_rejects(raw, start, end).writeStream.format("parquet")
-        .option("path", location.rejects).option("checkpointLocation", location.checkpoint("rejects"))
-        .trigger(**_trigger(available_now)).start()
-    )
-    _await([count_query, reject_query], available_now)
-    current = latest_rows(spark, location, LISTING_COLUMNS, counts.schema)
-    return cleaning.type_listings(current)
+    query = _start_group_log(raw, lambda b: cleaning.listing_line_groups(b, start, end, keep_rejected=True),
+                             location, available_now)
+    _await([query], available_now)
+    kept = cleaning.kept_groups(current_groups(spark, location), LISTING_COLUMNS)
+    return cleaning.type_listings(kept)
+
+
+def stream_rejects(spark: SparkSession, location: StreamLocation, carried: Sequence[str] = ()) -> DataFrame:
+    """Every raw line a cleaning stream dropped so far, with its reason (``tax_year`` for income)."""
+    return cleaning.rejected_lines(current_groups(spark, location), list(carried))
 
 
 def stream_zip_listing_means(spark: SparkSession, source: str, location: StreamLocation,

@@ -34,11 +34,24 @@ def test_clean_income_stream_resumes_without_double_counting(spark, scratch):
     # A restart with nothing new changes nothing.
     current = streaming.stream_clean_income(spark, source, location)
     assert_same_rows(_rows(current), _rows(cleaning.clean_income(lines)))
-    rejects = spark.read.parquet(location.rejects)
+    rejects = streaming.stream_rejects(spark, location, ["tax_year"])
     assert_same_rows(_rows(rejects.select("value", "tax_year", "reason")),
                      _rows(cleaning.income_line_rejects(lines)))
 
 
+def test_replayed_batch_is_not_counted_twice(spark, scratch):
+    lines = read_table(spark, data_dir("odd"), "inventory_lines")
+    landing, location = f"{scratch}/landing", streaming.StreamLocation(f"{scratch}/stream")
+    _land(lines, landing, "inventory_lines", 1, 0)
+    streaming.stream_clean_listings(spark, f"{landing}/inventory_lines-*.parquet", location)
+    # A failure after the write but before the commit makes the batch run again: append its groups twice.
+    log = spark.read.parquet(location.changes)
+    log.where("batch_id = 0").write.mode("append").parquet(location.changes)
+    current = streaming.stream_clean_listings(spark, f"{landing}/inventory_lines-*.parquet", location)
+    assert_same_rows(_rows(current), _rows(cleaning.clean_listings(lines)))
+    assert_same_rows(_rows(streaming.stream_rejects(spark, location)), _rows(cleaning.listing_line_rejects(lines)))
+
+
 def test_clean_listings_stream_counts_late_copies(spark, scratch):
     lines = read_table(spark, data_dir("odd"), "inventory_lines")
     landing, location = f"{scratch}/landing", streaming.StreamLocation(f"{scratch}/stream")
@@ -71,3 +84,14 @@ def test_listing_means_and_line_counts_streams(spark, scratch):
         spark, f"{empty_income}/agi_lines-*.parquet", f"{landing}/inventory_lines-*.parquet",
         streaming.StreamLocation(f"{scratch}/counts"))
     assert sorted(_rows(counts)) == [("income_raw", 0), ("listings_raw", lines.count())]
+
+
+def test_streams_before_any_file_lands(spark, scratch):
+    landing = f"{scratch}/landing"
+    spark.createDataFrame([], "value string, tax_year int").write.parquet(f"{landing}/placeholder")
+    income = streaming.stream_clean_income(spark, f"{landing}/agi_lines-*.parquet",
+                                           streaming.StreamLocation(f"{scratch}/income"))
+    assert income.count() == 0
+    listings = streaming.stream_clean_listings(spark, f"{landing}/inventory_lines-*.parquet",
+                                               streaming.StreamLocation(f"{scratch}/listings"))
+    assert listings.count() == 0
