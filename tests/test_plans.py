@@ -75,3 +75,12 @@ def test_audits_scan_each_raw_table_once(spark, name):
     plan = _plan(getattr(entrypoints, name)(spark, data_dir("sf0.001")))
     assert plan.count("agi_lines.parquet") == 1
     assert plan.count("inventory_lines.parquet") == 1
+
+
+FULLY_SORTED = {"gross_gap_table", "state_income_vs_price", "export_counted_text"}
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_no_intermediate_global_sort(spark, name):
+    plan = _plan(getattr(entrypoints, name)(spark, data_dir("sf0.001")))
+    assert plan.count("rangepartitioning") <= (1 if name in FULLY_SORTED else 0)
