@@ -1,7 +1,8 @@
 """Default parameters of the analyses.
 
-These are the constants the original analysis used; every function takes
-them as parameters so other years, regions and brackets can be studied.
+These are the year, region, brackets and model settings the analyses use
+unless told otherwise; every function takes them as parameters so other
+years, regions and brackets can be studied.
 """
 
 # The year the income and listing tables are compared for.

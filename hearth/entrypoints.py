@@ -58,7 +58,7 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_income_string_zip_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw income lines with the original text ZIP test."""
+    """Clean the raw income lines with the text-comparison ZIP test of earlier published counts."""
     return cleaning.clean_income_string_zip_rule(_income_lines(spark, data_dir))
 
 

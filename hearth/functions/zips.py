@@ -26,7 +26,7 @@ def is_valid_zip(zip_text: Column) -> Column:
 
 
 def passes_text_zip_rule(zip_text: Column, low: str = "0", high: str = "99999") -> Column:
-    """The original ZIP test: low < text < high, compared character by character."""
+    """Text-comparison ZIP test: low < text < high, character by character (earlier published counts)."""
     return F.coalesce((zip_text > F.lit(low)) & (zip_text < F.lit(high)), F.lit(False))
 
 

@@ -122,15 +122,15 @@ def clean_income(lines: DataFrame, zip_rule: str = "numeric") -> DataFrame:
     the ten income fields, collapses identical projections per tax year with
     their copy count, and only then converts: ZIPs padded to five characters,
     ``agi_stub`` an int, measures doubles with non-numbers as null.
-    With ``zip_rule='text'`` the original text comparison decides the ZIP
-    test and ZIPs stay exactly as written.
+    With ``zip_rule='text'`` a plain text comparison (as in earlier
+    published counts) decides the ZIP test and ZIPs stay exactly as written.
     """
     counted = count_income_copies(income_projection(lines, zip_rule))
     return type_income(counted, pad=(zip_rule == "numeric"))
 
 
 def clean_income_string_zip_rule(lines: DataFrame) -> DataFrame:
-    """``clean_income`` with the original text ZIP test and unpadded ZIPs."""
+    """``clean_income`` with the text-comparison ZIP test of earlier published counts, ZIPs unpadded."""
     return clean_income(lines, zip_rule="text")
 
 

@@ -1,4 +1,4 @@
-"""Reading the original delimited files and exposing tables to SQL.
+"""Reading the source delimited files and exposing tables to SQL.
 
 The cleaners take one row per physical line.  These readers produce that
 shape straight from the text files (header, blank and note lines included),
