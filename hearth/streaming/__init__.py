@@ -9,6 +9,8 @@ groups them (kept projections with counts, rejected lines per line and input
 split) and appends the groups, tagged with the batch id, to a log.  The
 current cleaned table sums the counts over batches, keeping one row per
 batch and group, so a batch replayed after a failure is not counted twice.
+``compact_group_log`` folds the logged batches into a snapshot that later
+reads start from.
 
 Listing means and line counts keep their running aggregate in Spark's
 checkpointed state store (small: one row per ZIP or per dataset) and append
@@ -17,6 +19,7 @@ the changed rows per batch; their current table is the latest row per key.
 
 from hearth.streaming.jobs import (
     StreamLocation,
+    compact_group_log,
     stream_clean_income,
     stream_clean_listings,
     stream_record_count_audit,
@@ -26,6 +29,7 @@ from hearth.streaming.jobs import (
 
 __all__ = [
     "StreamLocation",
+    "compact_group_log",
     "stream_clean_income",
     "stream_clean_listings",
     "stream_record_count_audit",

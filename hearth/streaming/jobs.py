@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,20 +98,59 @@ def _start_group_log(raw: DataFrame, groups_of: Callable[[DataFrame], DataFrame]
     )
 
 
-def current_groups(spark: SparkSession, location: StreamLocation) -> DataFrame:
-    """Line groups of every processed batch, each (batch, group) once, counts summed over batches.
+def _snapshots(location: StreamLocation) -> str:
+    return f"{location.root.rstrip('/')}/snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, location: StreamLocation) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot and the last batch it covers (-1 without one)."""
+    try:
+        snapshots = spark.read.parquet(_snapshots(location))
+    except AnalysisException:  # no snapshot written yet
+        return None, -1
+    through = snapshots.agg(F.max("through")).first()[0]
+    if through is None:
+        return None, -1
+    return snapshots.where(F.col("through") == F.lit(through)).drop("through"), int(through)
+
+
+def current_groups(spark: SparkSession, location: StreamLocation, upto: int | None = None) -> DataFrame:
+    """Line groups of every processed batch (up to ``upto``), each (batch, group) once, counts summed.
 
     A batch replayed after a failure appends the same groups again; keeping
-    one row per batch and group makes the replay harmless.
+    one row per batch and group makes the replay harmless.  Reading starts
+    from the newest compacted snapshot and adds only later batches.
     """
     log = spark.read.parquet(location.changes)
+    snapshot, through = _latest_snapshot(spark, location)
+    log = log.where(F.col(BATCH_ID) > F.lit(through))
+    if upto is not None:
+        log = log.where(F.col(BATCH_ID) <= F.lit(upto))
     keys = [c for c in log.columns if c not in ("dup_count", BATCH_ID)]
     once = log.groupBy(BATCH_ID, *keys).agg(F.max("dup_count").alias("dup_count"))
+    # Rejected groups stay apart per batch and split; kept groups sum over batches.
+    once = once.withColumn("_split", F.when(~F.col("kept"), F.concat_ws(
+        "/", F.col(BATCH_ID).cast("string"), F.col("_split")))).drop(BATCH_ID)
+    if snapshot is not None:
+        once = once.unionByName(snapshot.select(*once.columns))
     kept_keys = [c for c in keys if c != "_split"]
-    # Kept groups sum over batches; rejected groups stay per batch and split.
-    return once.withColumn("_split", F.when(~F.col("kept"), F.concat_ws("/", F.col(BATCH_ID).cast("string"),
-                                                                       F.col("_split")))).groupBy(
-        *kept_keys, "_split").agg(F.sum("dup_count").alias("dup_count"))
+    return once.groupBy(*kept_keys, "_split").agg(F.sum("dup_count").alias("dup_count"))
+
+
+def compact_group_log(spark: SparkSession, location: StreamLocation) -> int:
+    """Fold every logged batch of a cleaning stream into a snapshot; returns the last batch covered.
+
+    Later reads start from the snapshot, so their cost no longer grows with
+    the number of batches.  Batches logged while compacting stay in the log
+    for later reads.  Nothing is removed: folded log files stay in place.
+    """
+    last = spark.read.parquet(location.changes).agg(F.max(BATCH_ID)).first()[0]
+    _, through = _latest_snapshot(spark, location)
+    if last is None or int(last) <= through:
+        return through
+    folded = current_groups(spark, location, upto=int(last)).withColumn("through", F.lit(int(last)).cast("long"))
+    folded.write.mode("append").partitionBy("through").parquet(_snapshots(location))
+    return int(last)
 
 
 def stream_clean_income(spark: SparkSession, source: str, location: StreamLocation,

@@ -95,3 +95,21 @@ def test_streams_before_any_file_lands(spark, scratch):
     listings = streaming.stream_clean_listings(spark, f"{landing}/inventory_lines-*.parquet",
                                                streaming.StreamLocation(f"{scratch}/listings"))
     assert listings.count() == 0
+
+
+def test_compaction_keeps_the_current_table(spark, scratch):
+    lines = read_table(spark, data_dir("odd"), "agi_lines")
+    landing, location = f"{scratch}/landing", streaming.StreamLocation(f"{scratch}/stream")
+    source = f"{landing}/agi_lines-*.parquet"
+    _land(lines, landing, "agi_lines", 4, 0)
+    _land(lines, landing, "agi_lines", 4, 1)
+    streaming.stream_clean_income(spark, source, location)
+    assert streaming.compact_group_log(spark, location) >= 0
+    _land(lines, landing, "agi_lines", 4, 2)
+    streaming.stream_clean_income(spark, source, location)
+    streaming.compact_group_log(spark, location)
+    _land(lines, landing, "agi_lines", 4, 3)
+    current = streaming.stream_clean_income(spark, source, location)
+    assert_same_rows(_rows(current), _rows(cleaning.clean_income(lines)))
+    rejects = streaming.stream_rejects(spark, location, ["tax_year"])
+    assert_same_rows(_rows(rejects), _rows(cleaning.income_line_rejects(lines)))
