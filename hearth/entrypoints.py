@@ -164,6 +164,16 @@ def zip_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return national.zip_price_trend(_listings(spark, data_dir))
 
 
+def state_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly mean ZIP price per state and its change from the year before."""
+    return national.state_price_trend(_income(spark, data_dir), _listings(spark, data_dir))
+
+
+def bracket_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ZIP's share of returns per bracket, for every tax year."""
+    return regional.bracket_share_by_year(_income(spark, data_dir))
+
+
 # Descriptive analyses --------------------------------------------------------------
 
 def joined_preview(spark: SparkSession, data_dir: str) -> DataFrame:

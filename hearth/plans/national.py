@@ -188,3 +188,23 @@ def zip_price_trend(inventory_zip: DataFrame) -> DataFrame:
         "zipcode", "year", "avg_median_listing_price", change.alias("change"),
         safe_ratio(change * F.lit(100), F.col("_previous")).alias("change_pct"),
     )
+
+
+def state_price_trend(agi_zip: DataFrame, inventory_zip: DataFrame) -> DataFrame:
+    """Per state and year: mean of its ZIPs' yearly mean median price, and the change from the year before.
+
+    A ZIP belongs to the states it has income rows for in that tax year (a
+    ZIP under two states counts in both), so prices and states are matched
+    within the same year, as in ``state_years_to_buy_by_year``.
+    """
+    yearly = listing_year_rows(inventory_zip).groupBy("year", "zipcode").agg(
+        F.avg("median_listing_price").alias("zip_price"))
+    states = agi_zip.select(F.col("tax_year").alias("year"), "zipcode", "state").distinct()
+    per_state = yearly.join(states, ["year", "zipcode"], "inner").groupBy("state", "year").agg(
+        F.count(F.lit(1)).alias("matched_zips"), F.avg("zip_price").alias("avg_price"))
+    previous = per_state.select("state", (F.col("year") + 1).alias("year"), F.col("avg_price").alias("_previous"))
+    change = F.col("avg_price") - F.col("_previous")
+    return per_state.join(previous, ["state", "year"], "left").select(
+        "state", "year", "matched_zips", "avg_price", change.alias("change"),
+        safe_ratio(change * F.lit(100), F.col("_previous")).alias("change_pct"),
+    )

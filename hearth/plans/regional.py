@@ -6,7 +6,7 @@ parquet scans of both tables as a pushed filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth import defaults
@@ -114,3 +114,11 @@ def disparity_with_prices(
 def zip_bracket_shares(agi_zip: DataFrame, year: int = defaults.YEAR) -> DataFrame:
     """Every ZIP's share of returns in each bracket present, nationwide."""
     return brackets.bracket_shares(income_rows(agi_zip, year)).select("zipcode", "agi_stub", "n1", "percentage")
+
+
+def bracket_share_by_year(agi_zip: DataFrame) -> DataFrame:
+    """Every tax year, ZIP and bracket present: summed returns and percentage of the ZIP's returns that year."""
+    per_bracket = agi_zip.groupBy("tax_year", "zipcode", "agi_stub").agg(F.sum("n1").alias("n1"))
+    total = F.sum("n1").over(Window.partitionBy("tax_year", "zipcode"))
+    return per_bracket.select(
+        "tax_year", "zipcode", "agi_stub", "n1", safe_ratio(F.lit(100) * F.col("n1"), total).alias("percentage"))
