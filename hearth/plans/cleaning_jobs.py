@@ -5,6 +5,7 @@ points the table at that folder, so a rerun replaces what the table holds
 and a run stopped halfway leaves the previous contents in place.
 
 Outputs of ``clean_income_job``:
+  ``income_line_groups`` (folder) the one-pass aggregate of the raw lines the tables derive from
   ``income_clean``       typed rows with ``dup_count``, partitioned by tax year
   ``income_clean_text``  per tax year one text file of ``text<TAB>count`` lines in byte order
   ``income_rejects``     every dropped raw line with its reason
