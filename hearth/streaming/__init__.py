@@ -1,5 +1,10 @@
 """Structured Streaming versions of cleaning and running counts.
 
+For each stream, ``start_*`` starts the query (continuous by default) and
+returns its handle, ``current_*`` reads the current table, and ``stream_*``
+processes everything landed so far (``availableNow``) and returns the
+current table.
+
 Files are picked up as they land in the source folder; the source's
 checkpoint records which files each micro-batch took, so every file is
 processed by exactly one batch, also across restarts.
@@ -20,6 +25,14 @@ the changed rows per batch; their current table is the latest row per key.
 from hearth.streaming.jobs import (
     StreamLocation,
     compact_group_log,
+    current_clean_income,
+    current_clean_listings,
+    current_record_count_audit,
+    current_zip_listing_means,
+    start_clean_income,
+    start_clean_listings,
+    start_record_count_audit,
+    start_zip_listing_means,
     stream_clean_income,
     stream_clean_listings,
     stream_record_count_audit,
@@ -30,6 +43,14 @@ from hearth.streaming.jobs import (
 __all__ = [
     "StreamLocation",
     "compact_group_log",
+    "current_clean_income",
+    "current_clean_listings",
+    "current_record_count_audit",
+    "current_zip_listing_means",
+    "start_clean_income",
+    "start_clean_listings",
+    "start_record_count_audit",
+    "start_zip_listing_means",
     "stream_clean_income",
     "stream_clean_listings",
     "stream_record_count_audit",

@@ -153,31 +153,49 @@ def compact_group_log(spark: SparkSession, location: StreamLocation) -> int:
     return int(last)
 
 
-def stream_clean_income(spark: SparkSession, source: str, location: StreamLocation,
-                        available_now: bool = True) -> DataFrame:
-    """Clean income lines (``value``, ``tax_year``) as files land under ``source``.
+_MEANS_SCHEMA = T.StructType(
+    [T.StructField("zipcode", T.StringType())] + [T.StructField(n, T.DoubleType()) for n in LISTING_MEAN_COLUMNS])
+_COUNTS_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("lines", T.LongType())])
 
-    Returns the current cleaned table, equal to ``clean_income`` over every
-    line processed so far; ``stream_rejects`` gives the dropped lines.
-    """
+
+def start_clean_income(spark: SparkSession, source: str, location: StreamLocation,
+                       available_now: bool = False) -> StreamingQuery:
+    """Start cleaning income lines (``value``, ``tax_year``) as files land under ``source``."""
     raw = spark.readStream.schema(INCOME_LINES).parquet(source)
-    query = _start_group_log(raw, lambda b: cleaning.income_line_groups(b, keep_rejected=True), location,
-                             available_now)
-    _await([query], available_now)
-    kept = cleaning.kept_groups(current_groups(spark, location), ["tax_year", *INCOME_COLUMNS])
-    return cleaning.type_income(kept)
+    return _start_group_log(raw, lambda b: cleaning.income_line_groups(b, keep_rejected=True), location,
+                            available_now)
 
 
-def stream_clean_listings(spark: SparkSession, source: str, location: StreamLocation,
-                          start: str = defaults.LISTING_START, end: str = defaults.LISTING_END,
-                          available_now: bool = True) -> DataFrame:
-    """Clean listing lines (``value``) as files land under ``source``; returns the current table."""
+def current_clean_income(spark: SparkSession, location: StreamLocation) -> DataFrame:
+    """The cleaned income table over every line processed so far (equal to ``clean_income`` over them)."""
+    return cleaning.type_income(cleaning.kept_groups(current_groups(spark, location), ["tax_year", *INCOME_COLUMNS]))
+
+
+def stream_clean_income(spark: SparkSession, source: str, location: StreamLocation) -> DataFrame:
+    """Process every income file landed so far (resuming from saved progress); the current table."""
+    _await([start_clean_income(spark, source, location, available_now=True)], True)
+    return current_clean_income(spark, location)
+
+
+def start_clean_listings(spark: SparkSession, source: str, location: StreamLocation,
+                         start: str = defaults.LISTING_START, end: str = defaults.LISTING_END,
+                         available_now: bool = False) -> StreamingQuery:
+    """Start cleaning listing lines (``value``) as files land under ``source``."""
     raw = spark.readStream.schema(LISTING_LINES).parquet(source)
-    query = _start_group_log(raw, lambda b: cleaning.listing_line_groups(b, start, end, keep_rejected=True),
-                             location, available_now)
-    _await([query], available_now)
-    kept = cleaning.kept_groups(current_groups(spark, location), LISTING_COLUMNS)
-    return cleaning.type_listings(kept)
+    return _start_group_log(raw, lambda b: cleaning.listing_line_groups(b, start, end, keep_rejected=True),
+                            location, available_now)
+
+
+def current_clean_listings(spark: SparkSession, location: StreamLocation) -> DataFrame:
+    """The cleaned listing table over every line processed so far."""
+    return cleaning.type_listings(cleaning.kept_groups(current_groups(spark, location), LISTING_COLUMNS))
+
+
+def stream_clean_listings(spark: SparkSession, source: str, location: StreamLocation,
+                          start: str = defaults.LISTING_START, end: str = defaults.LISTING_END) -> DataFrame:
+    """Process every listing file landed so far (resuming from saved progress); the current table."""
+    _await([start_clean_listings(spark, source, location, start, end, available_now=True)], True)
+    return current_clean_listings(spark, location)
 
 
 def stream_rejects(spark: SparkSession, location: StreamLocation, carried: Sequence[str] = ()) -> DataFrame:
@@ -185,26 +203,46 @@ def stream_rejects(spark: SparkSession, location: StreamLocation, carried: Seque
     return cleaning.rejected_lines(current_groups(spark, location), list(carried))
 
 
-def stream_zip_listing_means(spark: SparkSession, source: str, location: StreamLocation,
-                             year: int = defaults.YEAR, available_now: bool = True) -> DataFrame:
-    """Per-ZIP means of four listing measures over a year, kept current as rows stream in."""
+def start_zip_listing_means(spark: SparkSession, source: str, location: StreamLocation,
+                            year: int = defaults.YEAR, available_now: bool = False) -> StreamingQuery:
+    """Start keeping per-ZIP means of four listing measures over ``year`` as listing rows stream in."""
     rows = listing_rows(spark.readStream.schema(LISTING_TABLE).parquet(source), year)
     means = rows.groupBy("zipcode").agg(*[F.avg(src).alias(name) for name, src in LISTING_MEAN_COLUMNS.items()])
-    query = _start_changelog(means, location, "means", available_now)
-    _await([query], available_now)
-    return latest_rows(spark, location, ["zipcode"], means.schema)
+    return _start_changelog(means, location, "means", available_now)
 
 
-def stream_record_count_audit(spark: SparkSession, income_source: str, listing_source: str,
-                              location: StreamLocation, available_now: bool = True) -> DataFrame:
-    """Running counts of raw lines received per dataset; 0 for a dataset with no lines yet."""
+def current_zip_listing_means(spark: SparkSession, location: StreamLocation) -> DataFrame:
+    """Per-ZIP listing means over every row processed so far."""
+    return latest_rows(spark, location, ["zipcode"], _MEANS_SCHEMA)
+
+
+def stream_zip_listing_means(spark: SparkSession, source: str, location: StreamLocation,
+                             year: int = defaults.YEAR) -> DataFrame:
+    """Process every listing file landed so far; the current per-ZIP means."""
+    _await([start_zip_listing_means(spark, source, location, year, available_now=True)], True)
+    return current_zip_listing_means(spark, location)
+
+
+def start_record_count_audit(spark: SparkSession, income_source: str, listing_source: str,
+                             location: StreamLocation, available_now: bool = False) -> StreamingQuery:
+    """Start counting raw lines received per dataset."""
     income = spark.readStream.schema(INCOME_LINES).parquet(income_source).select(F.lit("income_raw").alias("dataset"))
     listings = spark.readStream.schema(LISTING_LINES).parquet(listing_source).select(
         F.lit("listings_raw").alias("dataset"))
     counts = income.unionByName(listings).groupBy("dataset").agg(F.count(F.lit(1)).alias("lines"))
-    query = _start_changelog(counts, location, "counts", available_now)
-    _await([query], available_now)
-    current = latest_rows(spark, location, ["dataset"], counts.schema)
+    return _start_changelog(counts, location, "counts", available_now)
+
+
+def current_record_count_audit(spark: SparkSession, location: StreamLocation) -> DataFrame:
+    """Lines received per dataset so far; 0 for a dataset with no lines yet."""
+    current = latest_rows(spark, location, ["dataset"], _COUNTS_SCHEMA)
     names = spark.createDataFrame([("income_raw",), ("listings_raw",)], "dataset string")
     return names.join(current, "dataset", "left").select(
         "dataset", F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"))
+
+
+def stream_record_count_audit(spark: SparkSession, income_source: str, listing_source: str,
+                              location: StreamLocation) -> DataFrame:
+    """Process every raw file landed so far; the running line counts."""
+    _await([start_record_count_audit(spark, income_source, listing_source, location, available_now=True)], True)
+    return current_record_count_audit(spark, location)

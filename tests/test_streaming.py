@@ -113,3 +113,19 @@ def test_compaction_keeps_the_current_table(spark, scratch):
     assert_same_rows(_rows(current), _rows(cleaning.clean_income(lines)))
     rejects = streaming.stream_rejects(spark, location, ["tax_year"])
     assert_same_rows(_rows(rejects), _rows(cleaning.income_line_rejects(lines)))
+
+
+def test_continuous_query_handle(spark, scratch):
+    rows = read_table(spark, data_dir("odd"), "inventory_zip")
+    landing = f"{scratch}/landing"
+    _land(rows, landing, "inventory_zip", 2, 0)
+    location = streaming.StreamLocation(f"{scratch}/means")
+    query = streaming.start_zip_listing_means(spark, f"{landing}/inventory_zip-*.parquet", location)
+    try:
+        query.processAllAvailable()
+        _land(rows, landing, "inventory_zip", 2, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    current = streaming.current_zip_listing_means(spark, location)
+    assert_same_rows(_rows(current), _rows(national.zip_listing_means(rows, k=None)))
