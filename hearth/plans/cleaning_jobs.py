@@ -6,12 +6,13 @@ and a run stopped halfway leaves the previous contents in place.
 
 Outputs of ``clean_income_job``:
   ``income_line_groups`` (folder) the one-pass aggregate of the raw lines the tables derive from
-  ``income_clean``       typed rows with ``dup_count``, partitioned by tax year
+  ``income_clean``       typed rows with ``dup_count``, partitioned by tax year, ZIP-clustered
   ``income_clean_text``  per tax year one text file of ``text<TAB>count`` lines in byte order
   ``income_rejects``     every dropped raw line with its reason
 
-``clean_listings_job`` writes ``listings_clean``, ``listings_clean_text``
-(one file) and ``listings_rejects`` the same way.
+``clean_listings_job`` writes ``listings_clean`` (partitioned by month,
+ZIP-clustered), ``listings_clean_text`` (one file) and ``listings_rejects``
+the same way.
 """
 
 from __future__ import annotations
@@ -91,25 +92,50 @@ def _partitioned_schema(schema: T.StructType, partition_by: tuple[str, ...]) ->
     return T.StructType(data + parts)
 
 
+def _clustered(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows sorted by partition column then ZIP inside each task, so each file's ZIP range is narrow.
+
+    Parquet keeps min/max statistics per row group, so ZIP-range filters (a
+    state or region) skip row groups.  The sort is local: no shuffle.
+    """
+    return df.sortWithinPartitions(partition_col, "zipcode")
+
+
+def _write_income_clean(spark: SparkSession, typed: DataFrame, space: TableSpace, table: str,
+                        run_id: str) -> DataFrame:
+    schema = _partitioned_schema(INCOME_CLEAN, ("tax_year",))
+    out = write_table(spark, _clustered(typed, "tax_year"), space, table, schema, run_id, ("tax_year",))
+    return out.select(*INCOME_CLEAN.fieldNames())
+
+
+def _write_listings_clean(spark: SparkSession, typed: DataFrame, space: TableSpace, table: str,
+                          run_id: str) -> DataFrame:
+    schema = _partitioned_schema(LISTING_CLEAN, ("date_col",))
+    out = write_table(spark, _clustered(typed, "date_col"), space, table, schema, run_id, ("date_col",))
+    return out.select(*LISTING_CLEAN.fieldNames())
+
+
 def load_income_table(spark: SparkSession, agi_lines: DataFrame, space: TableSpace,
                       table: str = "income_clean", run_id: str | None = None) -> DataFrame:
-    """Rebuild the cleaned income table from raw lines; returns it in the cleaned column order."""
+    """Rebuild the cleaned income table from raw lines; returns it in the cleaned column order.
+
+    The table is partitioned by tax year and clustered by ZIP within files.
+    """
     run_id = run_id or new_run_id()
     space.prepare(spark)
-    schema = _partitioned_schema(INCOME_CLEAN, ("tax_year",))
-    cleaned = cleaning.clean_income(agi_lines)
-    out = write_table(spark, cleaned, space, table, schema, run_id, ("tax_year",))
-    return out.select(*INCOME_CLEAN.fieldNames())
+    return _write_income_clean(spark, cleaning.clean_income(agi_lines), space, table, run_id)
 
 
 def load_listings_table(spark: SparkSession, inventory_lines: DataFrame, space: TableSpace,
                         table: str = "listings_clean", start: str = defaults.LISTING_START,
                         end: str = defaults.LISTING_END, run_id: str | None = None) -> DataFrame:
-    """Rebuild the cleaned listing table from raw lines for the month range ``start..end``."""
+    """Rebuild the cleaned listing table from raw lines for the month range ``start..end``.
+
+    The table is partitioned by month and clustered by ZIP within files.
+    """
     run_id = run_id or new_run_id()
     space.prepare(spark)
-    cleaned = cleaning.clean_listings(inventory_lines, start, end)
-    return write_table(spark, cleaned, space, table, LISTING_CLEAN, run_id)
+    return _write_listings_clean(spark, cleaning.clean_listings(inventory_lines, start, end), space, table, run_id)
 
 
 def write_income_rejects(spark: SparkSession, agi_lines: DataFrame, space: TableSpace,
@@ -174,9 +200,7 @@ def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpac
                            ("tax_year",), fmt="text")
 
     def typed() -> DataFrame:
-        schema = _partitioned_schema(INCOME_CLEAN, ("tax_year",))
-        return write_table(spark, cleaning.type_income(kept), space, f"{prefix}_clean", schema, run_id,
-                           ("tax_year",))
+        return _write_income_clean(spark, cleaning.type_income(kept), space, f"{prefix}_clean", run_id)
 
     def rejects() -> DataFrame:
         lines = cleaning.rejected_lines(staged, ["tax_year"])
@@ -184,8 +208,7 @@ def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpac
                            ("tax_year",)).select("value", "tax_year", "reason")
 
     text_table, clean, rejected = run_together(text, typed, rejects)
-    return CleanOutputs(clean.select(*INCOME_CLEAN.fieldNames()),
-                        text_table.select("tax_year", F.col("value").alias("line")), rejected)
+    return CleanOutputs(clean, text_table.select("tax_year", F.col("value").alias("line")), rejected)
 
 
 def _stage(spark: SparkSession, df: DataFrame, location: str) -> DataFrame:
@@ -217,7 +240,7 @@ def clean_listings_job(spark: SparkSession, inventory_lines: DataFrame, space: T
         return write_table(spark, ordered, space, f"{prefix}_clean_text", _LINE_TEXT, run_id, fmt="text")
 
     def typed() -> DataFrame:
-        return write_table(spark, cleaning.type_listings(kept), space, f"{prefix}_clean", LISTING_CLEAN, run_id)
+        return _write_listings_clean(spark, cleaning.type_listings(kept), space, f"{prefix}_clean", run_id)
 
     def rejects() -> DataFrame:
         return write_table(spark, cleaning.rejected_lines(staged), space, f"{prefix}_rejects",
