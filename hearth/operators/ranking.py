@@ -26,3 +26,17 @@ def first_rows(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFra
     """
     ordered = df.orderBy(*order)
     return ordered if k is None else ordered.limit(k)
+
+
+def preview(df: DataFrame, n: int, order: Sequence[str] | None = None, from_end: bool = False) -> DataFrame:
+    """The first (or, with ``from_end``, the last) ``n`` rows in a stated order, returned in that order.
+
+    ``order`` defaults to every column, so a preview is repeatable.  Taking
+    from the end is a top-k in reverse order, re-sorted forward; only ``n``
+    rows are ever sorted together.
+    """
+    names = list(order) if order else df.columns
+    if not from_end:
+        return first_rows(df, asc(*names), n)
+    last = first_rows(df, [F.col(c).desc_nulls_first() for c in names], n)
+    return last.orderBy(*asc(*names))

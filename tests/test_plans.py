@@ -84,3 +84,13 @@ FULLY_SORTED = {"gross_gap_table", "state_income_vs_price", "export_counted_text
 def test_no_intermediate_global_sort(spark, name):
     plan = _plan(getattr(entrypoints, name)(spark, data_dir("sf0.001")))
     assert plan.count("rangepartitioning") <= (1 if name in FULLY_SORTED else 0)
+
+
+def test_preview_head_and_tail(spark):
+    from hearth.operators.ranking import preview
+
+    df = spark.createDataFrame([(i, None if i % 4 == 0 else i % 3) for i in range(20)], "a int, b int")
+    head = [tuple(r) for r in preview(df, 3, ["b", "a"]).collect()]
+    tail = [tuple(r) for r in preview(df, 3, ["b", "a"], from_end=True).collect()]
+    everything = sorted([tuple(r) for r in df.collect()], key=lambda r: (r[1] is None, r[1] or 0, r[0]))
+    assert head == everything[:3] and tail == everything[-3:]
