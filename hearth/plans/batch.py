@@ -30,35 +30,35 @@ Analysis = Callable[[DataFrame, DataFrame], DataFrame]
 
 # The descriptive analyses of one year, each over (income rows, listing rows).
 DESCRIPTIVE: dict[str, Analysis] = {
-    "joined_preview": lambda i, l: previews.joined_preview(i, l),
-    "cross_preview": lambda i, l: previews.cross_preview(i, l),
-    "state_zipcodes": lambda i, l: previews.state_zipcodes(i),
-    "state_listings": lambda i, l: previews.state_listings(i, l),
-    "most_expensive_states": lambda i, l: national.most_expensive_states(i, l),
-    "zip_income_totals": lambda i, l: national.zip_income_totals(i),
-    "zip_state_income_totals": lambda i, l: national.zip_state_income_totals(i),
-    "zip_listing_means": lambda i, l: national.zip_listing_means(l),
-    "zip_gross_gap": lambda i, l: national.zip_gross_gap(i, l),
-    "zip_post_tax_gap": lambda i, l: national.zip_post_tax_gap(i, l),
-    "state_post_tax_gap": lambda i, l: national.state_post_tax_gap(i, l),
-    "least_affordable_states": lambda i, l: national.least_affordable_states(i, l),
-    "most_affordable_states": lambda i, l: national.most_affordable_states(i, l),
-    "gross_gap_table": lambda i, l: national.gross_gap_table(i, l),
-    "region_gross_gap": lambda i, l: regional.region_gross_gap(i, l),
-    "region_years_to_buy": lambda i, l: regional.region_years_to_buy(i, l),
-    "top_bracket_zips": lambda i, l: regional.top_bracket_zips(i),
-    "bottom_bracket_zips": lambda i, l: regional.bottom_bracket_zips(i),
-    "bracket_share": lambda i, l: regional.bracket_share(i),
-    "bracket_disparity": lambda i, l: regional.bracket_disparity(i),
-    "disparity_with_prices": lambda i, l: regional.disparity_with_prices(i, l),
-    "zip_bracket_shares": lambda i, l: regional.zip_bracket_shares(i),
-    "zip_income_measures": lambda i, l: affordability.zip_income_measures(i),
-    "zip_affordability_table": lambda i, l: affordability.zip_affordability_table(i, l),
-    "state_affordability_table": lambda i, l: affordability.state_affordability_table(i, l),
-    "zip_match_coverage": lambda i, l: affordability.zip_match_coverage(i, l),
-    "price_features": lambda i, l: affordability.price_features(i, l),
-    "price_per_sq_ft_features": lambda i, l: affordability.price_per_sq_ft_features(i, l),
-    "state_income_vs_price": lambda i, l: affordability.state_income_vs_price(i, l),
+    "joined_preview": lambda income, listings: previews.joined_preview(income, listings),
+    "cross_preview": lambda income, listings: previews.cross_preview(income, listings),
+    "state_zipcodes": lambda income, listings: previews.state_zipcodes(income),
+    "state_listings": lambda income, listings: previews.state_listings(income, listings),
+    "most_expensive_states": lambda income, listings: national.most_expensive_states(income, listings),
+    "zip_income_totals": lambda income, listings: national.zip_income_totals(income),
+    "zip_state_income_totals": lambda income, listings: national.zip_state_income_totals(income),
+    "zip_listing_means": lambda income, listings: national.zip_listing_means(listings),
+    "zip_gross_gap": lambda income, listings: national.zip_gross_gap(income, listings),
+    "zip_post_tax_gap": lambda income, listings: national.zip_post_tax_gap(income, listings),
+    "state_post_tax_gap": lambda income, listings: national.state_post_tax_gap(income, listings),
+    "least_affordable_states": lambda income, listings: national.least_affordable_states(income, listings),
+    "most_affordable_states": lambda income, listings: national.most_affordable_states(income, listings),
+    "gross_gap_table": lambda income, listings: national.gross_gap_table(income, listings),
+    "region_gross_gap": lambda income, listings: regional.region_gross_gap(income, listings),
+    "region_years_to_buy": lambda income, listings: regional.region_years_to_buy(income, listings),
+    "top_bracket_zips": lambda income, listings: regional.top_bracket_zips(income),
+    "bottom_bracket_zips": lambda income, listings: regional.bottom_bracket_zips(income),
+    "bracket_share": lambda income, listings: regional.bracket_share(income),
+    "bracket_disparity": lambda income, listings: regional.bracket_disparity(income),
+    "disparity_with_prices": lambda income, listings: regional.disparity_with_prices(income, listings),
+    "zip_bracket_shares": lambda income, listings: regional.zip_bracket_shares(income),
+    "zip_income_measures": lambda income, listings: affordability.zip_income_measures(income),
+    "zip_affordability_table": lambda income, listings: affordability.zip_affordability_table(income, listings),
+    "state_affordability_table": lambda income, listings: affordability.state_affordability_table(income, listings),
+    "zip_match_coverage": lambda income, listings: affordability.zip_match_coverage(income, listings),
+    "price_features": lambda income, listings: affordability.price_features(income, listings),
+    "price_per_sq_ft_features": lambda income, listings: affordability.price_per_sq_ft_features(income, listings),
+    "state_income_vs_price": lambda income, listings: affordability.state_income_vs_price(income, listings),
 }
 
 SUMMARY_SCHEMA = "step string, output string, location string, rows bigint"
