@@ -102,36 +102,59 @@ def descriptive_analysis_batch(spark: SparkSession, agi_zip: DataFrame, inventor
 
 
 
+def _models(agi_zip: DataFrame, inventory_zip: DataFrame, year: int) -> dict[str, Callable[[], DataFrame]]:
+    return {
+        "regress_price": lambda: modeling.regress_price(agi_zip, inventory_zip, year),
+        "regress_price_per_sq_ft": lambda: modeling.regress_price_per_sq_ft(agi_zip, inventory_zip, year),
+        "price_model_predictions": lambda: modeling.price_model_predictions(agi_zip, inventory_zip, year),
+        "price_per_sq_ft_model_predictions":
+            lambda: modeling.price_per_sq_ft_model_predictions(agi_zip, inventory_zip, year),
+        "feature_summary_stats": lambda: modeling.feature_summary_stats(agi_zip, inventory_zip, year),
+    }
+
+
 def affordability_end_to_end(spark: SparkSession, agi_lines: DataFrame, inventory_lines: DataFrame,
                              agi_zip: DataFrame, inventory_zip: DataFrame, output_root: str,
                              database: str = cleaning_jobs.DEFAULT_DATABASE, year: int = defaults.YEAR,
-                             parallelism: int = 8) -> DataFrame:
+                             parallelism: int = 8, analyse: str = "cleaned") -> DataFrame:
     """Run cleaning, audit, load, profiles, analyses and both regressions; one summary row per output.
 
-    The raw lines are cleaned into catalog tables of ``database``; the typed
-    tables ``agi_zip`` and ``inventory_zip`` feed profiles, analyses and
-    models.  Every output stays under ``output_root`` in this run's folder.
+    The raw lines are cleaned into catalog tables of ``database``.  With
+    ``analyse='cleaned'`` the descriptive analyses and the models then run
+    on those freshly cleaned tables (raw files to models); with ``'given'``
+    they run on ``agi_zip`` and ``inventory_zip``.  The range profiles
+    describe ``agi_zip`` and ``inventory_zip``.  Every output stays under
+    ``output_root`` in this run's folder.
     """
+    if analyse not in ("cleaned", "given"):
+        raise ValueError(f"analyse must be 'cleaned' or 'given', not {analyse!r}")
     run_id = new_run_id()
     space = cleaning_jobs.TableSpace(output_root=f"{output_root.rstrip('/')}/tables", database=database)
     space.prepare(spark)
     folder = f"{output_root.rstrip('/')}/end_to_end/{run_id}"
-    models = {
-        "regress_price": lambda: modeling.regress_price(agi_zip, inventory_zip, year),
-        "regress_price_per_sq_ft": lambda: modeling.regress_price_per_sq_ft(agi_zip, inventory_zip, year),
-        "price_model_predictions": lambda: modeling.price_model_predictions(agi_zip, inventory_zip, year),
-        "price_per_sq_ft_model_predictions":
-            lambda: modeling.price_per_sq_ft_model_predictions(agi_zip, inventory_zip, year),
-        "feature_summary_stats": lambda: modeling.feature_summary_stats(agi_zip, inventory_zip, year),
-    }
-    # Cleaning, the descriptive analyses and the models do not depend on each other.
-    income, listings, analysed, modelled = cleaning_jobs.run_together(
-        lambda: cleaning_jobs.clean_income_job(spark, agi_lines, space, run_id),
-        lambda: cleaning_jobs.clean_listings_job(spark, inventory_lines, space, run_id),
-        lambda: descriptive_analysis_batch(spark, agi_zip, inventory_zip, folder, year, run_id, parallelism),
-        lambda: write_outputs(spark, {name: fit() for name, fit in models.items()}, f"{folder}/models", "model",
-                              parallelism),
-    )
+
+    def analyse_and_fit(income_table: DataFrame, listing_table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return tuple(cleaning_jobs.run_together(
+            lambda: descriptive_analysis_batch(spark, income_table, listing_table, folder, year, run_id,
+                                               parallelism),
+            lambda: write_outputs(spark, {name: fit() for name, fit in _models(income_table, listing_table,
+                                                                               year).items()},
+                                  f"{folder}/models", "model", parallelism),
+        ))
+
+    if analyse == "given":
+        # Cleaning, the descriptive analyses and the models do not depend on each other.
+        income, listings, (analysed, modelled) = cleaning_jobs.run_together(
+            lambda: cleaning_jobs.clean_income_job(spark, agi_lines, space, run_id=run_id),
+            lambda: cleaning_jobs.clean_listings_job(spark, inventory_lines, space, run_id=run_id),
+            lambda: analyse_and_fit(agi_zip, inventory_zip),
+        )
+    else:
+        income, listings = cleaning_jobs.run_together(
+            lambda: cleaning_jobs.clean_income_job(spark, agi_lines, space, run_id=run_id),
+            lambda: cleaning_jobs.clean_listings_job(spark, inventory_lines, space, run_id=run_id),
+        )
+        analysed, modelled = analyse_and_fit(income.clean.drop("dup_count"), listings.clean.drop("dup_count"))
     cleaned = [("clean", space.table(t), spark.table(space.table(t)))
                for t in ["income_clean", "income_clean_text", "income_rejects",
                          "listings_clean", "listings_clean_text", "listings_rejects"]]

@@ -115,7 +115,7 @@ def _write_listings_clean(spark: SparkSession, typed: DataFrame, space: TableSpa
     return out.select(*LISTING_CLEAN.fieldNames())
 
 
-def load_income_table(spark: SparkSession, agi_lines: DataFrame, space: TableSpace,
+def load_income_table(spark: SparkSession, agi_lines: DataFrame, space: TableSpace, *,
                       table: str = "income_clean", run_id: str | None = None) -> DataFrame:
     """Rebuild the cleaned income table from raw lines; returns it in the cleaned column order.
 
@@ -126,7 +126,7 @@ def load_income_table(spark: SparkSession, agi_lines: DataFrame, space: TableSpa
     return _write_income_clean(spark, cleaning.clean_income(agi_lines), space, table, run_id)
 
 
-def load_listings_table(spark: SparkSession, inventory_lines: DataFrame, space: TableSpace,
+def load_listings_table(spark: SparkSession, inventory_lines: DataFrame, space: TableSpace, *,
                         table: str = "listings_clean", start: str = defaults.LISTING_START,
                         end: str = defaults.LISTING_END, run_id: str | None = None) -> DataFrame:
     """Rebuild the cleaned listing table from raw lines for the month range ``start..end``.
@@ -138,7 +138,7 @@ def load_listings_table(spark: SparkSession, inventory_lines: DataFrame, space:
     return _write_listings_clean(spark, cleaning.clean_listings(inventory_lines, start, end), space, table, run_id)
 
 
-def write_income_rejects(spark: SparkSession, agi_lines: DataFrame, space: TableSpace,
+def write_income_rejects(spark: SparkSession, agi_lines: DataFrame, space: TableSpace, *,
                          run_id: str | None = None, table: str = "income_rejects") -> DataFrame:
     """Quarantine every dropped raw income line, with its reason, in a table of its own."""
     run_id = run_id or new_run_id()
@@ -148,7 +148,7 @@ def write_income_rejects(spark: SparkSession, agi_lines: DataFrame, space: Table
     return out.select("value", "tax_year", "reason")
 
 
-def write_listing_rejects(spark: SparkSession, inventory_lines: DataFrame, space: TableSpace,
+def write_listing_rejects(spark: SparkSession, inventory_lines: DataFrame, space: TableSpace, *,
                           start: str = defaults.LISTING_START, end: str = defaults.LISTING_END,
                           run_id: str | None = None, table: str = "listings_rejects") -> DataFrame:
     """Quarantine every dropped raw listing line, with its reason, in a table of its own."""
@@ -167,7 +167,7 @@ class CleanOutputs:
     rejects: DataFrame
 
 
-def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpace,
+def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpace, *,
                      run_id: str | None = None, prefix: str = "income",
                      single_text_file: bool = True) -> CleanOutputs:
     """Clean raw income lines into per-year counted text, the typed table and rejects, reading them once.
@@ -217,7 +217,7 @@ def _stage(spark: SparkSession, df: DataFrame, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
-def clean_listings_job(spark: SparkSession, inventory_lines: DataFrame, space: TableSpace,
+def clean_listings_job(spark: SparkSession, inventory_lines: DataFrame, space: TableSpace, *,
                        start: str = defaults.LISTING_START, end: str = defaults.LISTING_END,
                        run_id: str | None = None, prefix: str = "listings",
                        single_text_file: bool = True) -> CleanOutputs:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hearth.operators import cleaning
@@ -99,3 +100,19 @@ def test_parallel_text_parts_concatenate_in_byte_order(spark, scratch):
             with open(part, "rb") as fh:
                 text += fh.read().splitlines()
         assert text and text == sorted(text)
+
+
+@pytest.mark.parametrize("analyse", ["cleaned", "given"])
+def test_end_to_end_fills_every_output(spark, scratch, analyse):
+    folder = data_dir("sf0.01")
+    tables = [read_table(spark, folder, n) for n in ["agi_lines", "inventory_lines", "agi_zip", "inventory_zip"]]
+    database = f"hearth_e2e_{analyse}"
+    summary = {r["output"]: r["rows"] for r in
+               batch.affordability_end_to_end(spark, *tables, scratch, database=database, analyse=analyse).collect()}
+    for table in ["income_clean", "income_clean_text", "income_rejects",
+                  "listings_clean", "listings_clean_text", "listings_rejects"]:
+        assert summary[f"{database}.{table}"] > 0, table
+    assert summary[f"{database}.listings_clean"] == cleaning.clean_listings(tables[1]).count()
+    assert summary[f"{database}.income_clean"] == cleaning.clean_income(tables[0]).count()
+    for name in ["least_affordable_states", "regress_price", "price_features", "record_count_audit"]:
+        assert summary[name] > 0, name
