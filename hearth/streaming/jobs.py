@@ -77,11 +77,13 @@ def _await(queries: Sequence[StreamingQuery], available_now: bool) -> None:
 
 
 def _start_group_log(raw: DataFrame, groups_of: Callable[[DataFrame], DataFrame], location: StreamLocation,
-                     available_now: bool) -> StreamingQuery:
+                     available_now: bool, compact_every: int | None) -> StreamingQuery:
     """Per micro-batch, append the batch's line groups (kept counts and rejected lines) with its batch id.
 
     Stateless: nothing is held in the state store.  Each landed file is read
-    once, by the one batch that picks it up.
+    once, by the one batch that picks it up.  Every ``compact_every``
+    batches the log is folded into a snapshot, so reading the current table
+    stays proportional to the data, not to the number of batches.
     """
     log = location.changes
     schema = _with_batch_id(groups_of(raw).schema)
@@ -89,6 +91,8 @@ def _start_group_log(raw: DataFrame, groups_of: Callable[[DataFrame], DataFrame]
 
     def append_groups(batch: DataFrame, batch_id: int) -> None:
         groups_of(batch).withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(log)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_group_log(batch.sparkSession, location)
 
     return (
         raw.writeStream.option("checkpointLocation", location.checkpoint("groups"))
@@ -159,11 +163,11 @@ _COUNTS_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.Struc
 
 
 def start_clean_income(spark: SparkSession, source: str, location: StreamLocation,
-                       available_now: bool = False) -> StreamingQuery:
+                       available_now: bool = False, compact_every: int | None = 100) -> StreamingQuery:
     """Start cleaning income lines (``value``, ``tax_year``) as files land under ``source``."""
     raw = spark.readStream.schema(INCOME_LINES).parquet(source)
     return _start_group_log(raw, lambda b: cleaning.income_line_groups(b, keep_rejected=True), location,
-                            available_now)
+                            available_now, compact_every)
 
 
 def current_clean_income(spark: SparkSession, location: StreamLocation) -> DataFrame:
@@ -179,11 +183,11 @@ def stream_clean_income(spark: SparkSession, source: str, location: StreamLocati
 
 def start_clean_listings(spark: SparkSession, source: str, location: StreamLocation,
                          start: str = defaults.LISTING_START, end: str = defaults.LISTING_END,
-                         available_now: bool = False) -> StreamingQuery:
+                         available_now: bool = False, compact_every: int | None = 100) -> StreamingQuery:
     """Start cleaning listing lines (``value``) as files land under ``source``."""
     raw = spark.readStream.schema(LISTING_LINES).parquet(source)
     return _start_group_log(raw, lambda b: cleaning.listing_line_groups(b, start, end, keep_rejected=True),
-                            location, available_now)
+                            location, available_now, compact_every)
 
 
 def current_clean_listings(spark: SparkSession, location: StreamLocation) -> DataFrame:

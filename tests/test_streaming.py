@@ -129,3 +129,21 @@ def test_continuous_query_handle(spark, scratch):
         query.stop()
     current = streaming.current_zip_listing_means(spark, location)
     assert_same_rows(_rows(current), _rows(national.zip_listing_means(rows, k=None)))
+
+
+def test_automatic_compaction(spark, scratch):
+    lines = read_table(spark, data_dir("odd"), "inventory_lines")
+    landing, location = f"{scratch}/landing", streaming.StreamLocation(f"{scratch}/stream")
+    source = f"{landing}/inventory_lines-*.parquet"
+    query = streaming.start_clean_listings(spark, source, location, compact_every=2)
+    try:
+        for i in range(5):
+            _land(lines, landing, "inventory_lines", 5, i)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    snapshots = spark.read.parquet(f"{location.root}/snapshots").select("through").distinct().collect()
+    assert len(snapshots) >= 2
+    current = streaming.current_clean_listings(spark, location)
+    assert_same_rows(_rows(current), _rows(cleaning.clean_listings(lines)))
+    assert_same_rows(_rows(streaming.stream_rejects(spark, location)), _rows(cleaning.listing_line_rejects(lines)))
