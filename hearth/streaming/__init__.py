@@ -20,10 +20,14 @@ reads start from.
 Listing means and line counts keep their running aggregate in Spark's
 checkpointed state store (small: one row per ZIP or per dataset) and append
 the changed rows per batch; their current table is the latest row per key.
+Both kinds of log are folded into snapshots every 100 batches.
 """
 
 from hearth.streaming.jobs import (
+    LINE_COUNTS_SCHEMA,
+    ZIP_MEANS_SCHEMA,
     StreamLocation,
+    compact_changelog,
     compact_group_log,
     current_clean_income,
     current_clean_listings,
@@ -41,7 +45,10 @@ from hearth.streaming.jobs import (
 )
 
 __all__ = [
+    "LINE_COUNTS_SCHEMA",
+    "ZIP_MEANS_SCHEMA",
     "StreamLocation",
+    "compact_changelog",
     "compact_group_log",
     "current_clean_income",
     "current_clean_listings",

@@ -43,15 +43,22 @@ def _trigger(available_now: bool) -> dict:
 
 
 def _start_changelog(aggregated: DataFrame, location: StreamLocation, name: str,
-                     available_now: bool) -> StreamingQuery:
-    """Run an update-mode aggregate, appending each batch's changed rows with its batch id."""
+                     available_now: bool, keys: Sequence[str], compact_every: int | None = 100) -> StreamingQuery:
+    """Run an update-mode aggregate, appending each batch's changed rows with its batch id.
+
+    Every ``compact_every`` batches the latest row per key is folded into a
+    snapshot that later reads start from.
+    """
     spark = aggregated.sparkSession
-    empty = spark.createDataFrame([], _with_batch_id(aggregated.schema))
+    schema = aggregated.schema
+    empty = spark.createDataFrame([], _with_batch_id(schema))
     empty.write.mode("append").parquet(location.changes)
     changes_path = location.changes
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(changes_path)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_changelog(batch.sparkSession, location, keys, schema)
 
     return (
         aggregated.writeStream.outputMode("update")
@@ -62,14 +69,38 @@ def _start_changelog(aggregated: DataFrame, location: StreamLocation, name: str,
     )
 
 
-def latest_rows(spark: SparkSession, location: StreamLocation, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The current table: for each key, its row from the latest batch in the change log."""
+def latest_rows(spark: SparkSession, location: StreamLocation, keys: Sequence[str], schema: T.StructType,
+                upto: int | None = None) -> DataFrame:
+    """The current table: for each key, its row from the latest batch (up to ``upto``).
+
+    Reading starts from the newest snapshot and adds only later batches.
+    """
     changes = spark.read.schema(_with_batch_id(schema)).parquet(location.changes)
+    snapshot, through = _latest_snapshot(spark, location)
+    changes = changes.where(F.col(BATCH_ID) > F.lit(through))
+    if upto is not None:
+        changes = changes.where(F.col(BATCH_ID) <= F.lit(upto))
+    if snapshot is not None:
+        changes = changes.unionByName(
+            snapshot.select(*schema.fieldNames()).withColumn(BATCH_ID, F.lit(through).cast("long")))
     values = [c for c in schema.fieldNames() if c not in keys and c != BATCH_ID]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact_changelog(spark: SparkSession, location: StreamLocation, keys: Sequence[str],
+                      schema: T.StructType) -> int:
+    """Fold the change log of a running aggregate into a snapshot of its latest rows; returns the last batch."""
+    last = spark.read.schema(_with_batch_id(schema)).parquet(location.changes).agg(F.max(BATCH_ID)).first()[0]
+    _, through = _latest_snapshot(spark, location)
+    if last is None or int(last) <= through:
+        return through
+    folded = latest_rows(spark, location, keys, schema, upto=int(last))
+    folded.withColumn("through", F.lit(int(last)).cast("long")).write.mode("append").partitionBy(
+        "through").parquet(_snapshots(location))
+    return int(last)
+
+
 def _await(queries: Sequence[StreamingQuery], available_now: bool) -> None:
     if available_now:
         for q in queries:
@@ -157,9 +188,9 @@ def compact_group_log(spark: SparkSession, location: StreamLocation) -> int:
     return int(last)
 
 
-_MEANS_SCHEMA = T.StructType(
+ZIP_MEANS_SCHEMA = T.StructType(
     [T.StructField("zipcode", T.StringType())] + [T.StructField(n, T.DoubleType()) for n in LISTING_MEAN_COLUMNS])
-_COUNTS_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("lines", T.LongType())])
+LINE_COUNTS_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("lines", T.LongType())])
 
 
 def start_clean_income(spark: SparkSession, source: str, location: StreamLocation,
@@ -212,12 +243,12 @@ def start_zip_listing_means(spark: SparkSession, source: str, location: StreamLo
     """Start keeping per-ZIP means of four listing measures over ``year`` as listing rows stream in."""
     rows = listing_rows(spark.readStream.schema(LISTING_TABLE).parquet(source), year)
     means = rows.groupBy("zipcode").agg(*[F.avg(src).alias(name) for name, src in LISTING_MEAN_COLUMNS.items()])
-    return _start_changelog(means, location, "means", available_now)
+    return _start_changelog(means, location, "means", available_now, ["zipcode"])
 
 
 def current_zip_listing_means(spark: SparkSession, location: StreamLocation) -> DataFrame:
     """Per-ZIP listing means over every row processed so far."""
-    return latest_rows(spark, location, ["zipcode"], _MEANS_SCHEMA)
+    return latest_rows(spark, location, ["zipcode"], ZIP_MEANS_SCHEMA)
 
 
 def stream_zip_listing_means(spark: SparkSession, source: str, location: StreamLocation,
@@ -234,12 +265,12 @@ def start_record_count_audit(spark: SparkSession, income_source: str, listing_so
     listings = spark.readStream.schema(LISTING_LINES).parquet(listing_source).select(
         F.lit("listings_raw").alias("dataset"))
     counts = income.unionByName(listings).groupBy("dataset").agg(F.count(F.lit(1)).alias("lines"))
-    return _start_changelog(counts, location, "counts", available_now)
+    return _start_changelog(counts, location, "counts", available_now, ["dataset"])
 
 
 def current_record_count_audit(spark: SparkSession, location: StreamLocation) -> DataFrame:
     """Lines received per dataset so far; 0 for a dataset with no lines yet."""
-    current = latest_rows(spark, location, ["dataset"], _COUNTS_SCHEMA)
+    current = latest_rows(spark, location, ["dataset"], LINE_COUNTS_SCHEMA)
     names = spark.createDataFrame([("income_raw",), ("listings_raw",)], "dataset string")
     return names.join(current, "dataset", "left").select(
         "dataset", F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"))

@@ -147,3 +147,21 @@ def test_automatic_compaction(spark, scratch):
     current = streaming.current_clean_listings(spark, location)
     assert_same_rows(_rows(current), _rows(cleaning.clean_listings(lines)))
     assert_same_rows(_rows(streaming.stream_rejects(spark, location)), _rows(cleaning.listing_line_rejects(lines)))
+
+
+def test_running_means_compact(spark, scratch):
+    rows = read_table(spark, data_dir("odd"), "inventory_zip")
+    landing = f"{scratch}/landing"
+    location = streaming.StreamLocation(f"{scratch}/means")
+    source = f"{landing}/inventory_zip-*.parquet"
+    query = streaming.start_zip_listing_means(spark, source, location)
+    try:
+        for i in range(3):
+            _land(rows, landing, "inventory_zip", 3, i)
+            query.processAllAvailable()
+            if i == 1:
+                assert streaming.compact_changelog(spark, location, ["zipcode"], streaming.ZIP_MEANS_SCHEMA) >= 1
+    finally:
+        query.stop()
+    current = streaming.current_zip_listing_means(spark, location)
+    assert_same_rows(_rows(current), _rows(national.zip_listing_means(rows, k=None)))
