@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.functions import double_text, join_fields, to_double, to_int
+from hearth.functions import double_text, join_fields
+from hearth.sources.files import read_lines, typed_fields
 
 
 def field_text(df: DataFrame, name: str):
@@ -45,21 +46,7 @@ def read_counted_text(spark: SparkSession, path: str, schema: T.StructType) -> D
     parsed from their text (non-numbers null), and ``dup_count`` is the
     number after the tab.
     """
-    raw = spark.read.text(path)
     parts = F.split(F.col("value"), "\t", 2)
     fields = F.split(F.get(parts, 0), ",", -1)
-    cols = []
-    for i, field in enumerate(schema.fields):
-        text = F.get(fields, i)
-        text = F.when(text != F.lit(""), text)
-        if isinstance(field.dataType, T.IntegerType):
-            value = to_int(text)
-        elif isinstance(field.dataType, T.DoubleType):
-            value = to_double(text)
-        elif isinstance(field.dataType, T.LongType):
-            value = to_double(text).cast("long")
-        else:
-            value = text
-        cols.append(value.alias(field.name))
     count = F.get(parts, 1).try_cast("long").alias("dup_count")
-    return raw.select(*cols, count)
+    return read_lines(spark, path).select(*typed_fields(fields, schema), count)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,17 +32,17 @@ def read_income_files(spark: SparkSession, paths_by_year: Mapping[int, str]) ->
     return out
 
 
-def read_positional_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headerless, unquoted CSV read as text and named by position.
+def typed_fields(fields: Column, schema: T.StructType) -> list[Column]:
+    """Columns of ``schema`` taken by position from an array of text fields.
 
-    Fields are split on every comma; numbers are parsed from their text
-    (non-numbers and empty fields become null), so one malformed value
-    never fails the read.
+    Empty fields become null; numbers are parsed from their text (anything
+    that is not a finite plain number becomes null), so one malformed value
+    never fails a read.
     """
-    fields = F.split(F.col("value"), ",", -1)
     cols = []
     for i, field in enumerate(schema.fields):
         text = F.get(fields, i)
+        text = F.when(text != F.lit(""), text)
         if isinstance(field.dataType, T.IntegerType):
             value = to_int(text)
         elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
@@ -50,9 +50,14 @@ def read_positional_csv(spark: SparkSession, path: str, schema: T.StructType) ->
         elif isinstance(field.dataType, T.LongType):
             value = to_double(text).cast("long")
         else:
-            value = F.when(text != F.lit(""), text)
+            value = text
         cols.append(value.cast(field.dataType).alias(field.name))
-    return read_lines(spark, path).select(*cols)
+    return cols
+
+
+def read_positional_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headerless, unquoted CSV read as text and named by position (fields split on every comma)."""
+    return read_lines(spark, path).select(*typed_fields(F.split(F.col("value"), ",", -1), schema))
 
 
 def register_views(frames: Mapping[str, DataFrame]) -> None:
