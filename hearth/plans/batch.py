@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearth import defaults
 from hearth.operators import profiling
-from hearth.plans import affordability, cleaning_jobs, modeling, national, previews, profiles, regional
+from hearth.plans import affordability, cleaning_jobs, modeling, national, previews, profiles, quality, regional
 from hearth.session import new_run_id
 from hearth.sources import income_rows, listing_rows
 
@@ -92,7 +92,13 @@ def descriptive_analysis_batch(spark: SparkSession, agi_zip: DataFrame, inventor
     listings = listing_rows(inventory_zip, year).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         outputs = {name: analysis(income, listings) for name, analysis in DESCRIPTIVE.items()}
+        # Measures over every year read the whole tables.
         outputs["state_years_to_buy_by_year"] = national.state_years_to_buy_by_year(agi_zip, inventory_zip)
+        outputs["zip_price_trend"] = national.zip_price_trend(inventory_zip)
+        outputs["state_price_trend"] = national.state_price_trend(agi_zip, inventory_zip)
+        outputs["bracket_share_by_year"] = regional.bracket_share_by_year(agi_zip)
+        outputs["listing_revision_report"] = quality.listing_revision_report(inventory_zip)
+        outputs["income_revision_report"] = quality.income_revision_report(agi_zip)
         folder = f"{output_root.rstrip('/')}/descriptive/{run_id}"
         summary = write_outputs(spark, outputs, folder, "analyse", parallelism)
         return summary
