@@ -13,10 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth import streaming
-from hearth.plans import affordability, batch, quality, cleaning_jobs, modeling, national, previews, profiles, regional
 from hearth.operators import cleaning
+from hearth.plans import (
+    affordability,
+    batch,
+    cleaning_jobs,
+    modeling,
+    national,
+    previews,
+    profiles,
+    quality,
+    regional,
+)
 from hearth.session import new_run_id, shared_root, stable_key
 from hearth.sources import read_table
+from hearth.sources.counted_text import write_single_sorted_text
 
 
 def _income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +153,6 @@ def cleaned_lines_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_counted_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write 2018 income as one sorted counted-text file; return its lines in order."""
-    from hearth.sources.counted_text import write_single_sorted_text
-
     path = f"{shared_root(spark)}/exports/income_counted_text/{new_run_id()}"
     write_single_sorted_text(profiles.export_lines(_income(spark, data_dir)), path)
     return spark.read.text(path).withColumnRenamed("value", "line").orderBy("line")
