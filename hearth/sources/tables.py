@@ -4,13 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearth import defaults
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+from hearth.schemas import INCOME_LINES, INCOME_TABLE, LISTING_LINES, LISTING_TABLE
+
+# Declared layouts of the input tables.  Reading with them skips schema
+# inference, which on a table of many files means sampling file footers
+# before any job is planned.
+TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "agi_lines": INCOME_LINES,
+    "inventory_lines": LISTING_LINES,
+    "agi_zip": INCOME_TABLE,
+    "inventory_zip": LISTING_TABLE,
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet`` with its declared schema, if it has one."""
+    schema = schema or TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def income_rows(agi_zip: DataFrame, year: int = defaults.YEAR) -> DataFrame:
