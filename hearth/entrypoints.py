@@ -183,6 +183,11 @@ def bracket_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional.bracket_share_by_year(_income(spark, data_dir))
 
 
+def state_bracket_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's share of returns per bracket, for every tax year."""
+    return regional.state_bracket_mix(_income(spark, data_dir))
+
+
 # Descriptive analyses --------------------------------------------------------------
 
 def joined_preview(spark: SparkSession, data_dir: str) -> DataFrame:

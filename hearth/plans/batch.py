@@ -97,6 +97,7 @@ def descriptive_analysis_batch(spark: SparkSession, agi_zip: DataFrame, inventor
         outputs["zip_price_trend"] = national.zip_price_trend(inventory_zip)
         outputs["state_price_trend"] = national.state_price_trend(agi_zip, inventory_zip)
         outputs["bracket_share_by_year"] = regional.bracket_share_by_year(agi_zip)
+        outputs["state_bracket_mix"] = regional.state_bracket_mix(agi_zip)
         outputs["listing_revision_report"] = quality.listing_revision_report(inventory_zip)
         outputs["income_revision_report"] = quality.income_revision_report(agi_zip)
         folder = f"{output_root.rstrip('/')}/descriptive/{run_id}"

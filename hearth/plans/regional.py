@@ -121,3 +121,15 @@ def bracket_share_by_year(agi_zip: DataFrame) -> DataFrame:
     total = F.sum("n1").over(Window.partitionBy("tax_year", "zipcode"))
     return per_bracket.select(
         "tax_year", "zipcode", "agi_stub", "n1", safe_ratio(F.lit(100) * F.col("n1"), total).alias("percentage"))
+
+
+def state_bracket_mix(agi_zip: DataFrame) -> DataFrame:
+    """Per state, tax year and bracket: summed returns and their percentage of the state's returns that year.
+
+    Returns are summed per (state, year, bracket) with partial aggregation;
+    the state-year total is a window over those few rows.
+    """
+    per_bracket = agi_zip.groupBy("state", "tax_year", "agi_stub").agg(F.sum("n1").alias("n1"))
+    total = F.sum("n1").over(Window.partitionBy("state", "tax_year"))
+    return per_bracket.select(
+        "state", "tax_year", "agi_stub", "n1", safe_ratio(F.lit(100) * F.col("n1"), total).alias("percentage"))
