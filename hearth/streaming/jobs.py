@@ -38,6 +38,14 @@ def _with_batch_id(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
 
 
+def _ensure_log(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Create an empty log with ``schema`` unless one exists, so the current table is readable at once."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:  # no log yet
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
 def _trigger(available_now: bool) -> dict:
     return {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
 
@@ -51,8 +59,7 @@ def _start_changelog(aggregated: DataFrame, location: StreamLocation, name: str,
     """
     spark = aggregated.sparkSession
     schema = aggregated.schema
-    empty = spark.createDataFrame([], _with_batch_id(schema))
-    empty.write.mode("append").parquet(location.changes)
+    _ensure_log(spark, location.changes, _with_batch_id(schema))
     changes_path = location.changes
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
@@ -117,8 +124,7 @@ def _start_group_log(raw: DataFrame, groups_of: Callable[[DataFrame], DataFrame]
     stays proportional to the data, not to the number of batches.
     """
     log = location.changes
-    schema = _with_batch_id(groups_of(raw).schema)
-    raw.sparkSession.createDataFrame([], schema).write.mode("append").parquet(log)
+    _ensure_log(raw.sparkSession, log, _with_batch_id(groups_of(raw).schema))
 
     def append_groups(batch: DataFrame, batch_id: int) -> None:
         groups_of(batch).withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(log)
