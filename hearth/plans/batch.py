@@ -149,6 +149,20 @@ def affordability_end_to_end(spark: SparkSession, agi_lines: DataFrame, inventor
                                   f"{folder}/models", "model", parallelism),
         ))
 
+    def audit(income: cleaning_jobs.CleanOutputs, listings: cleaning_jobs.CleanOutputs) -> DataFrame:
+        checks = {
+            "record_count_audit": profiling.line_counts({
+                "income_raw": agi_lines, "listings_raw": inventory_lines,
+                "income_clean": income.clean, "listings_clean": listings.clean,
+            }),
+            "clean_count_reconciliation": _reconciliation(agi_lines, inventory_lines, income, listings),
+            "describe_schema": profiling.describe_schemas(spark, {"income_clean": income.clean,
+                                                                  "listings_clean": listings.clean}),
+            "profile_income": profiles.profile_income(agi_zip),
+            "profile_listings": profiles.profile_listings(inventory_zip),
+        }
+        return write_outputs(spark, checks, f"{folder}/audit", "audit", parallelism)
+
     if analyse == "given":
         # Cleaning, the descriptive analyses and the models do not depend on each other.
         income, listings, (analysed, modelled) = cleaning_jobs.run_together(
@@ -156,27 +170,20 @@ def affordability_end_to_end(spark: SparkSession, agi_lines: DataFrame, inventor
             lambda: cleaning_jobs.clean_listings_job(spark, inventory_lines, space, run_id=run_id),
             lambda: analyse_and_fit(agi_zip, inventory_zip),
         )
+        audited = audit(income, listings)
     else:
         income, listings = cleaning_jobs.run_together(
             lambda: cleaning_jobs.clean_income_job(spark, agi_lines, space, run_id=run_id),
             lambda: cleaning_jobs.clean_listings_job(spark, inventory_lines, space, run_id=run_id),
         )
-        analysed, modelled = analyse_and_fit(income.clean.drop("dup_count"), listings.clean.drop("dup_count"))
+        # The audit and the analyses both only need the cleaned tables.
+        (analysed, modelled), audited = cleaning_jobs.run_together(
+            lambda: analyse_and_fit(income.clean.drop("dup_count"), listings.clean.drop("dup_count")),
+            lambda: audit(income, listings),
+        )
     cleaned = [("clean", space.table(t), spark.table(space.table(t)))
                for t in ["income_clean", "income_clean_text", "income_rejects",
                          "listings_clean", "listings_clean_text", "listings_rejects"]]
-    audit = {
-        "record_count_audit": profiling.line_counts({
-            "income_raw": agi_lines, "listings_raw": inventory_lines,
-            "income_clean": income.clean, "listings_clean": listings.clean,
-        }),
-        "clean_count_reconciliation": _reconciliation(agi_lines, inventory_lines, income, listings),
-        "describe_schema": profiling.describe_schemas(spark, {"income_clean": income.clean,
-                                                              "listings_clean": listings.clean}),
-        "profile_income": profiles.profile_income(agi_zip),
-        "profile_listings": profiles.profile_listings(inventory_zip),
-    }
-    audited = write_outputs(spark, audit, f"{folder}/audit", "audit", parallelism)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         counted = list(pool.map(lambda item: (item[0], item[1], item[1], item[2].count()), cleaned))
     out = spark.createDataFrame(counted, SUMMARY_SCHEMA)
