@@ -28,6 +28,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="hearth", description="Run one housing-affordability job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables as <name>.parquet")

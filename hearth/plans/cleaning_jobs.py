@@ -51,12 +51,15 @@ class TableSpace:
     database: str = DEFAULT_DATABASE
 
     def table(self, name: str) -> str:
+        """Qualified catalog name of table ``name``."""
         return f"{self.database}.{name}"
 
     def run_folder(self, name: str, run_id: str) -> str:
+        """The folder one run writes table ``name`` to."""
         return f"{self.output_root.rstrip('/')}/{self.database}/{name}/{run_id}"
 
     def prepare(self, spark: SparkSession) -> None:
+        """Create the database, located below the output root, unless it exists."""
         ensure_database(spark, self.database, f"{self.output_root.rstrip('/')}/{self.database}")
 
 

@@ -27,10 +27,12 @@ class StreamLocation:
     root: str
 
     def checkpoint(self, query: str) -> str:
+        """Checkpoint folder of one streaming query of this job."""
         return f"{self.root.rstrip('/')}/checkpoints/{query}"
 
     @property
     def changes(self) -> str:
+        """Folder of the batch-tagged log the current table is read from."""
         return f"{self.root.rstrip('/')}/changes"
 
 

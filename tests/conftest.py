@@ -1,3 +1,5 @@
+"""Shared fixtures: one local Spark session and scratch folders."""
+
 from __future__ import annotations
 
 import os
