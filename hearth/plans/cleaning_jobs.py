@@ -96,12 +96,16 @@ def _partitioned_schema(schema: T.StructType, partition_by: tuple[str, ...]) ->
 
 
 def _clustered(df: DataFrame, partition_col: str) -> DataFrame:
-    """Rows sorted by partition column then ZIP inside each task, so each file's ZIP range is narrow.
-
-    Parquet keeps min/max statistics per row group, so ZIP-range filters (a
-    state or region) skip row groups.  The sort is local: no shuffle.
+    """Rows gathered per table partition into right-sized tasks, sorted by ZIP within each.
+
+    The ``rebalance`` hint lets adaptive execution size the write tasks:
+    rows of one year or month go together, small tasks are merged and a
+    skewed one is split, so the table gets a few well-sized files per
+    partition instead of one small file per upstream task.  Sorting by ZIP
+    keeps each file's ZIP range narrow, so ZIP-range filters (a state or
+    region) skip parquet row groups by their min/max statistics.
     """
-    return df.sortWithinPartitions(partition_col, "zipcode")
+    return df.hint("rebalance", partition_col).sortWithinPartitions(partition_col, "zipcode")
 
 
 def _write_income_clean(spark: SparkSession, typed: DataFrame, space: TableSpace, table: str,
@@ -146,8 +150,8 @@ def write_income_rejects(spark: SparkSession, agi_lines: DataFrame, space: Table
     """Quarantine every dropped raw income line, with its reason, in a table of its own."""
     run_id = run_id or new_run_id()
     space.prepare(spark)
-    out = write_table(spark, cleaning.income_line_rejects(agi_lines), space, table, _INCOME_REJECTS, run_id,
-                      ("tax_year",))
+    rejects = cleaning.income_line_rejects(agi_lines).hint("rebalance", "tax_year")
+    out = write_table(spark, rejects, space, table, _INCOME_REJECTS, run_id, ("tax_year",))
     return out.select("value", "tax_year", "reason")
 
 
@@ -206,7 +210,7 @@ def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpac
         return _write_income_clean(spark, cleaning.type_income(kept), space, f"{prefix}_clean", run_id)
 
     def rejects() -> DataFrame:
-        lines = cleaning.rejected_lines(staged, ["tax_year"])
+        lines = cleaning.rejected_lines(staged, ["tax_year"]).hint("rebalance", "tax_year")
         return write_table(spark, lines, space, f"{prefix}_rejects", _INCOME_REJECTS, run_id,
                            ("tax_year",)).select("value", "tax_year", "reason")
 
