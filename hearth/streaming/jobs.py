@@ -65,7 +65,8 @@ def _start_changelog(aggregated: DataFrame, location: StreamLocation, name: str,
     changes_path = location.changes
 
     def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(changes_path)
+        changed = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        changed.hint("rebalance").write.mode("append").parquet(changes_path)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_changelog(batch.sparkSession, location, keys, schema)
 
@@ -129,7 +130,9 @@ def _start_group_log(raw: DataFrame, groups_of: Callable[[DataFrame], DataFrame]
     _ensure_log(raw.sparkSession, log, _with_batch_id(groups_of(raw).schema))
 
     def append_groups(batch: DataFrame, batch_id: int) -> None:
-        groups_of(batch).withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(log)
+        groups = groups_of(batch).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        # A few well-sized files per batch rather than one per shuffle partition.
+        groups.hint("rebalance").write.mode("append").parquet(log)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_group_log(batch.sparkSession, location)
 
