@@ -51,6 +51,10 @@ def test_clean_job_writes_sorted_text_per_year_and_rejects(spark, scratch):
     kept = out.clean.agg(F.sum("dup_count")).first()[0]
     assert raw == rejected + kept
     assert_same_rows(_rows(out.rejects), _rows(cleaning.income_line_rejects(lines)))
+    # Rebalanced writes: a few files per year, not one per upstream task.
+    for year in years:
+        typed_files = glob.glob(f"{scratch}/hearth_clean_job/income_clean/*/tax_year={year}/*.parquet")
+        assert 1 <= len(typed_files) <= 2, (year, len(typed_files))
 
 
 def test_listing_job_outputs(spark, scratch):
