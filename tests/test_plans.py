@@ -94,3 +94,20 @@ def test_preview_head_and_tail(spark):
     tail = [tuple(r) for r in preview(df, 3, ["b", "a"], from_end=True).collect()]
     everything = sorted([tuple(r) for r in df.collect()], key=lambda r: (r[1] is None, r[1] or 0, r[0]))
     assert head == everything[:3] and tail == everything[-3:]
+
+
+@pytest.mark.parametrize("name", ["clean_income_string_zip_rule", "income_line_rejects", "zip_income_measures",
+                                  "least_affordable_states", "bracket_disparity", "train_test_assignment",
+                                  "regress_price", "export_counted_text", "text_size_profile"])
+def test_same_results_with_ansi_mode_off(spark, name):
+    from hearth.plans import reference_sql
+    from tests.compare import duckdb_rows
+
+    folder = data_dir("odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        rows = [tuple(r) for r in getattr(entrypoints, name)(spark, folder).collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert_same_rows(rows, duckdb_rows(reference_sql(name), folder))
