@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 
@@ -16,6 +17,7 @@ def data_dir(scale: str) -> str:
 
 
 def duckdb_rows(sql: str, folder: str) -> list[tuple]:
+    """Rows of ``sql`` run by DuckDB over views named as the input tables of ``folder``."""
     con = duckdb.connect()
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
@@ -24,12 +26,10 @@ def duckdb_rows(sql: str, folder: str) -> list[tuple]:
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return ("nan",)
-        return round(value, 6)
-    if hasattr(value, "__int__") and not isinstance(value, (bool, str)) and type(value).__name__ in {"Decimal"}:
+    if isinstance(value, Decimal):
         return float(value)
+    if isinstance(value, float):
+        return ("nan",) if math.isnan(value) else round(value, 6)
     return value
 
 
