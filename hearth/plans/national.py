@@ -79,15 +79,9 @@ def zip_listing_means(inventory_zip: DataFrame, year: int = defaults.YEAR, k: in
     )
 
 
-def _gap(agi_zip: DataFrame, inventory_zip: DataFrame, year: int, measure: str, alias: str,
-         zip_range: tuple[str, str] | None = None) -> DataFrame:
-    income = income_rows(agi_zip, year)
-    listings = listing_rows(inventory_zip, year)
-    if zip_range is not None:
-        low, high = zip_range
-        income = income.where(F.col("zipcode").between(F.lit(low), F.lit(high)))
-        listings = listings.where(F.col("zipcode").between(F.lit(low), F.lit(high)))
-    return income_vs_price(income, listings, measure, alias)
+def _gap(agi_zip: DataFrame, inventory_zip: DataFrame, year: int, measure: str, alias: str) -> DataFrame:
+    """Matched ZIPs of one year with an income measure, the mean median price and their gap."""
+    return income_vs_price(income_rows(agi_zip, year), listing_rows(inventory_zip, year), measure, alias)
 
 
 def zip_gross_gap(
