@@ -209,25 +209,6 @@ def listing_line_rejects(
     return parsed.select("value", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-INCOME_TEXT_COLUMNS = INCOME_COLUMNS
-LISTING_TEXT_COLUMNS = LISTING_COLUMNS
-
-
-def parse_counted_lines(df: DataFrame, column: str, names: list[str]) -> DataFrame:
-    """Split ``text<TAB>count`` lines back into their text fields and ``dup_count``.
-
-    The count follows the last tab; the text splits on every comma, empty
-    trailing fields kept.  Other columns of ``df`` (such as ``tax_year``)
-    are carried along.
-    """
-    line = F.col(column)
-    text = F.regexp_extract(line, r"(?s)^(.*)\t([0-9]+)$", 1)
-    count = F.regexp_extract(line, r"(?s)^(.*)\t([0-9]+)$", 2).try_cast("long")
-    fields = F.split(text, ",", -1)
-    others = [c for c in df.columns if c != column]
-    return df.select(*others, *[F.get(fields, i).alias(n) for i, n in enumerate(names)], count.alias("dup_count"))
-
-
 def income_counted_lines(lines: DataFrame) -> DataFrame:
     """Cleaned income as counted-text lines (``tax_year``, ``line``)."""
     counted = count_income_copies(income_projection(lines))

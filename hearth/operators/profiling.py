@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.functions import utf8_bytes, word_count
-
 
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
@@ -30,26 +28,6 @@ def line_counts(datasets: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def text_sizes(datasets: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """``dataset``, ``lines``, ``words``, ``bytes`` of text columns, as a word-count tool reports files.
-
-    ``datasets`` maps a name to (frame, text column).  Bytes count UTF-8
-    plus one newline per line; words are runs of characters other than
-    space, tab, CR and LF.
-    """
-    frames = []
-    for name, (df, col) in datasets.items():
-        text = F.col(col)
-        frames.append(
-            df.agg(
-                F.count(F.lit(1)).alias("lines"),
-                F.coalesce(F.sum(word_count(text)), F.lit(0)).cast("long").alias("words"),
-                F.coalesce(F.sum(utf8_bytes(text) + 1), F.lit(0)).cast("long").alias("bytes"),
-            ).select(F.lit(name).alias("dataset"), "lines", "words", "bytes")
-        )
-    return _union_all(frames)
-
-
 def _reshape(aggregated: DataFrame, names: Sequence[str], fields: Sequence[str], out: Sequence[str]) -> DataFrame:
     """Turn one wide row of per-column statistics into one row per column."""
     structs = [

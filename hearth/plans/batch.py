@@ -108,7 +108,6 @@ def descriptive_analysis_batch(spark: SparkSession, agi_zip: DataFrame, inventor
         listings.unpersist()
 
 
-
 def _models(agi_zip: DataFrame, inventory_zip: DataFrame, year: int) -> dict[str, Callable[[], DataFrame]]:
     return {
         "regress_price": lambda: modeling.regress_price(agi_zip, inventory_zip, year),

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from hearth import defaults
 from hearth.operators import cleaning
-from hearth.schemas import INCOME_CLEAN, LISTING_CLEAN
+from hearth.schemas import INCOME_CLEAN, INCOME_COLUMNS, LISTING_CLEAN, LISTING_COLUMNS
 from hearth.session import new_run_id
 from hearth.sources.catalog import create_table, ensure_database, replace_rows
 
@@ -195,7 +195,7 @@ def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpac
     space.prepare(spark)
     staged = _stage(spark, cleaning.income_line_groups(agi_lines, keep_rejected=True),
                     space.run_folder(f"{prefix}_line_groups", run_id))
-    kept = cleaning.kept_groups(staged, ["tax_year", *cleaning.INCOME_TEXT_COLUMNS])
+    kept = cleaning.kept_groups(staged, ["tax_year", *INCOME_COLUMNS])
 
     def text() -> DataFrame:
         text_df = kept.select("tax_year", cleaning.income_text_line(kept).alias("value"))
@@ -236,7 +236,7 @@ def clean_listings_job(spark: SparkSession, inventory_lines: DataFrame, space: T
     space.prepare(spark)
     staged = _stage(spark, cleaning.listing_line_groups(inventory_lines, start, end, keep_rejected=True),
                     space.run_folder(f"{prefix}_line_groups", run_id))
-    kept = cleaning.kept_groups(staged, cleaning.LISTING_TEXT_COLUMNS)
+    kept = cleaning.kept_groups(staged, LISTING_COLUMNS)
 
     def text() -> DataFrame:
         text_df = kept.select(cleaning.listing_text_line(kept).alias("value"))

@@ -164,7 +164,6 @@ def state_years_to_buy_by_year(agi_zip: DataFrame, inventory_zip: DataFrame) ->
     return per_state.withColumn("years", safe_ratio(F.col("m"), F.col("a")))
 
 
-
 def zip_price_trend(inventory_zip: DataFrame) -> DataFrame:
     """Per ZIP and calendar year: mean median listing price and its change from the year before.
 
