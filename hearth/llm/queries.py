@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.llm import near_duplicates as duplicates
 from hearth.llm import repeated_passages as passages
 
 
@@ -21,3 +22,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words each document keeps once passages that earlier documents hold are cut."""
     parsed = passages.repeated_passages(_table(spark, data_dir, "documents"))
     return parsed.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "factors")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document."""
+    return duplicates.near_duplicates(_table(spark, data_dir, "documents"))
