@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.llm import benchmark_leaks as leaks
 from hearth.llm import near_duplicates as duplicates
 from hearth.llm import repeated_passages as passages
 
@@ -27,3 +28,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, exactly or slightly edited."""
+    return leaks.benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
