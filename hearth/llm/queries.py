@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hearth.llm import benchmark_leaks as leaks
 from hearth.llm import near_duplicates as duplicates
 from hearth.llm import repeated_passages as passages
+from hearth.llm import source_mix as mix
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +34,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, exactly or slightly edited."""
     return leaks.benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words the mix takes of every document when sources weigh 5, 2 and 1 in turn."""
+    documents = _table(spark, data_dir, "documents")
+    return mix.mix_sources(documents, mix.cyclic_weights(documents, (5, 2, 1)))
