@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.words import mixed, slices, text_bytes
+from hearth.llm.words import folded, mixed, slices, text_bytes
 
 GRAM = 10
 EDIT_RATE = 0.08
@@ -27,29 +27,6 @@ EDIT_RATE = 0.08
 BLOCK_BYTES = 4_000_000
 _SLOT_BITS = 22
 
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[0x41:0x5B] += 0x20
-_FOLD[[b for b in range(0x80) if not chr(b).isalnum()]] = 0x20
-
-
-def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text bytes in lower case with one space for each run of ASCII space and punctuation.
-
-    Also returns where each text begins among them and each byte's place in the original bytes.
-    """
-    data, bounds = text_bytes(texts)
-    plain = _FOLD[data]
-    # Capitals of the Latin-1 letters: C3 80 to C3 9E, but for the multiplication sign.
-    plain[1:][(data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)] += 0x20
-    space = plain == 0x20
-    stays = np.ones(len(data), bool)
-    stays[1:] = ~(space[1:] & space[:-1])
-    begins = bounds[:-1][bounds[:-1] < len(data)]
-    stays[begins] = ~space[begins]
-    origin = np.flatnonzero(stays)
-    return plain[origin], np.searchsorted(origin, bounds), origin
-
-
 def _grams(data: np.ndarray, q: int) -> np.ndarray:
     """A 64-bit key for the ``q`` bytes at each position (``q`` from 8 to 16)."""
     n = len(data) - q + 1

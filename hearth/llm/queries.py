@@ -7,10 +7,11 @@ the operators' default parameters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm import benchmark_leaks as leaks
+from hearth.llm import language_id
 from hearth.llm import near_duplicates as duplicates
 from hearth.llm import repeated_passages as passages
 from hearth.llm import source_mix as mix
@@ -20,6 +21,20 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept out of learning: one in five, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones."""
+    documents = _table(spark, data_dir, "documents")
+    model = language_id.LanguageModel.learn(
+        documents.where(~_held_out()), id_column="doc_id", text_column="text", lang_column="lang")
+    found = language_id.language_ids(documents, model)
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words each document keeps once passages that earlier documents hold are cut."""
     parsed = passages.repeated_passages(_table(spark, data_dir, "documents"))

@@ -19,6 +19,10 @@ SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Small letters for capitals, and a space for ASCII punctuation and white space.
+_FOLD = np.arange(256, dtype=np.uint8)
+_FOLD[0x41:0x5B] += 0x20
+_FOLD[[b for b in range(0x80) if not chr(b).isalnum()]] = 0x20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -64,6 +68,26 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
         start, done = stop, int(ends[stop - 1])
 
 
+def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text bytes in lower case with one space for each run of ASCII space and punctuation.
+
+    Also returns where each text begins among them and each byte's place in the original bytes.
+    """
+    data, bounds = text_bytes(texts)
+    if not len(data):
+        return data, bounds, np.zeros(0, np.int64)
+    plain = _FOLD[data]
+    # Capitals of the Latin-1 letters: C3 80 to C3 9E, but for the multiplication sign.
+    plain[1:][(data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)] += 0x20
+    space = plain == 0x20
+    stays = np.ones(len(data), bool)
+    stays[1:] = ~(space[1:] & space[:-1])
+    begins = bounds[:-1][bounds[:-1] < len(data)]
+    stays[begins] = ~space[begins]
+    origin = np.flatnonzero(stays)
+    return plain[origin], np.searchsorted(origin, bounds), origin
+
+
 @dataclass
 class Words:
     """Words of a run of texts.
@@ -93,7 +117,11 @@ class Words:
 
 def split_words(texts: pa.Array) -> Words:
     """Words of every text of an Arrow string array; a null text has none."""
-    data, bounds = text_bytes(texts)
+    return words_in(*text_bytes(texts))
+
+
+def words_in(data: np.ndarray, bounds: np.ndarray) -> Words:
+    """Words of texts given as bytes in a row and where each text begins."""
     solid = ~_SPACE[data]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
