@@ -15,6 +15,7 @@ from hearth.llm import language_id
 from hearth.llm import near_duplicates as duplicates
 from hearth.llm import repeated_passages as passages
 from hearth.llm import source_mix as mix
+from hearth.llm import toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +36,15 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by its nearest labelled examples."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    index = toxicity.ExampleIndex.learn(
+        documents, labels.where(~_held_out()), id_column="doc_id", text_column="text", label_column="toxic")
+    scored = toxicity.toxicity(documents, index)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted", "evidence")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words each document keeps once passages that earlier documents hold are cut."""
     parsed = passages.repeated_passages(_table(spark, data_dir, "documents"))
