@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hearth.llm import benchmark_leaks as leaks
 from hearth.llm import language_id
 from hearth.llm import near_duplicates as duplicates
+from hearth.llm import page_wrappers as wrappers
 from hearth.llm import repeated_passages as passages
 from hearth.llm import source_mix as mix
 from hearth.llm import toxicity
@@ -36,6 +37,11 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return wrappers.page_texts(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by its nearest labelled examples."""
     documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
