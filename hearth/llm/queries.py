@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hearth.llm import benchmark_leaks as leaks
 from hearth.llm import language_id
 from hearth.llm import near_duplicates as duplicates
+from hearth.llm import nearest_vectors as neighbours
 from hearth.llm import page_wrappers as wrappers
 from hearth.llm import repeated_passages as passages
 from hearth.llm import source_mix as mix
@@ -71,3 +72,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the mix takes of every document when sources weigh 5, 2 and 1 in turn."""
     documents = _table(spark, data_dir, "documents")
     return mix.mix_sources(documents, mix.cyclic_weights(documents, (5, 2, 1)))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
