@@ -15,6 +15,7 @@ from hearth.llm import language_id
 from hearth.llm import near_duplicates as duplicates
 from hearth.llm import nearest_vectors as neighbours
 from hearth.llm import page_wrappers as wrappers
+from hearth.llm import quality
 from hearth.llm import repeated_passages as passages
 from hearth.llm import source_mix as mix
 from hearth.llm import toxicity
@@ -38,6 +39,14 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of every document, and whether to select it."""
+    documents, ratings = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = quality.OrdinalModel.learn(
+        documents, ratings.where(~_held_out()), id_column="doc_id", text_column="text", grade_column="quality")
+    return quality.grades(documents, model).withColumn("held_out", _held_out())
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return wrappers.page_texts(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
