@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearth.llm import benchmark_leaks as leaks
 from hearth.llm import language_id
+from hearth.llm import licence_scan as licences
 from hearth.llm import near_duplicates as duplicates
 from hearth.llm import nearest_vectors as neighbours
 from hearth.llm import page_wrappers as wrappers
@@ -87,3 +88,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other embeddings of every twentieth one."""
     vectors = _table(spark, data_dir, "embeddings")
     return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document states."""
+    return licences.licence_scan(_table(spark, data_dir, "documents"))
