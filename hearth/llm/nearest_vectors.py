@@ -25,7 +25,7 @@ from hearth.llm.components import kept
 NEIGHBOURS = 20
 RECALL = 0.97
 # Vectors the centroids and the ratio are fitted on, vectors per list, and the most lists.
-SAMPLE = 20_000
+SAMPLE = 10_000
 LIST_SIZE = 800
 MOST_LISTS = 8192
 # A vector is copied to up to this many lists whose distance is within this ratio of its nearest one's.
@@ -133,7 +133,7 @@ class PostingIndex:
             return index
         index.graph = CentroidGraph.of(balanced_centroids(index.lifted(sample), n))
         queries = sample[:: max(1, len(sample) // 400)]
-        truth = np.argsort(-(queries @ sample.T), axis=1, kind="stable")[:, 1 : neighbours + 1]
+        truth = [np.argsort(-(sample @ query), kind="stable")[1 : neighbours + 1] for query in queries]
         distance = _distances(np.column_stack([queries, np.zeros(len(queries))]), index.graph.centres)
         owner, lists = index.lists_of(sample)
         # How far a query must look, as a ratio and as a number of lists, to meet each true neighbour.
@@ -200,8 +200,8 @@ def nearest_vectors(
     distinct = kept(rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= neighbours + 1)
                     .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     n = distinct.count()
-    sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).collect()
-    index = PostingIndex.fit(np.array([r["vector"] for r in sample]), float(np.sqrt(size["square"])), n,
+    sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()
+    index = PostingIndex.fit(_matrix(sample["vector"].combine_chunks()), float(np.sqrt(size["square"])), n,
                              neighbours=neighbours, recall=recall, list_size=list_size)
 
     def deal(choose):
