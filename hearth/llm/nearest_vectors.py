@@ -103,12 +103,17 @@ class CentroidGraph:
 
 @dataclass
 class PostingIndex:
-    """Centroids, the common length of all vectors, and the ratio within which a query reads lists."""
+    """Centroids, the common length of all vectors, and the ratio within which a query reads lists.
+
+    ``sizes`` are the lists' lengths once filled; a query reads on until it has met ``least`` vectors.
+    """
 
     graph: CentroidGraph
     length: float
     ratio: float
     most: int
+    sizes: np.ndarray
+    least: int
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
         rest = np.maximum(self.length**2 - (vectors**2).sum(axis=1), 0)
@@ -121,13 +126,15 @@ class PostingIndex:
 
     def lists_for(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of query and list to read."""
-        order, distance = self.graph.search(np.column_stack([queries, np.zeros(len(queries))]), self.most)
-        return _pairs(order, distance <= distance[:, :1] * self.ratio)
+        order, distance = self.graph.search(np.column_stack([queries, np.zeros(len(queries))]), max(self.most, 32))
+        met = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
+        near = (distance <= distance[:, :1] * self.ratio) & (np.arange(order.shape[1]) < self.most)
+        return _pairs(order, near | (met < self.least))
 
     @classmethod
     def fit(cls, sample: np.ndarray, length: float, n_vectors: int, *, neighbours: int, recall: float, list_size: int) -> PostingIndex:
         """Fit centroids, and the ratio that reaches ``recall`` for queries drawn from the sample."""
-        index = cls(CentroidGraph(np.zeros((1, sample.shape[1] + 1)), np.zeros((1, 1), int)), length, np.inf, 1)
+        index = cls(CentroidGraph(np.zeros((1, sample.shape[1] + 1)), np.zeros((1, 1), int)), length, np.inf, 1, np.ones(1), 10 * neighbours)
         n = max(1, min(MOST_LISTS, n_vectors // list_size, len(sample) // 4))
         if n == 1:
             return index
@@ -214,8 +221,12 @@ def nearest_vectors(
                     yield pa.RecordBatch.from_arrays([pa.array(lists), *taken.columns], ["list", *part.schema.names])
         return over
 
-    stored = distinct.mapInArrow(deal(index.lists_of), "list long, vector array<double>, ids array<long>")
-    chunks = stored.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    stored = kept(distinct.mapInArrow(deal(index.lists_of), "list long, vector array<double>, ids array<long>"))
+    sizes = stored.groupBy("list").agg(F.count("*").alias("size"))
+    index.sizes = np.zeros(len(index.graph.centres))
+    for row in sizes.collect():
+        index.sizes[row["list"]] = row["size"]
+    chunks = sizes.select("list", F.ceil(F.col("size") / CHUNK).cast("int").alias("chunks"))
     stored = stored.join(chunks, "list").withColumn("chunk", F.pmod(F.xxhash64("vector"), "chunks").cast("int"))
     wanted = asked.groupBy("vector").agg(F.min("id").alias("query"))
     reading = wanted.mapInArrow(deal(index.lists_for), "list long, vector array<double>, query long").join(chunks, "list")
