@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearth.llm.words import phrases, slices, split_words
 
@@ -63,6 +64,7 @@ def repeated_passages(
     window: int = WINDOW,
     keep_spacing: bool = False,
     block_bytes: int = BLOCK_BYTES,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Parse every document against all documents with a smaller id and cut what repeats.
 
@@ -73,12 +75,15 @@ def repeated_passages(
 
     Null and empty texts have no words.  Rows that share an id count as one
     document's parts: they do not repeat each other.  Rows without an id count
-    as one document before all others.  Other columns are ignored.
+    as one document before all others.  Of the other columns, those named in
+    ``carry`` are returned as they are, in a struct ``carried``.
     """
     docs = documents.select(
         F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63))).alias("doc"),
-        F.col(id_column).isNull().alias("no_id"), F.col(text_column).cast("string").alias("text"),
+        F.struct(F.col(id_column).isNull().alias("no_id"), *[F.col(f"`{c}`") for c in carry or []]).alias("rest"),
+        F.col(text_column).cast("string").alias("text"),
     )
+    rest = docs.schema["rest"].dataType
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(size / block_bytes))
     shares = [i / n_blocks for i in range(1, n_blocks)]
@@ -89,7 +94,7 @@ def repeated_passages(
             at = np.searchsorted(np.array(bounds, np.int64), batch.column(0).to_numpy(), side="left")
             yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), *batch.columns], ["block", *batch.schema.names])
 
-    blocks = docs.mapInArrow(block_of, "block long, doc long, no_id boolean, text string")
+    blocks = docs.mapInArrow(block_of, StructType.fromDDL("block long, doc long").add("rest", rest).add("text", "string"))
 
     def part_of(distinct: np.ndarray) -> np.ndarray:
         """Index parts are equal ranges of hashes; hashes come in order."""
@@ -129,9 +134,10 @@ def repeated_passages(
 
     questions = blocks.groupBy("block").applyInArrow(ask, "part long, block long, hashes binary")
     answers = questions.groupBy("part").applyInArrow(answer, "block long, part long, seen binary")
-    parsed = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(parse, PARSED + ", no_id boolean")
-    doc = F.when(~F.col("no_id"), F.col("doc"))
-    return parsed.select(doc.alias(id_column), "n_words", "n_removed", "factors", "kept_text")
+    parsed = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(parse, StructType.fromDDL(PARSED).add("rest", rest))
+    doc = F.when(~F.col("rest.no_id"), F.col("doc"))
+    carried = [F.struct(*[F.col("rest").getField(c).alias(c) for c in carry]).alias("carried")] if carry else []
+    return parsed.select(doc.alias(id_column), "n_words", "n_removed", "factors", "kept_text", *carried)
 
 
 def _cut(texts: pa.Table, found: np.ndarray, window: int, keep_spacing: bool) -> pa.Table:
@@ -180,10 +186,10 @@ def _cut(texts: pa.Table, found: np.ndarray, window: int, keep_spacing: bool) ->
             "factors": pa.ListArray.from_arrays(pa.array(np.searchsorted(opens, offsets), pa.int32()), factor),
             "kept_text": pa.LargeStringArray.from_buffers(
                 stop - start, pa.py_buffer(lengths.astype(np.int64)), pa.py_buffer(data[stays])).cast(pa.string()),
-            "no_id": part["no_id"],
+            "rest": part["rest"],
         }))
     return pa.concat_tables(rows) if rows else pa.table({
         "doc": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64()),
         "factors": pa.array([], pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32())]))),
-        "kept_text": pa.array([], pa.string()), "no_id": pa.array([], pa.bool_()),
+        "kept_text": pa.array([], pa.string()), "rest": texts["rest"].slice(0, 0),
     })
