@@ -256,10 +256,12 @@ def nearest_vectors(
     read = stored.select("list", "chunk", "vector", "ids").groupBy("list", "chunk").cogroup(
         reading.select("list", "chunk", "vector", "query").groupBy("list", "chunk")).applyInArrow(
         best, "query long, found array<struct<far:double,id:long>>")
-    merged = read.groupBy("query").agg(F.flatten(F.collect_list("found")).alias("found"))
+    merged = read.groupBy("query").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    # Copies found in several lists are neighbours now.
+    merged = merged.withColumn("found", F.filter("found", lambda x, i: (i == 0) | (x["id"] != F.get("found", i - 1)["id"])))
     # Everyone who asks with the same vector gets the same answers, without their own id.
     same = asked.join(wanted.withColumnRenamed("vector", "of"), F.col("vector") == F.col("of")).select("id", "query")
-    answers = same.distinct().join(merged, "query").select(F.col("id").alias("query_id"), F.slice(F.array_sort(F.array_distinct(F.filter(
-        "found", lambda x: x["id"] != F.col("id")))), 1, neighbours).alias("found"))
+    answers = same.distinct().join(merged, "query").select(F.col("id").alias("query_id"), F.slice(
+        F.filter("found", lambda x: x["id"] != F.col("id")), 1, neighbours).alias("found"))
     return answers.select("query_id", F.posexplode("found").alias("rank", "x")).select(
         "query_id", (F.col("rank") + 1).alias("rank"), F.col("x.id").alias("vec_id"), (-F.col("x.far")).alias("score"))
