@@ -100,10 +100,12 @@ class LanguageModel:
         shares = np.array([(x + 0.5) / (x.sum() + 0.5 * len(x)) for _, x in counted])
         code = codewords(len(languages))
         weights = [np.log(shares[bit > 0].mean(axis=0) / shares[bit < 0].mean(axis=0)) for bit in code.T]
-        return cls(languages, code, np.array(weights, np.float32).reshape(len(weights), -1).T.copy())
+        return cls(languages, code, np.array(weights, np.float32).reshape(len(weights), 1 << BUCKET_BITS).T.copy())
 
     def decode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The best language of each text and its share of belief; -1 and 0 for texts without a letter."""
+        if not self.languages:
+            return np.full(len(texts), -1), np.zeros(len(texts))
         buckets, offsets = _buckets(texts)
         counts = np.diff(offsets)
         sums = np.zeros((len(texts), self.code.shape[1]))
@@ -117,10 +119,9 @@ class LanguageModel:
         distance = (loss * importance[:, None, :]).sum(axis=2)
         belief = np.exp(distance.min(axis=1, keepdims=True) - distance)
         belief /= belief.sum(axis=1, keepdims=True)
-        best = belief.argmax(axis=1) if self.languages else np.full(len(texts), -1)
+        best = belief.argmax(axis=1)
         letters = np.array([x is not None and any(c.isalpha() for c in x) for x in texts.to_pylist()], bool)
-        score = belief.max(axis=1) if self.languages else np.zeros(len(texts))
-        return np.where(letters, best, -1), np.where(letters & (best >= 0), score, 0.0)
+        return np.where(letters, best, -1), np.where(letters, belief.max(axis=1), 0.0)
 
 
 def language_ids(
