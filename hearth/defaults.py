@@ -34,7 +34,3 @@ TRAIN_PERCENT = 70
 REG_PARAM = 0.3
 ELASTIC_NET_PARAM = 0.8
 MAX_ITER = 10
-
-# Largest row count that may be hinted for broadcast when a side is bounded by
-# a caller's parameter (a preview size); beyond it the planner decides.
-MAX_BROADCAST_ROWS = 100_000

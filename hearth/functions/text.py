@@ -47,19 +47,22 @@ def strip_marker(col: Column, marker: str = "*") -> Column:
 
 
 def double_text(col: Column) -> Column:
-    """Shortest decimal text of a double, with '.0' when it is whole.
+    """Shortest decimal text of a double, with '.0' when it is whole, never in scientific notation.
 
-    Whole values are printed as plain integers plus '.0' (``12345678.0``
-    rather than ``1.2345678E7``); other values use Spark's shortest
-    round-trip form.  Null stays null.
+    Spark's own text of a double has the fewest digits that read back as the same
+    value, but writes very large and small ones as ``d.ddE±n``; here the point is
+    moved to its place among the digits.  Null stays null.
     """
-    whole = (col == F.floor(col)) & (F.abs(col) < F.lit(1e15))
-    return (
-        F.when(col.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(col), F.lit("NaN"))
-        .when(whole, F.concat(col.cast("long").cast("string"), F.lit(".0")))
-        .otherwise(col.cast("string"))
-    )
+    text = col.cast("string")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    whole = F.regexp_extract(text, r"^-?(\d)\.(\d+)E(-?\d+)$", 1)
+    rest = F.regexp_replace(F.regexp_extract(text, r"^-?(\d)\.(\d+)E(-?\d+)$", 2), "^0$", "")
+    power = F.regexp_extract(text, r"^-?(\d)\.(\d+)E(-?\d+)$", 3).try_cast("int")
+    digits = F.concat(whole, rest)
+    large = F.concat(F.rpad(digits.substr(F.lit(1), power + 1), power + 1, F.lit("0")), F.lit("."),
+                     F.coalesce(F.nullif(digits.substr(power + 2, F.length(digits)), F.lit("")), F.lit("0")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(~text.contains("E"), text).otherwise(F.concat(sign, F.when(power >= 0, large).otherwise(small)))
 
 
 def word_count(col: Column) -> Column:

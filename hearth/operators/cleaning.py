@@ -228,67 +228,61 @@ def duplicate_rows(cleaned: DataFrame, min_copies: int = 2) -> DataFrame:
     return cleaned.where(F.col("dup_count") >= min_copies)
 
 
-def _line_groups(parsed: DataFrame, reason: Column, keys: list[tuple[str, Column]], with_sizes: bool,
-                 keep_rejected: bool, carried: list[str]) -> DataFrame:
+def sorted_income_lines(lines: DataFrame) -> DataFrame:
+    """Every raw income line as it fares: kept ones projected, dropped ones whole with their ``reason``.
+
+    Needs no shuffle, so it serves batches and streams alike.
+    """
+    parsed = _income_pieces(lines)
+    pieces, reason = F.col(_PIECES), _income_reason(F.col(_PIECES), "numeric")
+    keys = [(name, piece(pieces, i)) for name, i in zip(INCOME_COLUMNS, INCOME_POSITIONS)]
+    return _sorted_lines(parsed, reason, keys, ["tax_year"])
+
+
+def sorted_listing_lines(lines: DataFrame, start: str = defaults.LISTING_START, end: str = defaults.LISTING_END) -> DataFrame:
+    """Every raw listing line as it fares: kept ones projected and stripped, dropped ones whole with their ``reason``."""
+    parsed = lines.select("value", leading_pieces(F.col("value"), LISTING_MIN_PIECES).alias(_PIECES))
+    pieces, reason = F.col(_PIECES), _listing_reason(F.col(_PIECES), start, end)
+    keys = [(name, strip_marker(piece(pieces, i))) for name, i in zip(LISTING_COLUMNS, LISTING_POSITIONS)]
+    return _sorted_lines(parsed, reason, keys, [])
+
+
+def _sorted_lines(parsed: DataFrame, reason: Column, keys: list[tuple[str, Column]], carried: list[str]) -> DataFrame:
     kept = reason.isNull()
-    cols = [kept.alias("kept"), *[F.when(kept, col).alias(name) for name, col in keys]]
-    if keep_rejected:
-        rejected = ~kept
-        # A rejected line is kept whole; its input file and partition split a
-        # line repeated across the data into one group per input split.
-        split = F.concat_ws(":", F.input_file_name(), F.spark_partition_id().cast("string"))
-        cols += [F.when(rejected, F.col("value")).alias("value"),
-                 *[F.when(rejected, F.col(c)).alias(f"rejected_{c}") for c in carried],
-                 reason.alias("reason"),
-                 F.when(rejected, split).alias("_split")]
-    if with_sizes:
-        cols += [word_count(F.col("value")).alias("_words"), (utf8_bytes(F.col("value")) + 1).alias("_bytes")]
-    aggs = [F.count(F.lit(1)).alias("dup_count")]
-    if with_sizes:
-        aggs += [F.sum("_words").alias("raw_words"), F.sum("_bytes").alias("raw_bytes")]
-    group_cols = [c for c in parsed.select(*cols).columns if c not in ("_words", "_bytes")]
-    return parsed.select(*cols).groupBy(*group_cols).agg(*aggs)
-
-
-def income_line_groups(lines: DataFrame, with_sizes: bool = False, keep_rejected: bool = False) -> DataFrame:
-    """One pass over raw income lines: every kept projection with its copies, plus rejected lines.
-
-    Rows with ``kept`` true are exactly the groups of ``clean_income`` (tax
-    year and projected text, with ``dup_count``).  Rows with ``kept`` false
-    count rejected lines: all together by default, or with
-    ``keep_rejected`` per line text, reason and input split, so that
-    ``rejected_lines`` can give every rejected line back.  With
-    ``with_sizes`` each group also carries the word and byte totals of its
-    raw lines.  Jobs built on it read the raw lines once.
+    return parsed.select(*[F.when(kept, col).alias(name) for name, col in keys], F.when(~kept, F.col("value")).alias("value"),
+                         reason.alias("reason"), kept.alias("kept"), *carried)
+
+
+def _line_groups(parsed: DataFrame, reason: Column, keys: list[tuple[str, Column]]) -> DataFrame:
+    kept = reason.isNull()
+    sized = parsed.select(kept.alias("kept"), *[F.when(kept, col).alias(name) for name, col in keys],
+                          word_count(F.col("value")).alias("_words"), (utf8_bytes(F.col("value")) + 1).alias("_bytes"))
+    return sized.groupBy("kept", *[name for name, _ in keys]).agg(
+        F.count(F.lit(1)).alias("dup_count"), F.sum("_words").alias("raw_words"), F.sum("_bytes").alias("raw_bytes"))
+
+
+def income_line_groups(lines: DataFrame) -> DataFrame:
+    """One pass over raw income lines: every kept projection with its copies, and all dropped lines together.
+
+    Rows with ``kept`` true are exactly the groups of ``clean_income`` (tax year
+    and projected text, with ``dup_count``).  Each group also carries the word and
+    byte totals of its raw lines, so audits read the raw lines once.
     """
     parsed = _income_pieces(lines)
     pieces = F.col(_PIECES)
     keys = [("tax_year", F.col("tax_year"))] + [
         (name, piece(pieces, i)) for name, i in zip(INCOME_COLUMNS, INCOME_POSITIONS)]
-    return _line_groups(parsed, _income_reason(pieces, "numeric"), keys, with_sizes, keep_rejected, ["tax_year"])
+    return _line_groups(parsed, _income_reason(pieces, "numeric"), keys)
 
 
-def listing_line_groups(lines: DataFrame, start: str = defaults.LISTING_START, end: str = defaults.LISTING_END,
-                        with_sizes: bool = False, keep_rejected: bool = False) -> DataFrame:
-    """One pass over raw listing lines: every kept stripped projection with its copies, plus rejects."""
+def listing_line_groups(lines: DataFrame, start: str = defaults.LISTING_START, end: str = defaults.LISTING_END) -> DataFrame:
+    """One pass over raw listing lines: every kept stripped projection with its copies, and all dropped lines together."""
     parsed = lines.select("value", leading_pieces(F.col("value"), LISTING_MIN_PIECES).alias(_PIECES))
     pieces = F.col(_PIECES)
     keys = [(name, strip_marker(piece(pieces, i))) for name, i in zip(LISTING_COLUMNS, LISTING_POSITIONS)]
-    return _line_groups(parsed, _listing_reason(pieces, start, end), keys, with_sizes, keep_rejected, [])
+    return _line_groups(parsed, _listing_reason(pieces, start, end), keys)
 
 
 def kept_groups(groups: DataFrame, columns: list[str]) -> DataFrame:
     """The kept projections of a line-groups frame with their ``dup_count``."""
     return groups.where(F.col("kept")).select(*columns, "dup_count")
-
-
-def rejected_lines(groups: DataFrame, carried: list[str] = ()) -> DataFrame:
-    """Every rejected raw line of a ``keep_rejected`` line-groups frame, repeats restored.
-
-    Each group holds the copies of one line from one input split, so
-    restoring them never makes one task emit more than its split held.
-    """
-    rejected = groups.where(~F.col("kept"))
-    row = F.struct(F.col("value"), *[F.col(f"rejected_{c}").alias(c) for c in carried], F.col("reason"))
-    restored = rejected.select(F.explode(F.array_repeat(row, F.col("dup_count").cast("int"))).alias("_line"))
-    return restored.select("_line.*")

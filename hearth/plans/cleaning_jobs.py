@@ -5,7 +5,7 @@ points the table at that folder, so a rerun replaces what the table holds
 and a run stopped halfway leaves the previous contents in place.
 
 Outputs of ``clean_income_job``:
-  ``income_line_groups`` (folder) the one-pass aggregate of the raw lines the tables derive from
+  ``income_line_groups`` (folder) kept projections with their counts, which text and table derive from
   ``income_clean``       typed rows with ``dup_count``, partitioned by tax year, ZIP-clustered
   ``income_clean_text``  per tax year one text file of ``text<TAB>count`` lines in byte order
   ``income_rejects``     every dropped raw line with its reason
@@ -30,7 +30,7 @@ from hearth import defaults
 from hearth.operators import cleaning
 from hearth.schemas import INCOME_CLEAN, INCOME_COLUMNS, LISTING_CLEAN, LISTING_COLUMNS
 from hearth.session import new_run_id
-from hearth.sources.catalog import create_table, ensure_database, replace_rows
+from hearth.sources.catalog import create_table, ensure_database
 
 DEFAULT_DATABASE = "hearth"
 
@@ -73,11 +73,14 @@ def write_table(
     partition_by: tuple[str, ...] = (),
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Declare ``name`` over a fresh run folder, fill it from ``df``, and return the table."""
-    table = space.table(name)
-    create_table(spark, table, schema, space.run_folder(name, run_id), partition_by, fmt)
-    replace_rows(df, table)
-    spark.catalog.refreshTable(table)
+    """Write ``df`` to a fresh run folder, then point table ``name`` at it, and return the table.
+
+    Until all rows are written the table keeps what it held.
+    """
+    table, location = space.table(name), space.run_folder(name, run_id)
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    df.select(*columns).write.partitionBy(*partition_by).format(fmt).save(location)
+    create_table(spark, table, schema, location, partition_by, fmt)
     return spark.table(table)
 
 
@@ -150,8 +153,7 @@ def write_income_rejects(spark: SparkSession, agi_lines: DataFrame, space: Table
     """Quarantine every dropped raw income line, with its reason, in a table of its own."""
     run_id = run_id or new_run_id()
     space.prepare(spark)
-    rejects = cleaning.income_line_rejects(agi_lines).hint("rebalance", "tax_year")
-    out = write_table(spark, rejects, space, table, _INCOME_REJECTS, run_id, ("tax_year",))
+    out = write_table(spark, cleaning.income_line_rejects(agi_lines), space, table, _INCOME_REJECTS, run_id, ("tax_year",))
     return out.select("value", "tax_year", "reason")
 
 
@@ -177,13 +179,11 @@ class CleanOutputs:
 def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpace, *,
                      run_id: str | None = None, prefix: str = "income",
                      single_text_file: bool = True) -> CleanOutputs:
-    """Clean raw income lines into per-year counted text, the typed table and rejects, reading them once.
+    """Clean raw income lines into per-year counted text, the typed table and rejects.
 
-    One aggregate over the raw lines (kept projections counted per tax year
-    and text, rejected lines counted per line and input split) is written to
-    this run's folder.  The three outputs are derived from that written
-    aggregate, which is far smaller than the raw lines, and are written
-    concurrently.
+    Only kept lines are grouped: their projections, counted per tax year and
+    text, are written to this run's folder, and text and typed table derive from
+    that.  Dropped lines go straight from the scan to their table.
 
     ``single_text_file`` writes each year's text as one file (one writer per
     year).  When a year's cleaned text is too large for one task, pass
@@ -193,9 +193,8 @@ def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpac
     """
     run_id = run_id or new_run_id()
     space.prepare(spark)
-    staged = _stage(spark, cleaning.income_line_groups(agi_lines, keep_rejected=True),
-                    space.run_folder(f"{prefix}_line_groups", run_id))
-    kept = cleaning.kept_groups(staged, ["tax_year", *INCOME_COLUMNS])
+    kept = _stage(spark, cleaning.count_income_copies(cleaning.income_projection(agi_lines)),
+                  space.run_folder(f"{prefix}_line_groups", run_id))
 
     def text() -> DataFrame:
         text_df = kept.select("tax_year", cleaning.income_text_line(kept).alias("value"))
@@ -210,9 +209,7 @@ def clean_income_job(spark: SparkSession, agi_lines: DataFrame, space: TableSpac
         return _write_income_clean(spark, cleaning.type_income(kept), space, f"{prefix}_clean", run_id)
 
     def rejects() -> DataFrame:
-        lines = cleaning.rejected_lines(staged, ["tax_year"]).hint("rebalance", "tax_year")
-        return write_table(spark, lines, space, f"{prefix}_rejects", _INCOME_REJECTS, run_id,
-                           ("tax_year",)).select("value", "tax_year", "reason")
+        return write_income_rejects(spark, agi_lines, space, run_id=run_id, table=f"{prefix}_rejects")
 
     text_table, clean, rejected = run_together(text, typed, rejects)
     return CleanOutputs(clean, text_table.select("tax_year", F.col("value").alias("line")), rejected)
@@ -230,13 +227,12 @@ def clean_listings_job(spark: SparkSession, inventory_lines: DataFrame, space: T
                        single_text_file: bool = True) -> CleanOutputs:
     """Clean raw listing lines into counted text (one file by default), the typed table and rejects.
 
-    Reads the raw lines once, as ``clean_income_job`` does.
+    Works as ``clean_income_job`` does.
     """
     run_id = run_id or new_run_id()
     space.prepare(spark)
-    staged = _stage(spark, cleaning.listing_line_groups(inventory_lines, start, end, keep_rejected=True),
-                    space.run_folder(f"{prefix}_line_groups", run_id))
-    kept = cleaning.kept_groups(staged, LISTING_COLUMNS)
+    kept = _stage(spark, cleaning.count_listing_copies(cleaning.listing_projection(inventory_lines, start, end)),
+                  space.run_folder(f"{prefix}_line_groups", run_id))
 
     def text() -> DataFrame:
         text_df = kept.select(cleaning.listing_text_line(kept).alias("value"))
@@ -250,8 +246,8 @@ def clean_listings_job(spark: SparkSession, inventory_lines: DataFrame, space: T
         return _write_listings_clean(spark, cleaning.type_listings(kept), space, f"{prefix}_clean", run_id)
 
     def rejects() -> DataFrame:
-        return write_table(spark, cleaning.rejected_lines(staged), space, f"{prefix}_rejects",
-                           _LISTING_REJECTS, run_id)
+        return write_listing_rejects(spark, inventory_lines, space, start=start, end=end, run_id=run_id,
+                                     table=f"{prefix}_rejects")
 
     text_table, clean, rejected = run_together(text, typed, rejects)
     return CleanOutputs(clean, text_table.select(F.col("value").alias("line")), rejected)

@@ -10,11 +10,6 @@ from hearth.operators.ranking import asc, first_rows
 from hearth.sources import income_rows, listing_rows
 
 
-def _bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only for a side whose row count is bounded by a small parameter."""
-    return F.broadcast(df) if max_rows <= defaults.MAX_BROADCAST_ROWS else df
-
-
 def joined_preview(
     agi_zip: DataFrame, inventory_zip: DataFrame, year: int = defaults.YEAR, n: int = 5
 ) -> DataFrame:
@@ -22,7 +17,7 @@ def joined_preview(
 
     Pairs sort by the income columns first, so only the first ``n`` income
     rows that have a listing ZIP can start a result pair.  Those ``n`` rows
-    are found with a distributed top-k, broadcast, and joined to the
+    are found with a distributed top-k and joined to the
     listings of their ZIPs; the pairs of the whole many-to-many join are
     never built.
     """
@@ -34,7 +29,7 @@ def joined_preview(
         asc("zipcode", "state", "agi_stub", "total_income"),
         n,
     )
-    pairs = listings.join(_bounded_broadcast(head_income, n), "zipcode", "inner")
+    pairs = listings.join(head_income, "zipcode", "inner")
     cols = ["zipcode", "state", "agi_stub", "total_income", "active_listing_count", "avg_listing_price"]
     return first_rows(pairs.select(*cols), asc(*cols), n)
 
@@ -55,7 +50,7 @@ def cross_preview(
     head_listings = first_rows(listings, asc(*listings.columns), n).select(
         F.col("zipcode").alias("listing_zipcode"), "active_listing_count", "avg_listing_price"
     )
-    return head_income.crossJoin(_bounded_broadcast(head_listings, n))
+    return head_income.crossJoin(head_listings)
 
 
 def state_zipcodes(
@@ -78,7 +73,7 @@ def state_listings(
     A semi join: each listing row appears once however many income rows its
     ZIP has, and repeated listing rows stay.
     """
-    state_zips = income_rows(agi_zip, year).where(F.col("state") == F.lit(state)).select("zipcode")
+    state_zips = income_rows(agi_zip, year).where(F.col("state") == F.lit(state)).select("zipcode").distinct()
     rows = listing_rows(inventory_zip, year).join(state_zips, "zipcode", "left_semi")
     cols = ["zipcode", "active_listing_count", "avg_listing_price"]
     return first_rows(rows.select(*cols), asc(*cols), n)

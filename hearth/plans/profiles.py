@@ -17,8 +17,8 @@ from hearth.sources.counted_text import counted_lines
 def _groups(agi_lines: DataFrame, inventory_lines: DataFrame, start: str, end: str,
             with_sizes: bool = False) -> dict[str, DataFrame]:
     return {
-        "income": cleaning.income_line_groups(agi_lines, with_sizes),
-        "listings": cleaning.listing_line_groups(inventory_lines, start, end, with_sizes),
+        "income": cleaning.income_line_groups(agi_lines),
+        "listings": cleaning.listing_line_groups(inventory_lines, start, end),
     }
 
 

@@ -1,11 +1,10 @@
 """Catalog tables over job outputs.
 
-A job declares each output table over a folder of its own run: the table
-definition is dropped (an external table, so no files are removed),
-declared again with its typed schema over the new folder, and filled by one
-overwriting insert.  Readers of the table see the previous run or the new
-one, never a mix, and rows an interrupted run left behind are never part of
-the table.
+A job writes each output to a folder of its own run and then declares the
+table over it: the old definition is dropped (an external table, so no files
+are removed) and declared again with its typed schema.  Readers of the table
+see the previous run or the new one, never a mix, and a run stopped while it
+writes leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -42,12 +41,14 @@ def create_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
 ) -> None:
-    """Drop ``table`` if it exists and declare it again, typed, over ``location``."""
+    """Drop ``table`` if it exists and declare it again, typed, over what ``location`` holds."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
     partitioned = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE {_quote(table)} ({schema_ddl(schema)}) USING {fmt}{partitioned} LOCATION {_literal(location)}"
     )
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {_quote(table)}")
 
 
 def replace_rows(df: DataFrame, table: str) -> None:

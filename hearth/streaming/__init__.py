@@ -9,30 +9,27 @@ Files are picked up as they land in the source folder; the source's
 checkpoint records which files each micro-batch took, so every file is
 processed by exactly one batch, also across restarts.
 
-Cleaning streams are stateless: each micro-batch reads its new lines once,
-groups them (kept projections with counts, rejected lines per line and input
-split) and appends the groups, tagged with the batch id, to a log.  The
-current cleaned table sums the counts over batches, keeping one row per
-batch and group, so a batch replayed after a failure is not counted twice.
-``compact_group_log`` folds the logged batches into a snapshot that later
-reads start from.
+Cleaning streams keep no state.  Each micro-batch sorts its new lines into kept
+and dropped ones and appends both through Spark's file sink, whose record of
+finished batches makes every line count exactly once, whatever stopped or ran
+again.  Kept lines lie in folders by tax year; the cleaned table is the count of
+their copies.
 
 Listing means and line counts keep their running aggregate in Spark's
-checkpointed state store (small: one row per ZIP or per dataset) and append
-the changed rows per batch; their current table is the latest row per key.
-Both kinds of log are folded into snapshots every 100 batches.
+checkpointed state store (small: one row per ZIP or per dataset) and publish it
+whole after every batch.
 """
 
 from hearth.streaming.jobs import (
     LINE_COUNTS_SCHEMA,
     ZIP_MEANS_SCHEMA,
     StreamLocation,
-    compact_changelog,
-    compact_group_log,
     current_clean_income,
     current_clean_listings,
     current_record_count_audit,
     current_zip_listing_means,
+    income_stream_rejects,
+    listing_stream_rejects,
     start_clean_income,
     start_clean_listings,
     start_record_count_audit,
@@ -40,7 +37,6 @@ from hearth.streaming.jobs import (
     stream_clean_income,
     stream_clean_listings,
     stream_record_count_audit,
-    stream_rejects,
     stream_zip_listing_means,
 )
 
@@ -48,12 +44,12 @@ __all__ = [
     "LINE_COUNTS_SCHEMA",
     "ZIP_MEANS_SCHEMA",
     "StreamLocation",
-    "compact_changelog",
-    "compact_group_log",
     "current_clean_income",
     "current_clean_listings",
     "current_record_count_audit",
     "current_zip_listing_means",
+    "income_stream_rejects",
+    "listing_stream_rejects",
     "start_clean_income",
     "start_clean_listings",
     "start_record_count_audit",
@@ -61,6 +57,5 @@ __all__ = [
     "stream_clean_income",
     "stream_clean_listings",
     "stream_record_count_audit",
-    "stream_rejects",
     "stream_zip_listing_means",
 ]

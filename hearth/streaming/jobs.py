@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -17,186 +17,76 @@ from hearth.plans.national import LISTING_MEAN_COLUMNS
 from hearth.schemas import INCOME_COLUMNS, INCOME_LINES, LISTING_COLUMNS, LISTING_LINES, LISTING_TABLE
 from hearth.sources import listing_rows
 
-BATCH_ID = "batch_id"
-
 
 @dataclass(frozen=True)
 class StreamLocation:
-    """Folders of one streaming job: checkpoints and the change log (rejected lines included)."""
+    """Folders of one streaming job: checkpoints, cleaned lines and results."""
 
     root: str
 
-    def checkpoint(self, query: str) -> str:
-        """Checkpoint folder of one streaming query of this job."""
-        return f"{self.root.rstrip('/')}/checkpoints/{query}"
-
-    @property
-    def changes(self) -> str:
-        """Folder of the batch-tagged log the current table is read from."""
-        return f"{self.root.rstrip('/')}/changes"
-
-
-def _with_batch_id(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
-
-
-def _ensure_log(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty log with ``schema`` unless one exists, so the current table is readable at once."""
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:  # no log yet
-        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    def folder(self, name: str) -> str:
+        """One of the job's folders."""
+        return f"{self.root.rstrip('/')}/{name}"
 
 
 def _trigger(available_now: bool) -> dict:
     return {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
 
 
-def _start_changelog(aggregated: DataFrame, location: StreamLocation, name: str,
-                     available_now: bool, keys: Sequence[str], compact_every: int | None = 100) -> StreamingQuery:
-    """Run an update-mode aggregate, appending each batch's changed rows with its batch id.
+def _start_lines(lines: DataFrame, location: StreamLocation, partition_by: list[str], available_now: bool) -> StreamingQuery:
+    """Append every line as it fares to a table of files, kept and dropped ones in partitions of their own.
 
-    Every ``compact_every`` batches the latest row per key is folded into a
-    snapshot that later reads start from.
+    Spark's file sink records the files of each finished batch.  Readers follow that
+    record, so a batch that stopped halfway or ran twice counts exactly once.
     """
-    spark = aggregated.sparkSession
-    schema = aggregated.schema
-    _ensure_log(spark, location.changes, _with_batch_id(schema))
-    changes_path = location.changes
-
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-        changed.hint("rebalance").write.mode("append").parquet(changes_path)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_changelog(batch.sparkSession, location, keys, schema)
-
     return (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", location.checkpoint(name))
-        .foreachBatch(append_changes)
-        .trigger(**_trigger(available_now))
-        .start()
+        lines.writeStream.format("parquet").partitionBy(*partition_by)
+        .option("checkpointLocation", location.folder("checkpoints/lines"))
+        .option("path", location.folder("lines"))
+        .trigger(**_trigger(available_now)).start()
     )
 
 
-def latest_rows(spark: SparkSession, location: StreamLocation, keys: Sequence[str], schema: T.StructType,
-                upto: int | None = None) -> DataFrame:
-    """The current table: for each key, its row from the latest batch (up to ``upto``).
+def _lines(spark: SparkSession, location: StreamLocation, schema: T.StructType) -> DataFrame:
+    """All lines recorded so far; none before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(location.folder("lines"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    Reading starts from the newest snapshot and adds only later batches.
-    """
-    changes = spark.read.schema(_with_batch_id(schema)).parquet(location.changes)
-    snapshot, through = _latest_snapshot(spark, location)
-    changes = changes.where(F.col(BATCH_ID) > F.lit(through))
-    if upto is not None:
-        changes = changes.where(F.col(BATCH_ID) <= F.lit(upto))
-    if snapshot is not None:
-        changes = changes.unionByName(
-            snapshot.select(*schema.fieldNames()).withColumn(BATCH_ID, F.lit(through).cast("long")))
-    values = [c for c in schema.fieldNames() if c not in keys and c != BATCH_ID]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def compact_changelog(spark: SparkSession, location: StreamLocation, keys: Sequence[str],
-                      schema: T.StructType) -> int:
-    """Fold the change log of a running aggregate into a snapshot of its latest rows; returns the last batch."""
-    last = spark.read.schema(_with_batch_id(schema)).parquet(location.changes).agg(F.max(BATCH_ID)).first()[0]
-    _, through = _latest_snapshot(spark, location)
-    if last is None or int(last) <= through:
-        return through
-    folded = latest_rows(spark, location, keys, schema, upto=int(last))
-    folded.withColumn("through", F.lit(int(last)).cast("long")).write.mode("append").partitionBy(
-        "through").parquet(_snapshots(location))
-    return int(last)
-
-
-def _await(queries: Sequence[StreamingQuery], available_now: bool) -> None:
-    if available_now:
-        for q in queries:
-            q.awaitTermination()
-
-
-def _start_group_log(raw: DataFrame, groups_of: Callable[[DataFrame], DataFrame], location: StreamLocation,
-                     available_now: bool, compact_every: int | None) -> StreamingQuery:
-    """Per micro-batch, append the batch's line groups (kept counts and rejected lines) with its batch id.
-
-    Stateless: nothing is held in the state store.  Each landed file is read
-    once, by the one batch that picks it up.  Every ``compact_every``
-    batches the log is folded into a snapshot, so reading the current table
-    stays proportional to the data, not to the number of batches.
-    """
-    log = location.changes
-    _ensure_log(raw.sparkSession, log, _with_batch_id(groups_of(raw).schema))
 
-    def append_groups(batch: DataFrame, batch_id: int) -> None:
-        groups = groups_of(batch).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-        # A few well-sized files per batch rather than one per shuffle partition.
-        groups.hint("rebalance").write.mode("append").parquet(log)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_group_log(batch.sparkSession, location)
+def _start_result(result: DataFrame, location: StreamLocation, available_now: bool) -> StreamingQuery:
+    """Write a small running aggregate whole after every batch, each time to a folder of its own.
+
+    A folder counts once its name is on the list of results, which is written last;
+    what a stopped batch leaves behind is never read.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        folder = location.folder(f"results/{batch_id:09d}-{uuid.uuid4().hex}")
+        batch.write.parquet(folder)
+        done = batch.sparkSession.createDataFrame([(batch_id, folder)], _RESULTS)
+        done.coalesce(1).write.mode("append").parquet(location.folder("finished"))
 
     return (
-        raw.writeStream.option("checkpointLocation", location.checkpoint("groups"))
-        .foreachBatch(append_groups)
-        .trigger(**_trigger(available_now))
-        .start()
+        result.writeStream.outputMode("complete").option("checkpointLocation", location.folder("checkpoints/result"))
+        .foreachBatch(publish).trigger(**_trigger(available_now)).start()
     )
 
 
-def _snapshots(location: StreamLocation) -> str:
-    return f"{location.root.rstrip('/')}/snapshots"
+_RESULTS = "batch_id long, folder string"
 
 
-def _latest_snapshot(spark: SparkSession, location: StreamLocation) -> tuple[DataFrame | None, int]:
-    """The newest compacted snapshot and the last batch it covers (-1 without one)."""
+def _latest_result(spark: SparkSession, location: StreamLocation, schema: T.StructType) -> DataFrame:
+    """The result of the last finished batch; empty before the first."""
     try:
-        snapshots = spark.read.parquet(_snapshots(location))
-    except AnalysisException:  # no snapshot written yet
-        return None, -1
-    through = snapshots.agg(F.max("through")).first()[0]
-    if through is None:
-        return None, -1
-    return snapshots.where(F.col("through") == F.lit(through)).drop("through"), int(through)
-
-
-def current_groups(spark: SparkSession, location: StreamLocation, upto: int | None = None) -> DataFrame:
-    """Line groups of every processed batch (up to ``upto``), each (batch, group) once, counts summed.
-
-    A batch replayed after a failure appends the same groups again; keeping
-    one row per batch and group makes the replay harmless.  Reading starts
-    from the newest compacted snapshot and adds only later batches.
-    """
-    log = spark.read.parquet(location.changes)
-    snapshot, through = _latest_snapshot(spark, location)
-    log = log.where(F.col(BATCH_ID) > F.lit(through))
-    if upto is not None:
-        log = log.where(F.col(BATCH_ID) <= F.lit(upto))
-    keys = [c for c in log.columns if c not in ("dup_count", BATCH_ID)]
-    once = log.groupBy(BATCH_ID, *keys).agg(F.max("dup_count").alias("dup_count"))
-    # Rejected groups stay apart per batch and split; kept groups sum over batches.
-    once = once.withColumn("_split", F.when(~F.col("kept"), F.concat_ws(
-        "/", F.col(BATCH_ID).cast("string"), F.col("_split")))).drop(BATCH_ID)
-    if snapshot is not None:
-        once = once.unionByName(snapshot.select(*once.columns))
-    kept_keys = [c for c in keys if c != "_split"]
-    return once.groupBy(*kept_keys, "_split").agg(F.sum("dup_count").alias("dup_count"))
-
-
-def compact_group_log(spark: SparkSession, location: StreamLocation) -> int:
-    """Fold every logged batch of a cleaning stream into a snapshot; returns the last batch covered.
-
-    Later reads start from the snapshot, so their cost no longer grows with
-    the number of batches.  Batches logged while compacting stay in the log
-    for later reads.  Nothing is removed: folded log files stay in place.
-    """
-    last = spark.read.parquet(location.changes).agg(F.max(BATCH_ID)).first()[0]
-    _, through = _latest_snapshot(spark, location)
-    if last is None or int(last) <= through:
-        return through
-    folded = current_groups(spark, location, upto=int(last)).withColumn("through", F.lit(int(last)).cast("long"))
-    folded.write.mode("append").partitionBy("through").parquet(_snapshots(location))
-    return int(last)
+        last = spark.read.schema(_RESULTS).parquet(location.folder("finished")).orderBy(F.desc("batch_id"), "folder").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    return spark.read.schema(schema).parquet(last["folder"]) if last else spark.createDataFrame([], schema)
 
 
 ZIP_MEANS_SCHEMA = T.StructType(
@@ -204,49 +94,65 @@ ZIP_MEANS_SCHEMA = T.StructType(
 LINE_COUNTS_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("lines", T.LongType())])
 
 
+def _line_schema(columns: list[str]) -> T.StructType:
+    return T.StructType([*[T.StructField(c, T.StringType()) for c in [*columns, "value", "reason"]], T.StructField("kept", T.BooleanType())])
+
+
 def start_clean_income(spark: SparkSession, source: str, location: StreamLocation,
-                       available_now: bool = False, compact_every: int | None = 100) -> StreamingQuery:
+                       available_now: bool = False) -> StreamingQuery:
     """Start cleaning income lines (``value``, ``tax_year``) as files land under ``source``."""
     raw = spark.readStream.schema(INCOME_LINES).parquet(source)
-    return _start_group_log(raw, lambda b: cleaning.income_line_groups(b, keep_rejected=True), location,
-                            available_now, compact_every)
+    return _start_lines(cleaning.sorted_income_lines(raw), location, ["kept", "tax_year"], available_now)
+
+
+def _income_lines(spark: SparkSession, location: StreamLocation) -> DataFrame:
+    return _lines(spark, location, _line_schema(INCOME_COLUMNS).add("tax_year", T.IntegerType()))
 
 
 def current_clean_income(spark: SparkSession, location: StreamLocation) -> DataFrame:
-    """The cleaned income table over every line processed so far (equal to ``clean_income`` over them)."""
-    return cleaning.type_income(cleaning.kept_groups(current_groups(spark, location), ["tax_year", *INCOME_COLUMNS]))
+    """The cleaned income table over every line processed so far (equal to ``clean_income`` over them).
+
+    Kept lines lie in a folder per tax year, so a filter on the year reads only its files.
+    """
+    kept = _income_lines(spark, location).where("kept")
+    return cleaning.type_income(cleaning.count_income_copies(kept))
 
 
 def stream_clean_income(spark: SparkSession, source: str, location: StreamLocation) -> DataFrame:
     """Process every income file landed so far (resuming from saved progress); the current table."""
-    _await([start_clean_income(spark, source, location, available_now=True)], True)
+    start_clean_income(spark, source, location, available_now=True).awaitTermination()
     return current_clean_income(spark, location)
 
 
+def income_stream_rejects(spark: SparkSession, location: StreamLocation) -> DataFrame:
+    """Every raw income line the stream dropped so far, with its tax year and reason."""
+    return _income_lines(spark, location).where("NOT kept").select("value", "tax_year", "reason")
+
+
 def start_clean_listings(spark: SparkSession, source: str, location: StreamLocation,
                          start: str = defaults.LISTING_START, end: str = defaults.LISTING_END,
-                         available_now: bool = False, compact_every: int | None = 100) -> StreamingQuery:
+                         available_now: bool = False) -> StreamingQuery:
     """Start cleaning listing lines (``value``) as files land under ``source``."""
     raw = spark.readStream.schema(LISTING_LINES).parquet(source)
-    return _start_group_log(raw, lambda b: cleaning.listing_line_groups(b, start, end, keep_rejected=True),
-                            location, available_now, compact_every)
+    return _start_lines(cleaning.sorted_listing_lines(raw, start, end), location, ["kept"], available_now)
 
 
 def current_clean_listings(spark: SparkSession, location: StreamLocation) -> DataFrame:
     """The cleaned listing table over every line processed so far."""
-    return cleaning.type_listings(cleaning.kept_groups(current_groups(spark, location), LISTING_COLUMNS))
+    kept = _lines(spark, location, _line_schema(LISTING_COLUMNS)).where("kept")
+    return cleaning.type_listings(cleaning.count_listing_copies(kept))
 
 
 def stream_clean_listings(spark: SparkSession, source: str, location: StreamLocation,
                           start: str = defaults.LISTING_START, end: str = defaults.LISTING_END) -> DataFrame:
     """Process every listing file landed so far (resuming from saved progress); the current table."""
-    _await([start_clean_listings(spark, source, location, start, end, available_now=True)], True)
+    start_clean_listings(spark, source, location, start, end, available_now=True).awaitTermination()
     return current_clean_listings(spark, location)
 
 
-def stream_rejects(spark: SparkSession, location: StreamLocation, carried: Sequence[str] = ()) -> DataFrame:
-    """Every raw line a cleaning stream dropped so far, with its reason (``tax_year`` for income)."""
-    return cleaning.rejected_lines(current_groups(spark, location), list(carried))
+def listing_stream_rejects(spark: SparkSession, location: StreamLocation) -> DataFrame:
+    """Every raw listing line the stream dropped so far, with its reason."""
+    return _lines(spark, location, _line_schema(LISTING_COLUMNS)).where("NOT kept").select("value", "reason")
 
 
 def start_zip_listing_means(spark: SparkSession, source: str, location: StreamLocation,
@@ -254,18 +160,18 @@ def start_zip_listing_means(spark: SparkSession, source: str, location: StreamLo
     """Start keeping per-ZIP means of four listing measures over ``year`` as listing rows stream in."""
     rows = listing_rows(spark.readStream.schema(LISTING_TABLE).parquet(source), year)
     means = rows.groupBy("zipcode").agg(*[F.avg(src).alias(name) for name, src in LISTING_MEAN_COLUMNS.items()])
-    return _start_changelog(means, location, "means", available_now, ["zipcode"])
+    return _start_result(means, location, available_now)
 
 
 def current_zip_listing_means(spark: SparkSession, location: StreamLocation) -> DataFrame:
     """Per-ZIP listing means over every row processed so far."""
-    return latest_rows(spark, location, ["zipcode"], ZIP_MEANS_SCHEMA)
+    return _latest_result(spark, location, ZIP_MEANS_SCHEMA)
 
 
 def stream_zip_listing_means(spark: SparkSession, source: str, location: StreamLocation,
                              year: int = defaults.YEAR) -> DataFrame:
     """Process every listing file landed so far; the current per-ZIP means."""
-    _await([start_zip_listing_means(spark, source, location, year, available_now=True)], True)
+    start_zip_listing_means(spark, source, location, year, available_now=True).awaitTermination()
     return current_zip_listing_means(spark, location)
 
 
@@ -276,12 +182,12 @@ def start_record_count_audit(spark: SparkSession, income_source: str, listing_so
     listings = spark.readStream.schema(LISTING_LINES).parquet(listing_source).select(
         F.lit("listings_raw").alias("dataset"))
     counts = income.unionByName(listings).groupBy("dataset").agg(F.count(F.lit(1)).alias("lines"))
-    return _start_changelog(counts, location, "counts", available_now, ["dataset"])
+    return _start_result(counts, location, available_now)
 
 
 def current_record_count_audit(spark: SparkSession, location: StreamLocation) -> DataFrame:
     """Lines received per dataset so far; 0 for a dataset with no lines yet."""
-    current = latest_rows(spark, location, ["dataset"], LINE_COUNTS_SCHEMA)
+    current = _latest_result(spark, location, LINE_COUNTS_SCHEMA)
     names = spark.createDataFrame([("income_raw",), ("listings_raw",)], "dataset string")
     return names.join(current, "dataset", "left").select(
         "dataset", F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"))
@@ -290,5 +196,5 @@ def current_record_count_audit(spark: SparkSession, location: StreamLocation) ->
 def stream_record_count_audit(spark: SparkSession, income_source: str, listing_source: str,
                               location: StreamLocation) -> DataFrame:
     """Process every raw file landed so far; the running line counts."""
-    _await([start_record_count_audit(spark, income_source, listing_source, location, available_now=True)], True)
+    start_record_count_audit(spark, income_source, listing_source, location, available_now=True).awaitTermination()
     return current_record_count_audit(spark, location)

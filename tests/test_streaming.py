@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 import pyspark.sql.functions as F
 
 from hearth import streaming
@@ -34,22 +37,59 @@ def test_clean_income_stream_resumes_without_double_counting(spark, scratch):
     # A restart with nothing new changes nothing.
     current = streaming.stream_clean_income(spark, source, location)
     assert_same_rows(_rows(current), _rows(cleaning.clean_income(lines)))
-    rejects = streaming.stream_rejects(spark, location, ["tax_year"])
-    assert_same_rows(_rows(rejects.select("value", "tax_year", "reason")),
-                     _rows(cleaning.income_line_rejects(lines)))
+    assert_same_rows(_rows(streaming.income_stream_rejects(spark, location)), _rows(cleaning.income_line_rejects(lines)))
+
 
+def _forget_last_commit(location) -> None:
+    """Leave the stream's checkpoint as a stop between writing the last batch and committing it does."""
+    commits = sorted(Path(location.root, "checkpoints").glob("*/commits/[0-9]*"), key=lambda p: int(p.name))
+    commits[-1].unlink()
+    commits[-1].with_name(f".{commits[-1].name}.crc").unlink(missing_ok=True)
 
-def test_replayed_batch_is_not_counted_twice(spark, scratch):
+
+def test_replayed_and_half_written_batches_count_once(spark, scratch):
     lines = read_table(spark, data_dir("odd"), "inventory_lines")
     landing, location = f"{scratch}/landing", streaming.StreamLocation(f"{scratch}/stream")
-    _land(lines, landing, "inventory_lines", 1, 0)
-    streaming.stream_clean_listings(spark, f"{landing}/inventory_lines-*.parquet", location)
-    # A failure after the write but before the commit makes the batch run again: append its groups twice.
-    log = spark.read.parquet(location.changes)
-    log.where("batch_id = 0").write.mode("append").parquet(location.changes)
-    current = streaming.stream_clean_listings(spark, f"{landing}/inventory_lines-*.parquet", location)
+    source = f"{landing}/inventory_lines-*.parquet"
+    for i in range(2):
+        _land(lines, landing, "inventory_lines", 2, i)
+        streaming.stream_clean_listings(spark, source, location)
+    # Files of a batch that stopped halfway lie beside the finished ones.
+    for folder in ("kept=true", "kept=false"):
+        part = next(Path(location.root, "lines", folder).glob("*.parquet"))
+        shutil.copy(part, part.with_name(f"part-99999-{part.name}"))
+    # The last batch runs again, split differently.
+    _forget_last_commit(location)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        current = streaming.stream_clean_listings(spark, source, location)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert_same_rows(_rows(current), _rows(cleaning.clean_listings(lines)))
-    assert_same_rows(_rows(streaming.stream_rejects(spark, location)), _rows(cleaning.listing_line_rejects(lines)))
+    assert_same_rows(_rows(streaming.listing_stream_rejects(spark, location)), _rows(cleaning.listing_line_rejects(lines)))
+
+
+def test_replayed_and_half_written_results_count_once(spark, scratch):
+    rows = read_table(spark, data_dir("odd"), "inventory_zip")
+    landing, location = f"{scratch}/landing", streaming.StreamLocation(f"{scratch}/means")
+    source = f"{landing}/inventory_zip-*.parquet"
+    for i in range(2):
+        _land(rows, landing, "inventory_zip", 2, i)
+        streaming.stream_zip_listing_means(spark, source, location)
+    rows.select("zipcode").limit(3).write.parquet(f"{location.root}/results/000000009-stopped")
+    _forget_last_commit(location)
+    current = streaming.stream_zip_listing_means(spark, source, location)
+    assert_same_rows(_rows(current), _rows(national.zip_listing_means(rows, k=None)))
+
+
+def test_income_lines_lie_in_folders_by_year(spark, scratch):
+    lines = read_table(spark, data_dir("odd"), "agi_lines")
+    landing, location = f"{scratch}/landing", streaming.StreamLocation(f"{scratch}/stream")
+    _land(lines, landing, "agi_lines", 1, 0)
+    current = streaming.stream_clean_income(spark, f"{landing}/agi_lines-*.parquet", location)
+    plan = current.where("tax_year = 2018")._jdf.queryExecution().executedPlan().toString()
+    assert "tax_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_clean_listings_stream_counts_late_copies(spark, scratch):
@@ -97,24 +137,6 @@ def test_streams_before_any_file_lands(spark, scratch):
     assert listings.count() == 0
 
 
-def test_compaction_keeps_the_current_table(spark, scratch):
-    lines = read_table(spark, data_dir("odd"), "agi_lines")
-    landing, location = f"{scratch}/landing", streaming.StreamLocation(f"{scratch}/stream")
-    source = f"{landing}/agi_lines-*.parquet"
-    _land(lines, landing, "agi_lines", 4, 0)
-    _land(lines, landing, "agi_lines", 4, 1)
-    streaming.stream_clean_income(spark, source, location)
-    assert streaming.compact_group_log(spark, location) >= 0
-    _land(lines, landing, "agi_lines", 4, 2)
-    streaming.stream_clean_income(spark, source, location)
-    streaming.compact_group_log(spark, location)
-    _land(lines, landing, "agi_lines", 4, 3)
-    current = streaming.stream_clean_income(spark, source, location)
-    assert_same_rows(_rows(current), _rows(cleaning.clean_income(lines)))
-    rejects = streaming.stream_rejects(spark, location, ["tax_year"])
-    assert_same_rows(_rows(rejects), _rows(cleaning.income_line_rejects(lines)))
-
-
 def test_continuous_query_handle(spark, scratch):
     rows = read_table(spark, data_dir("odd"), "inventory_zip")
     landing = f"{scratch}/landing"
@@ -129,39 +151,3 @@ def test_continuous_query_handle(spark, scratch):
         query.stop()
     current = streaming.current_zip_listing_means(spark, location)
     assert_same_rows(_rows(current), _rows(national.zip_listing_means(rows, k=None)))
-
-
-def test_automatic_compaction(spark, scratch):
-    lines = read_table(spark, data_dir("odd"), "inventory_lines")
-    landing, location = f"{scratch}/landing", streaming.StreamLocation(f"{scratch}/stream")
-    source = f"{landing}/inventory_lines-*.parquet"
-    query = streaming.start_clean_listings(spark, source, location, compact_every=2)
-    try:
-        for i in range(5):
-            _land(lines, landing, "inventory_lines", 5, i)
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    snapshots = spark.read.parquet(f"{location.root}/snapshots").select("through").distinct().collect()
-    assert len(snapshots) >= 2
-    current = streaming.current_clean_listings(spark, location)
-    assert_same_rows(_rows(current), _rows(cleaning.clean_listings(lines)))
-    assert_same_rows(_rows(streaming.stream_rejects(spark, location)), _rows(cleaning.listing_line_rejects(lines)))
-
-
-def test_running_means_compact(spark, scratch):
-    rows = read_table(spark, data_dir("odd"), "inventory_zip")
-    landing = f"{scratch}/landing"
-    location = streaming.StreamLocation(f"{scratch}/means")
-    source = f"{landing}/inventory_zip-*.parquet"
-    query = streaming.start_zip_listing_means(spark, source, location)
-    try:
-        for i in range(3):
-            _land(rows, landing, "inventory_zip", 3, i)
-            query.processAllAvailable()
-            if i == 1:
-                assert streaming.compact_changelog(spark, location, ["zipcode"], streaming.ZIP_MEANS_SCHEMA) >= 1
-    finally:
-        query.stop()
-    current = streaming.current_zip_listing_means(spark, location)
-    assert_same_rows(_rows(current), _rows(national.zip_listing_means(rows, k=None)))
