@@ -7,6 +7,10 @@
 The job reads its tables from ``data_dir`` (``<name>.parquet``).  Without
 ``--output`` the first rows are printed; with it the whole result is written
 as parquet to a new folder below ``--output`` (nothing there is replaced).
+
+Analyses take parameters, such as the year, a ZIP range, a state or a bracket:
+
+    python -m hearth region_gross_gap /data/housing --set year=2019 --set zips=10001-14975
 """
 
 from __future__ import annotations
@@ -14,9 +18,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from typing import Any
 
 from hearth import entrypoints
+from hearth.plans.chosen import run_analysis
 from hearth.session import new_run_id
+from hearth.sources import read_table
 
 
 def job_names() -> list[str]:
@@ -27,6 +34,14 @@ def job_names() -> list[str]:
     )
 
 
+def _parameter(text: str) -> tuple[str, Any]:
+    """``name=value`` as a parameter; whole numbers, ``none`` and ZIP ranges are recognised."""
+    name, _, value = text.partition("=")
+    if name == "zips":
+        return name, tuple(value.split("-", 1))
+    return name, None if value == "none" else int(value) if value.isdigit() else value
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line, run the job and print or write its result."""
     parser = argparse.ArgumentParser(prog="hearth", description="Run one housing-affordability job.")
@@ -34,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--output", help="write the result as parquet to a new folder below this one")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing (default 20)")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", type=_parameter,
+                        help="set a parameter of an analysis; may be repeated")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -45,7 +62,11 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"hearth-{args.job}").getOrCreate()
-    result = getattr(entrypoints, args.job)(spark, args.data_dir)
+    if args.set:
+        tables = (read_table(spark, args.data_dir, name) for name in ("agi_zip", "inventory_zip"))
+        result = run_analysis(*tables, args.job, **dict(args.set))
+    else:
+        result = getattr(entrypoints, args.job)(spark, args.data_dir)
     if args.output:
         target = f"{args.output.rstrip('/')}/{args.job}/{new_run_id()}"
         result.write.parquet(target)

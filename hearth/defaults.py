@@ -26,6 +26,10 @@ INCOME_SCALE = 1000
 LISTING_START = "201801"
 LISTING_END = "201812"
 
+# Month range that takes in the whole listing history.
+FIRST_MONTH = "000000"
+LAST_MONTH = "999999"
+
 # Train/test split: seed text and the share of hash buckets that train.
 SPLIT_SEED = "42"
 TRAIN_PERCENT = 70

@@ -17,7 +17,10 @@ from hearth.operators import cleaning
 from hearth.plans import (
     affordability,
     batch,
+    chosen,
     cleaning_jobs,
+    deliveries,
+    factors,
     modeling,
     national,
     previews,
@@ -409,6 +412,41 @@ def stream_record_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                                                _stream_location(spark, data_dir, "record_count_audit"))
 
 
+# Deliveries and choices ------------------------------------------------------------------
+
+def affordability_from_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state's years to buy per year, from the raw text files in ``income_files`` and ``listing_files``."""
+    return deliveries.affordability_from_text_files(
+        spark, f"{data_dir}/income_files", f"{data_dir}/listing_files", _space(spark, data_dir, "text_files"))
+
+
+def replace_income_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The income history with 2018 replaced by that year's raw lines."""
+    space = _space(spark, data_dir, "income_history")
+    deliveries.load_income_history(spark, _income(spark, data_dir), space)
+    return deliveries.replace_income_year(spark, _income_lines(spark, data_dir), space)
+
+
+def run_chosen_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default list of analyses, each with its own parameters."""
+    return chosen.run_chosen_analyses(_income(spark, data_dir), _listings(spark, data_dir))
+
+
+def state_bracket_mix_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's bracket shares per year and their change from the year before."""
+    return regional.state_bracket_mix_trend(_income(spark, data_dir))
+
+
+def tax_price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely incomes and taxes by ZIP go with property prices, for every year."""
+    return factors.tax_price_correlations(_income(spark, data_dir), _listings(spark, data_dir))
+
+
+def regress_price_on_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ZIP's price predicted from income, top-bracket share, home size and supply."""
+    return factors.regress_price_on_factors(_income(spark, data_dir), _listings(spark, data_dir))
+
+
 # Whole runs ----------------------------------------------------------------------------
 
 def descriptive_analysis_batch(spark: SparkSession, data_dir: str) -> DataFrame:

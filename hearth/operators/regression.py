@@ -122,13 +122,18 @@ def predict(model: LineModel, rows: DataFrame, feature: str) -> DataFrame:
 
 
 def fit_report(model: LineModel, split: DataFrame, feature: str, label: str) -> DataFrame:
-    """One row: slope, intercept, training RMSE and R², held-out R², row counts.
+    """One row: slope, intercept and the columns of ``fit_quality``."""
+    quality = fit_quality(predict(model, split, feature), label)
+    return quality.select(F.lit(model.slope).alias("slope"), F.lit(model.intercept).alias("intercept"), "*")
+
+
+def fit_quality(scored: DataFrame, label: str) -> DataFrame:
+    """One row: training RMSE and R², held-out R² and row counts of rows with ``prediction`` and ``is_train``.
 
     R² is 1 - residual / total sum of squares about the mean of the same
     rows; held-out R² is null with fewer than two held-out rows.  All
     metrics come from one conditional aggregate over the split rows.
     """
-    scored = predict(model, split, feature)
     residual2 = (F.col(label) - F.col("prediction")) ** 2
     train, test = F.col("is_train"), ~F.col("is_train")
     metrics = scored.agg(
@@ -142,8 +147,6 @@ def fit_report(model: LineModel, split: DataFrame, feature: str, label: str) ->
     train_tot = F.col("_train_var") * F.col("train_rows")
     test_tot = F.col("_test_var") * F.col("test_rows")
     return metrics.select(
-        F.lit(model.slope).alias("slope"),
-        F.lit(model.intercept).alias("intercept"),
         F.sqrt(safe_ratio(F.col("_train_res"), F.col("train_rows").cast("double"))).alias("train_rmse"),
         (F.lit(1.0) - safe_ratio(F.col("_train_res"), train_tot)).alias("train_r2"),
         F.when(F.col("test_rows") >= 2, F.lit(1.0) - safe_ratio(F.col("_test_res"), test_tot)).alias("test_r2"),

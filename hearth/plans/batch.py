@@ -108,17 +108,6 @@ def descriptive_analysis_batch(spark: SparkSession, agi_zip: DataFrame, inventor
         listings.unpersist()
 
 
-def _models(agi_zip: DataFrame, inventory_zip: DataFrame, year: int) -> dict[str, Callable[[], DataFrame]]:
-    return {
-        "regress_price": lambda: modeling.regress_price(agi_zip, inventory_zip, year),
-        "regress_price_per_sq_ft": lambda: modeling.regress_price_per_sq_ft(agi_zip, inventory_zip, year),
-        "price_model_predictions": lambda: modeling.price_model_predictions(agi_zip, inventory_zip, year),
-        "price_per_sq_ft_model_predictions":
-            lambda: modeling.price_per_sq_ft_model_predictions(agi_zip, inventory_zip, year),
-        "feature_summary_stats": lambda: modeling.feature_summary_stats(agi_zip, inventory_zip, year),
-    }
-
-
 def affordability_end_to_end(spark: SparkSession, agi_lines: DataFrame, inventory_lines: DataFrame,
                              agi_zip: DataFrame, inventory_zip: DataFrame, output_root: str,
                              database: str = cleaning_jobs.DEFAULT_DATABASE, year: int = defaults.YEAR,
@@ -128,9 +117,9 @@ def affordability_end_to_end(spark: SparkSession, agi_lines: DataFrame, inventor
     The raw lines are cleaned into catalog tables of ``database``.  With
     ``analyse='cleaned'`` the descriptive analyses and the models then run
     on those freshly cleaned tables (raw files to models); with ``'given'``
-    they run on ``agi_zip`` and ``inventory_zip``.  The range profiles
-    describe ``agi_zip`` and ``inventory_zip``.  Every output stays under
-    ``output_root`` in this run's folder.
+    they run on ``agi_zip`` and ``inventory_zip``.  The whole listing history
+    is cleaned, so measures by year cover every year.  Every output stays
+    under ``output_root`` in this run's folder.
     """
     if analyse not in ("cleaned", "given"):
         raise ValueError(f"analyse must be 'cleaned' or 'given', not {analyse!r}")
@@ -143,9 +132,8 @@ def affordability_end_to_end(spark: SparkSession, agi_lines: DataFrame, inventor
         return tuple(cleaning_jobs.run_together(
             lambda: descriptive_analysis_batch(spark, income_table, listing_table, folder, year, run_id,
                                                parallelism),
-            lambda: write_outputs(spark, {name: fit() for name, fit in _models(income_table, listing_table,
-                                                                               year).items()},
-                                  f"{folder}/models", "model", parallelism),
+            lambda: write_outputs(spark, modeling.models_of(income_table, listing_table, year), f"{folder}/models",
+                                  "model", parallelism),
         ))
 
     def audit(income: cleaning_jobs.CleanOutputs, listings: cleaning_jobs.CleanOutputs) -> DataFrame:
@@ -157,8 +145,8 @@ def affordability_end_to_end(spark: SparkSession, agi_lines: DataFrame, inventor
             "clean_count_reconciliation": _reconciliation(agi_lines, inventory_lines, income, listings),
             "describe_schema": profiling.describe_schemas(spark, {"income_clean": income.clean,
                                                                   "listings_clean": listings.clean}),
-            "profile_income": profiles.profile_income(agi_zip),
-            "profile_listings": profiles.profile_listings(inventory_zip),
+            "profile_income": profiles.profile_income(income.clean),
+            "profile_listings": profiles.profile_listings(listings.clean),
         }
         return write_outputs(spark, checks, f"{folder}/audit", "audit", parallelism)
 
@@ -166,14 +154,16 @@ def affordability_end_to_end(spark: SparkSession, agi_lines: DataFrame, inventor
         # Cleaning, the descriptive analyses and the models do not depend on each other.
         income, listings, (analysed, modelled) = cleaning_jobs.run_together(
             lambda: cleaning_jobs.clean_income_job(spark, agi_lines, space, run_id=run_id),
-            lambda: cleaning_jobs.clean_listings_job(spark, inventory_lines, space, run_id=run_id),
+            lambda: cleaning_jobs.clean_listings_job(spark, inventory_lines, space, run_id=run_id,
+                                                     start=defaults.FIRST_MONTH, end=defaults.LAST_MONTH),
             lambda: analyse_and_fit(agi_zip, inventory_zip),
         )
         audited = audit(income, listings)
     else:
         income, listings = cleaning_jobs.run_together(
             lambda: cleaning_jobs.clean_income_job(spark, agi_lines, space, run_id=run_id),
-            lambda: cleaning_jobs.clean_listings_job(spark, inventory_lines, space, run_id=run_id),
+            lambda: cleaning_jobs.clean_listings_job(spark, inventory_lines, space, run_id=run_id,
+                                                     start=defaults.FIRST_MONTH, end=defaults.LAST_MONTH),
         )
         # The audit and the analyses both only need the cleaned tables.
         (analysed, modelled), audited = cleaning_jobs.run_together(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from hearth import defaults
 from hearth.operators import regression
 from hearth.plans.affordability import price_features, price_per_sq_ft_features
+from hearth.session import saved
 
 PRICE_LABEL = "avg_median_listing_price"
 PER_SQ_FT_LABEL = "avg_median_per_sq_ft"
@@ -37,20 +37,29 @@ def _fit(split: DataFrame, label: str, solver: str) -> regression.LineModel:
 
 
 def _fit_and_report(split: DataFrame, label: str, solver: str) -> DataFrame:
-    """Fit on the training rows and compute the one-row report, reading the split once.
-
-    The split (one row per matched ZIP and state) is kept for the two passes
-    the fit and the report make, then released; the report row itself is
-    returned as a small frame of its own.
-    """
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = _fit(split, label, solver)
-        report = regression.fit_report(model, split, FEATURE, label)
-        rows = report.collect()
-    finally:
-        split.unpersist()
-    return split.sparkSession.createDataFrame(rows, report.schema)
+    """Fit on the training rows and report coefficients and fit, computing the split once."""
+    split = saved(split)
+    return regression.fit_report(_fit(split, label, solver), split, FEATURE, label)
+
+
+def _fit_and_score(split: DataFrame, label: str, solver: str) -> DataFrame:
+    """Fit on the training rows and score the held-out ones, computing the split once."""
+    split = saved(split)
+    held_out = split.where("NOT is_train").select("zipcode", "state", FEATURE, label)
+    return regression.predict(_fit(split, label, solver), held_out, FEATURE)
+
+
+def models_of(agi_zip: DataFrame, inventory_zip: DataFrame, year: int = defaults.YEAR) -> dict[str, DataFrame]:
+    """Reports, predictions and feature statistics of both models; each feature table is built once."""
+    price = saved(train_test_assignment(agi_zip, inventory_zip, year))
+    per_sq_ft = saved(per_sq_ft_assignment(agi_zip, inventory_zip, year))
+    out = {"feature_summary_stats": regression.summary_stats(price.where("is_train"), [FEATURE, PRICE_LABEL])}
+    for split, label, report, scores in ((price, PRICE_LABEL, "regress_price", "price_model_predictions"),
+                                         (per_sq_ft, PER_SQ_FT_LABEL, "regress_price_per_sq_ft", "price_per_sq_ft_model_predictions")):
+        model = _fit(split, label, "closed_form")
+        out[report] = regression.fit_report(model, split, FEATURE, label)
+        out[scores] = regression.predict(model, split.where("NOT is_train").select("zipcode", "state", FEATURE, label), FEATURE)
+    return out
 
 
 def regress_price(agi_zip: DataFrame, inventory_zip: DataFrame, year: int = defaults.YEAR,
@@ -68,19 +77,13 @@ def regress_price_per_sq_ft(agi_zip: DataFrame, inventory_zip: DataFrame, year:
 def price_model_predictions(agi_zip: DataFrame, inventory_zip: DataFrame, year: int = defaults.YEAR,
                             seed: str = defaults.SPLIT_SEED, solver: str = "closed_form") -> DataFrame:
     """Held-out ZIPs scored by the price model, ZIP and state beside each prediction."""
-    split = train_test_assignment(agi_zip, inventory_zip, year, seed)
-    model = _fit(split, PRICE_LABEL, solver)
-    held_out = split.where("NOT is_train").select("zipcode", "state", FEATURE, PRICE_LABEL)
-    return regression.predict(model, held_out, FEATURE)
+    return _fit_and_score(train_test_assignment(agi_zip, inventory_zip, year, seed), PRICE_LABEL, solver)
 
 
 def price_per_sq_ft_model_predictions(agi_zip: DataFrame, inventory_zip: DataFrame, year: int = defaults.YEAR,
                                       seed: str = defaults.SPLIT_SEED, solver: str = "closed_form") -> DataFrame:
     """Held-out ZIPs scored by the price-per-square-foot model."""
-    split = per_sq_ft_assignment(agi_zip, inventory_zip, year, seed)
-    model = _fit(split, PER_SQ_FT_LABEL, solver)
-    held_out = split.where("NOT is_train").select("zipcode", "state", FEATURE, PER_SQ_FT_LABEL)
-    return regression.predict(model, held_out, FEATURE)
+    return _fit_and_score(per_sq_ft_assignment(agi_zip, inventory_zip, year, seed), PER_SQ_FT_LABEL, solver)
 
 
 def feature_summary_stats(agi_zip: DataFrame, inventory_zip: DataFrame, year: int = defaults.YEAR,

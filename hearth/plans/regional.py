@@ -133,3 +133,14 @@ def state_bracket_mix(agi_zip: DataFrame) -> DataFrame:
     total = F.sum("n1").over(Window.partitionBy("state", "tax_year"))
     return per_bracket.select(
         "state", "tax_year", "agi_stub", "n1", safe_ratio(F.lit(100) * F.col("n1"), total).alias("percentage"))
+
+
+def state_bracket_mix_trend(agi_zip: DataFrame) -> DataFrame:
+    """Per state, bracket and tax year: the percentage of returns and its change from the calendar year before.
+
+    ``change`` is null where the year before has no such row or no percentage.
+    """
+    mix = state_bracket_mix(agi_zip)
+    year_before = Window.partitionBy("state", "agi_stub").orderBy("tax_year").rangeBetween(-1, -1)
+    change = F.col("percentage") - F.first("percentage").over(year_before)
+    return mix.select("state", "agi_stub", "tax_year", "percentage", change.alias("change"))

@@ -12,7 +12,7 @@ import hashlib
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_SUBFOLDER = "hearth"
 
@@ -37,3 +37,10 @@ def new_run_id() -> str:
 def stable_key(*parts: str) -> str:
     """A short name derived from its inputs, for folders reused across restarts."""
     return hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()[:16]
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, written once to the shared folder and read back, for results used several times."""
+    folder = f"{shared_root(df.sparkSession)}/steps/{new_run_id()}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -51,6 +51,15 @@ def create_table(
         spark.sql(f"MSCK REPAIR TABLE {_quote(table)}")
 
 
+def move_partition(spark: SparkSession, table: str, partition: dict[str, int], location: str) -> DataFrame:
+    """Point one partition of ``table`` at the files in ``location``, adding it if need be; returns the table."""
+    spec = ", ".join(f"{_quote(name)} = {value}" for name, value in partition.items())
+    spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS PARTITION ({spec})")
+    spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({spec}) SET LOCATION {_literal(location)}")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def replace_rows(df: DataFrame, table: str) -> None:
     """Replace every row of ``table`` with ``df`` in one write (columns matched by name)."""
     target = df.sparkSession.table(table)

@@ -32,6 +32,19 @@ def read_income_files(spark: SparkSession, paths_by_year: Mapping[int, str]) ->
     return out
 
 
+# The year in a file's name, also where the "file" is a folder of parts.
+_YEAR_IN_NAME = r"/[^/]*?((?:19|20)\d\d)[^/]*\.(?:csv|txt)(?:/[^/]*)?$"
+
+
+def read_yearly_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines of all ``.csv`` and ``.txt`` files in ``folder``, with the ``tax_year`` their file is named for.
+
+    The name holds one year, as in ``income_2018.csv``; lines of a file without one get a null year.
+    """
+    year = F.regexp_extract(F.col("_metadata.file_path"), _YEAR_IN_NAME, 1)
+    return spark.read.text(f"{folder.rstrip('/')}/*").select("value", year.try_cast("int").alias("tax_year"))
+
+
 def typed_fields(fields: Column, schema: T.StructType) -> list[Column]:
     """Columns of ``schema`` taken by position from an array of text fields.
 

@@ -14,3 +14,9 @@ def test_list_and_write(spark, scratch, capsys):
     assert "stream_clean_income" in job_names()
     assert main(["zip_gross_gap", data_dir("sf0.001"), "--output", scratch]) == 0
     assert glob.glob(f"{scratch}/zip_gross_gap/*/part-*")
+
+
+def test_parameters(spark, capsys):
+    assert main(["state_zipcodes", data_dir("sf0.01"), "--set", "state=CA", "--set", "n=3"]) == 0
+    printed = capsys.readouterr().out
+    assert printed.count("|9") == 3

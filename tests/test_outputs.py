@@ -34,6 +34,25 @@ def test_rerun_after_a_stop_leaves_one_copy(spark, scratch):
     assert_same_rows(_rows(spark.table("hearth_rerun.income_clean").select(*first.columns)), expected)
 
 
+def test_a_load_that_stops_leaves_the_table_as_it_was(spark, scratch):
+    lines = read_table(spark, data_dir("odd"), "agi_lines")
+    space = cleaning_jobs.TableSpace(output_root=scratch, database="hearth_stopped")
+    before = _rows(cleaning_jobs.load_income_table(spark, lines, space))
+    failing = lines.withColumn("value", F.when(F.rand() >= 0, F.raise_error(F.lit("stopped")).cast("string")))
+    with pytest.raises(Exception, match="stopped"):
+        cleaning_jobs.load_income_table(spark, failing, space)
+    columns = cleaning.clean_income(lines).columns
+    assert_same_rows(_rows(spark.table("hearth_stopped.income_clean").select(*columns)), before)
+
+
+def test_only_kept_lines_are_shuffled(spark):
+    lines = read_table(spark, data_dir("odd"), "agi_lines")
+    grouped = cleaning.count_income_copies(cleaning.income_projection(lines))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in grouped and "value#" not in grouped.split("Exchange")[0]
+    rejects = cleaning.income_line_rejects(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in rejects
+
+
 def test_clean_job_writes_sorted_text_per_year_and_rejects(spark, scratch):
     lines = read_table(spark, data_dir("sf0.01"), "agi_lines")
     space = cleaning_jobs.TableSpace(output_root=scratch, database="hearth_clean_job")
@@ -116,7 +135,11 @@ def test_end_to_end_fills_every_output(spark, scratch, analyse):
     for table in ["income_clean", "income_clean_text", "income_rejects",
                   "listings_clean", "listings_clean_text", "listings_rejects"]:
         assert summary[f"{database}.{table}"] > 0, table
-    assert summary[f"{database}.listings_clean"] == cleaning.clean_listings(tables[1]).count()
+    # The whole listing history is cleaned, not one year of it.
+    assert summary[f"{database}.listings_clean"] == cleaning.clean_listings(tables[1], "000000", "999999").count()
     assert summary[f"{database}.income_clean"] == cleaning.clean_income(tables[0]).count()
     for name in ["least_affordable_states", "regress_price", "price_features", "record_count_audit"]:
         assert summary[name] > 0, name
+    for name in ["zip_price_trend", "state_price_trend"]:
+        trend = spark.read.parquet(glob.glob(f"{scratch}/end_to_end/*/descriptive/*/{name}")[0])
+        assert trend.select("year").distinct().count() > 1 and trend.where("change IS NOT NULL").count() > 0

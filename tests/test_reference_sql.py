@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from hearth import entrypoints
@@ -15,9 +17,11 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_job_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
-    expected = duckdb_rows(reference_sql(name), folder)
+    sql = reference_sql(name)
+    expected = duckdb_rows(sql, folder)
     actual = [tuple(r) for r in getattr(entrypoints, name)(spark, folder).collect()]
-    assert_same_rows(actual, expected)
+    # A statement that ends in ORDER BY states an order, which the job must keep.
+    assert_same_rows(actual, expected, ordered=bool(re.search(r"ORDER BY[^()]*$", sql.strip(), re.IGNORECASE)))
 
 
 def test_every_reference_statement_has_a_job():
