@@ -1,9 +1,10 @@
 """Batch jobs that run many analyses and leave every result in place.
 
 ``descriptive_analysis_batch`` writes each descriptive analysis of one year
-to its own folder.  The year's income and listing rows are read once and
-kept (memory, spilling to disk) for all analyses, and the small analysis
-jobs are submitted from a few threads so they overlap on the cluster.
+to its own folder.  Income sums and listing means per ZIP are computed once
+and written; every analysis that needs no more than those reads them instead of
+the year's rows.  The small analysis jobs are submitted from a few threads so
+they overlap on the cluster.
 
 ``affordability_end_to_end`` runs everything from raw lines to models:
 cleaning (catalog tables, counted text, rejects), the line-count audit and
@@ -17,13 +18,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearth import defaults
 from hearth.operators import profiling
 from hearth.plans import affordability, cleaning_jobs, modeling, national, previews, profiles, quality, regional
-from hearth.session import new_run_id
+from hearth.schemas import INCOME_MEASURES, LISTING_MEASURES
+from hearth.session import new_run_id, saved
 from hearth.sources import income_rows, listing_rows
 
 Analysis = Callable[[DataFrame, DataFrame], DataFrame]
@@ -37,6 +39,16 @@ DESCRIPTIVE: dict[str, Analysis] = {
     "most_expensive_states": lambda income, listings: national.most_expensive_states(income, listings),
     "zip_income_totals": lambda income, listings: national.zip_income_totals(income),
     "zip_state_income_totals": lambda income, listings: national.zip_state_income_totals(income),
+    "top_bracket_zips": lambda income, listings: regional.top_bracket_zips(income),
+    "bottom_bracket_zips": lambda income, listings: regional.bottom_bracket_zips(income),
+    "bracket_share": lambda income, listings: regional.bracket_share(income),
+    "bracket_disparity": lambda income, listings: regional.bracket_disparity(income),
+    "disparity_with_prices": lambda income, listings: regional.disparity_with_prices(income, listings),
+    "zip_bracket_shares": lambda income, listings: regional.zip_bracket_shares(income),
+}
+
+# Those that look at ZIPs only through income sums and listing means.
+PER_ZIP: dict[str, Analysis] = {
     "zip_listing_means": lambda income, listings: national.zip_listing_means(listings),
     "zip_gross_gap": lambda income, listings: national.zip_gross_gap(income, listings),
     "zip_post_tax_gap": lambda income, listings: national.zip_post_tax_gap(income, listings),
@@ -46,12 +58,6 @@ DESCRIPTIVE: dict[str, Analysis] = {
     "gross_gap_table": lambda income, listings: national.gross_gap_table(income, listings),
     "region_gross_gap": lambda income, listings: regional.region_gross_gap(income, listings),
     "region_years_to_buy": lambda income, listings: regional.region_years_to_buy(income, listings),
-    "top_bracket_zips": lambda income, listings: regional.top_bracket_zips(income),
-    "bottom_bracket_zips": lambda income, listings: regional.bottom_bracket_zips(income),
-    "bracket_share": lambda income, listings: regional.bracket_share(income),
-    "bracket_disparity": lambda income, listings: regional.bracket_disparity(income),
-    "disparity_with_prices": lambda income, listings: regional.disparity_with_prices(income, listings),
-    "zip_bracket_shares": lambda income, listings: regional.zip_bracket_shares(income),
     "zip_income_measures": lambda income, listings: affordability.zip_income_measures(income),
     "zip_affordability_table": lambda income, listings: affordability.zip_affordability_table(income, listings),
     "state_affordability_table": lambda income, listings: affordability.state_affordability_table(income, listings),
@@ -83,29 +89,40 @@ def write_outputs(spark: SparkSession, outputs: dict[str, DataFrame], folder: st
     return spark.createDataFrame(written, SUMMARY_SCHEMA)
 
 
+def zip_year_tables(agi_zip: DataFrame, inventory_zip: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    """The year's income and listings reduced to one row per ZIP and state, and per ZIP.
+
+    Both keep the columns of the full tables, with sums of the income measures and
+    means of the listing measures, so sums and means per ZIP come out the same.
+    """
+    income = income_rows(agi_zip, year).groupBy("zipcode", "state", "tax_year").agg(*[F.sum(c).alias(c) for c in INCOME_MEASURES])
+    listings = listing_rows(inventory_zip, year).groupBy("zipcode").agg(
+        F.min("date_col").alias("date_col"), *[F.avg(c).alias(c) for c in LISTING_MEASURES])
+    return saved(income), saved(listings)
+
+
 def descriptive_analysis_batch(spark: SparkSession, agi_zip: DataFrame, inventory_zip: DataFrame,
                                output_root: str, year: int = defaults.YEAR, run_id: str | None = None,
-                               parallelism: int = 8) -> DataFrame:
-    """Write every descriptive analysis of ``year``; returns one summary row per output."""
+                               parallelism: int = 8, by_zip: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Write every descriptive analysis of ``year``; returns one summary row per output.
+
+    ``by_zip`` are the year's ``zip_year_tables``, if the caller has them already.
+    """
     run_id = run_id or new_run_id()
-    income = income_rows(agi_zip, year).persist(StorageLevel.MEMORY_AND_DISK)
-    listings = listing_rows(inventory_zip, year).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        outputs = {name: analysis(income, listings) for name, analysis in DESCRIPTIVE.items()}
-        # Measures over every year read the whole tables.
-        outputs["state_years_to_buy_by_year"] = national.state_years_to_buy_by_year(agi_zip, inventory_zip)
-        outputs["zip_price_trend"] = national.zip_price_trend(inventory_zip)
-        outputs["state_price_trend"] = national.state_price_trend(agi_zip, inventory_zip)
-        outputs["bracket_share_by_year"] = regional.bracket_share_by_year(agi_zip)
-        outputs["state_bracket_mix"] = regional.state_bracket_mix(agi_zip)
-        outputs["listing_revision_report"] = quality.listing_revision_report(inventory_zip)
-        outputs["income_revision_report"] = quality.income_revision_report(agi_zip)
-        folder = f"{output_root.rstrip('/')}/descriptive/{run_id}"
-        summary = write_outputs(spark, outputs, folder, "analyse", parallelism)
-        return summary
-    finally:
-        income.unpersist()
-        listings.unpersist()
+    by_zip = by_zip or zip_year_tables(agi_zip, inventory_zip, year)
+    income, listings = income_rows(agi_zip, year), listing_rows(inventory_zip, year)
+    outputs = {name: analysis(income, listings) for name, analysis in DESCRIPTIVE.items()}
+    outputs |= {name: analysis(*by_zip) for name, analysis in PER_ZIP.items()}
+    # Measures over every year read the whole tables.
+    outputs["state_years_to_buy_by_year"] = national.state_years_to_buy_by_year(agi_zip, inventory_zip)
+    outputs["zip_price_trend"] = national.zip_price_trend(inventory_zip)
+    outputs["state_price_trend"] = national.state_price_trend(agi_zip, inventory_zip)
+    outputs["bracket_share_by_year"] = regional.bracket_share_by_year(agi_zip)
+    outputs["state_bracket_mix"] = regional.state_bracket_mix(agi_zip)
+    outputs["listing_revision_report"] = quality.listing_revision_report(inventory_zip)
+    outputs["income_revision_report"] = quality.income_revision_report(agi_zip)
+    folder = f"{output_root.rstrip('/')}/descriptive/{run_id}"
+    return write_outputs(spark, outputs, folder, "analyse", parallelism)
 
 
 def affordability_end_to_end(spark: SparkSession, agi_lines: DataFrame, inventory_lines: DataFrame,
@@ -129,11 +146,11 @@ def affordability_end_to_end(spark: SparkSession, agi_lines: DataFrame, inventor
     folder = f"{output_root.rstrip('/')}/end_to_end/{run_id}"
 
     def analyse_and_fit(income_table: DataFrame, listing_table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        by_zip = zip_year_tables(income_table, listing_table, year)
         return tuple(cleaning_jobs.run_together(
             lambda: descriptive_analysis_batch(spark, income_table, listing_table, folder, year, run_id,
-                                               parallelism),
-            lambda: write_outputs(spark, modeling.models_of(income_table, listing_table, year), f"{folder}/models",
-                                  "model", parallelism),
+                                               parallelism, by_zip),
+            lambda: write_outputs(spark, modeling.models_of(*by_zip, year), f"{folder}/models", "model", parallelism),
         ))
 
     def audit(income: cleaning_jobs.CleanOutputs, listings: cleaning_jobs.CleanOutputs) -> DataFrame:

@@ -105,10 +105,10 @@ def test_descriptive_batch_writes_each_analysis(spark, scratch):
     folder = data_dir("sf0.001")
     income, listings = read_table(spark, folder, "agi_zip"), read_table(spark, folder, "inventory_zip")
     summary = {r["output"]: r for r in batch.descriptive_analysis_batch(spark, income, listings, scratch).collect()}
-    assert set(batch.DESCRIPTIVE) <= set(summary)
-    written = spark.read.parquet(summary["least_affordable_states"]["location"])
-    from hearth.plans import national
-    assert_same_rows(_rows(written), _rows(national.least_affordable_states(income, listings)))
+    assert {*batch.DESCRIPTIVE, *batch.PER_ZIP} <= set(summary)
+    for name, analysis in batch.PER_ZIP.items():
+        year = income.where("tax_year = 2018"), listings.where("date_col BETWEEN 201801 AND 201812")
+        assert_same_rows(_rows(spark.read.parquet(summary[name]["location"])), _rows(analysis(*year)))
 
 
 def test_parallel_text_parts_concatenate_in_byte_order(spark, scratch):
