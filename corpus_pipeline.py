@@ -39,8 +39,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_BELIEF)) if model.languages else found.where(
         F.col("row.text").rlike(r"\p{L}"))
     lang = F.coalesce("row.lang", F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred")))
-    return kept.select("row.*", lang.alias("_lang")).select(
-        *[(F.col("_lang").alias("lang") if c == "lang" else F.col(f"`{c}`")) for c in docs.columns])
+    return kept.select(*[(lang if c == "lang" else F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
