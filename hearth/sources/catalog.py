@@ -58,9 +58,3 @@ def move_partition(spark: SparkSession, table: str, partition: dict[str, int], l
     spark.sql(f"ALTER TABLE {_quote(table)} PARTITION ({spec}) SET LOCATION {_literal(location)}")
     spark.catalog.refreshTable(table)
     return spark.table(table)
-
-
-def replace_rows(df: DataFrame, table: str) -> None:
-    """Replace every row of ``table`` with ``df`` in one write (columns matched by name)."""
-    target = df.sparkSession.table(table)
-    df.select(*target.columns).write.insertInto(table, overwrite=True)
