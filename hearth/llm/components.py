@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Tasks among which the edges of one node are dealt.
+SALTS = 8
+
+
 def kept(df: DataFrame) -> DataFrame:
     """The same rows, computed once and read back from the shared checkpoint folder.
 
@@ -27,7 +31,10 @@ def _hooked(edges: DataFrame) -> DataFrame:
     """Hang every node's larger neighbours, then every node's smaller ones, on its smallest neighbour."""
     both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
     least = both.groupBy("high").agg(F.least("high", F.min("low")).alias("least"))
-    larger = both.where("low > high").join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    # A node may have a large part of all nodes as neighbours, so its edges are dealt to several tasks.
+    salted = both.where("low > high").withColumn("salt", F.pmod(F.hash("low"), F.lit(SALTS)))
+    least = least.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    larger = salted.join(least, ["high", "salt"]).select(F.col("low").alias("high"), F.col("least").alias("low"))
     larger = larger.where("high > low").distinct()
     least = larger.groupBy("high").agg(F.min("low").alias("least"))
     smaller = larger.join(least, "high").select(F.col("low").alias("high"), F.col("least").alias("low"))
