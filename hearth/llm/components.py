@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.session import saved
+
 
 # Tasks among which the edges of one node are dealt.
 SALTS = 8
@@ -18,13 +20,23 @@ def kept(df: DataFrame) -> DataFrame:
     The folder is the session's ``spark.checkpoint.dir``.  Where none is set, a
     session on one machine gets a temporary folder and a cluster an error.
     """
-    context = df.sparkSession.sparkContext
+    _ensure_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """As ``kept``, but as a table of files, whose measured size lets Spark choose how to join it."""
+    _ensure_folder(df.sparkSession)
+    return saved(df)
+
+
+def _ensure_folder(spark: SparkSession) -> None:
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not context.master.startswith("local["):
             raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="hearth-checkpoints-"))
-    return df.checkpoint()
 
 
 def _hooked(edges: DataFrame) -> DataFrame:
