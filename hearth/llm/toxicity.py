@@ -2,8 +2,10 @@
 
 Terms are folded words and their first four to eight bytes, so that inflected forms
 of a word still meet.  Of these, the terms that mark labelled examples make up
-the vocabulary: documents that share none of them have cosine 0 with every
-marked example.  Examples lie in an inverted index cut into blocks.  The largest
+the vocabulary, as the many terms that say nothing of the label would drown them:
+documents that share none of them have cosine 0 with every marked example.  Such
+documents are still compared as a whole: one with the same words as a labelled
+example has cosine 1 with it over any vocabulary.  Marked examples lie in an inverted index cut into blocks.  The largest
 weight a term has in a block bounds what any example in it can score, so whole
 blocks are passed over once the nearest neighbours found are better; the
 neighbours are exactly those a full comparison gives.
@@ -11,7 +13,7 @@ neighbours are exactly those a full comparison gives.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -80,13 +82,23 @@ def _text_key(texts: pa.Array) -> np.ndarray:
     return keys
 
 
+def _word_bags(texts: pa.Array) -> np.ndarray:
+    """A hash of each text's folded words and how often each occurs, whatever their order; 0 without words."""
+    data, bounds, _ = folded(texts)
+    words = words_in(data, bounds)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(words.hashes()), dtype=np.uint64)])
+    return (sums[words.offsets[1:]] - sums[words.offsets[:-1]]).view(np.int64)
+
+
 @dataclass
 class ExampleIndex:
     """Labelled examples as unit vectors over the vocabulary, in blocks of ``BLOCK``.
 
     Postings are in order of term, then example; those of term ``t`` in block ``b``
     are ``begins[t, b]:begins[t, b + 1]``, and ``most[t, b]`` is their largest weight.
-    Examples with equal vectors are one entry with summed labels.
+    Examples with equal vectors are one entry with summed labels.  ``copies`` has the
+    summed labels and an id for the words of every example, those without a term of
+    the vocabulary included.
     """
 
     vocabulary: np.ndarray
@@ -99,6 +111,7 @@ class ExampleIndex:
     total: np.ndarray
     doc_ids: list
     prior: float
+    copies: dict[int, list] = field(default_factory=dict)
 
     def _cosines(self, term: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Examples of some blocks that share a term with a unit vector, and their cosines."""
@@ -142,6 +155,12 @@ class ExampleIndex:
             share = self.positive[best] / self.total[best]
             result[i] = (votes @ share + PRIOR_WEIGHT * self.prior) / (votes.sum() + PRIOR_WEIGHT)
             evidence[i] = [self.doc_ids[j] for j in best[:3].tolist()]
+        if self.copies:
+            bags = _word_bags(texts)
+            for i in np.flatnonzero(np.diff(rows) == 0).tolist():
+                if copy := self.copies.get(int(bags[i])):
+                    result[i] = (copy[0] / copy[1] + PRIOR_WEIGHT * self.prior) / (1 + PRIOR_WEIGHT)
+                    evidence[i] = [copy[2]]
         return result, evidence
 
     @classmethod
@@ -168,14 +187,16 @@ class ExampleIndex:
                     at = pa.array(offsets, pa.int32())
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).slice(start, stop - start), batch.column(2).slice(start, stop - start),
-                        pa.array(_text_key(texts).view(np.int64)), pa.ListArray.from_arrays(at, pa.array(values.view(np.int64))),
+                        pa.array(_text_key(texts).view(np.int64)), pa.array(_word_bags(texts)), pa.ListArray.from_arrays(at, pa.array(values.view(np.int64))),
                         pa.ListArray.from_arrays(at, pa.array(counts.astype(np.int32))),
-                    ], ["doc", "label", "key", "terms", "counts"])
+                    ], ["doc", "label", "key", "bag", "terms", "counts"])
 
         kind = docs.schema["doc"].dataType.simpleString()
         read = docs.join(F.broadcast(sample), "doc").select("doc", "text", "label").mapInArrow(
-            vectors, f"doc {kind}, label int, key long, terms array<long>, counts array<int>")
-        examples = kept(read.groupBy("key", "label").agg(F.min(F.struct("doc", "terms", "counts")).alias("x")).select("label", "x.*"))
+            vectors, f"doc {kind}, label int, key long, bag long, terms array<long>, counts array<int>")
+        # The sample bounds the list of copies too.
+        examples = kept(read.groupBy("key", "label").agg(
+            F.min(F.struct("doc", "terms", "counts")).alias("x"), F.collect_list(F.struct("bag", "doc")).alias("copies")).select("label", "x.*", "copies"))
         n = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
         with_label, without = n.get(1, 0), n.get(0, 0)
         if not with_label:
@@ -202,13 +223,18 @@ class ExampleIndex:
                     batch.column(0), batch.column(1), pa.ListArray.from_arrays(at, pa.array(place[stays], pa.int32())),
                     pa.ListArray.from_arrays(at, pa.array(batch.column(3).flatten().to_numpy()[stays]))], ["label", "doc", "terms", "counts"])
 
-        rows = examples.mapInArrow(known_terms, f"label int, doc {kind}, terms array<int>, counts array<int>")
+        rows = examples.select("label", "doc", "terms", "counts").mapInArrow(known_terms, f"label int, doc {kind}, terms array<int>, counts array<int>")
         marked = rows.where(F.size("terms") > 0).orderBy("doc").collect()
         plain = {r["label"]: r["count"] for r in rows.where(F.size("terms") == 0).groupBy("label").count().collect()}
         plain_positive, plain_negative = plain.get(1, 0) / rates[1], plain.get(0, 0) / rates.get(0, 1.0)
         # Two imagined examples keep the share away from 0 and 1.
         prior = (plain_positive + 0.02) / (plain_positive + plain_negative + 2)
-        return cls._of(marked, words, rarity, rates, prior)
+        index = cls._of(marked, words, rarity, rates, prior)
+        for r in examples.select("label", F.explode("copies").alias("copy")).select("label", "copy.*").where("bag <> 0").orderBy("doc").collect():
+            entry = index.copies.setdefault(r["bag"], [0.0, 0.0, r["doc"]])
+            entry[0] += r["label"] / rates[1]
+            entry[1] += 1 / rates[r["label"]]
+        return index
 
     @classmethod
     def _of(cls, rows: list, vocabulary: np.ndarray, rarity: np.ndarray, rates: dict, prior: float) -> ExampleIndex:
@@ -252,8 +278,9 @@ def toxicity(
     Returns one row per row of ``documents``: its id, ``score`` (0 to 1, higher
     for texts more likely to carry the label), ``predicted`` (1 from 0.5 on) and
     ``evidence``, the ids of the three nearest examples.  Texts that share no
-    term with a marked example, null and empty ones included, get the share of
-    the label among such examples.  Only the text is looked at.
+    term with a marked example are scored by the examples with the same words; if
+    there are none, and for null and empty texts, the score is the share of the label
+    among examples without a term.  Only the text is looked at.
     """
     docs = documents.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text"))
     kind = docs.schema["doc"].dataType.simpleString()

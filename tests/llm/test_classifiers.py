@@ -65,6 +65,16 @@ def test_toxic_texts_are_found_by_their_neighbours(spark):
     assert {r["predicted"] for r in toxicity(table(spark, texts), empty).collect()} == {0}
 
 
+def test_copies_of_labelled_texts_without_a_marked_term_are_found(spark):
+    texts = {i: prose(i, 40) + (" blorfed snarvel" if i % 8 == 0 else "") for i in range(300)}
+    # 301 and 302 are labelled, and no term of theirs is marked; the later texts repeat them, or only some of their words.
+    texts |= {301: "quiet zebras drift", 302: prose(302, 40), 401: "Quiet zebras, drift!", 402: texts[5], 403: "quiet zebras", 404: prose(302, 40)}
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(300)] + [(301, 1), (302, 1)], "doc_id long, toxic int")
+    index = ExampleIndex.learn(table(spark, texts), labels, id_column="doc_id", text_column="text", label_column="toxic")
+    found = {r["doc_id"]: (r["predicted"], r["evidence"]) for r in toxicity(table(spark, texts), index).collect()}
+    assert [found[i] for i in (401, 402, 403, 404)] == [(1, [301]), (0, [5]), (0, []), (1, [302])]
+
+
 def test_neighbours_equal_a_full_comparison():
     rng = np.random.default_rng(5)
     rows = [{"terms": sorted(rng.choice(40, rng.integers(1, 6), replace=False).tolist()), "label": int(rng.integers(2)), "doc": i} for i in range(900)]
