@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 # Names that notices give to a licence.
 NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "Apache 2.0"],
@@ -20,7 +23,7 @@ NAMES = {
     "MPL-2.0": ["the Mozilla Public License, version 2.0", "MPL 2.0"],
 }
 
-# Notices that name no licence, and whole licences.
+# Notices that name no licence, and short whole licences; longer ones are the files in ``licences``.
 TEXTS = {
     "all-rights-reserved": ["All rights reserved."],
     "MIT": ["""MIT License
@@ -38,7 +41,34 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
 }
 
 
+# Where a licence's terms end and advice on using it begins, which many copies leave out.
+_END = "END OF TERMS AND CONDITIONS"
+# The BSD licence names its first holder; other works put a general word there.
+_BSD_HOLDER = [("the University", "the copyright holder"), ("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND"), ("THE REGENTS OR", "THE COPYRIGHT HOLDER OR")]
+
+
+def _copies(text: str) -> set[str]:
+    """The text as it is, with one line per paragraph, and on a single line."""
+    return {text, "\n\n".join(" ".join(part.split()) for part in re.split(r"\n\s*\n", text)), " ".join(text.split())}
+
+
+def whole_licences() -> list[tuple[str, str]]:
+    """Pairs of licence and text for whole licences, in the forms in which works usually hold them."""
+    found = [(licence, text) for licence in ("MIT", "ISC") for text in TEXTS[licence]]
+    found += [(licence, text.split("\n", 1)[1]) for licence, text in found if text.split("\n", 1)[0].endswith("License")]
+    for path in sorted((Path(__file__).parent / "licences").glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        found.append((path.stem, text))
+        if _END in text:
+            found.append((path.stem, text[: text.index(_END) + len(_END)]))
+        if path.stem == "BSD-3-Clause":
+            for named, general in _BSD_HOLDER:
+                text = text.replace(named, general)
+            found += [(path.stem, text), (path.stem, text.replace("All rights reserved.", ""))]
+    return [(licence, copy) for licence, text in found for copy in sorted(_copies(text))]
+
+
 def known_texts() -> list[tuple[str, str]]:
     """Pairs of licence and text: every name in a plain notice, the other notices, and the whole licences."""
     notices = [(licence, f"Licensed under {name}.") for licence, names in NAMES.items() for name in names]
-    return notices + [(licence, text) for licence, texts in TEXTS.items() for text in texts]
+    return notices + [("all-rights-reserved", text) for text in TEXTS["all-rights-reserved"]] + whole_licences()

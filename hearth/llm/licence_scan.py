@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 from hearth.llm.known_licences import known_texts
 
-# Lines that name the holder and the years.
-_COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\b|\(c\)|©)[^\n]*$"
+# Notices that name the holder and the years, up to the end of their sentence or line, or to where a licence begins.
+# Text about copyright has no sign or year after the word, and begins no line with a capital and a name.
+_COPYRIGHT_NOTICE = (
+    r"(?im)(?:\bcopyright[ \t:]*(?:\(c\)|©)|©|\(c\)(?=[ \t]*[0-9]{4})|\bcopyright[ \t:]+(?=[\[<]?(?:[0-9]{4}|yyyy))"
+    r"|^[^\p{L}\p{N}\n]*(?-i:Copyright[ \t]+(?=(?:by |[Tt]he )*\p{Lu})))"
+    r"[^\n]*?(?:(?<!\b\p{L}|\b(?:co|dr|jr|mr|ms|sr|st))\.(?=\s|$)"
+    r"|(?=\b(?:all rights reserved|permission (?:is hereby|to use)|redistribution and use|(?:released|licen[cs]ed|distributed|available|published) under)\b)|$)")
 # Spellings that mean the same, as patterns over lower-case text, and what they become.
 _EQUIVALENT = [
     (r"\blicenc(e[ds]?|ing)\b", "licens$1"),
@@ -25,8 +30,8 @@ _EQUIVALENT = [
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, no copyright lines, one spelling, and one space for punctuation and blanks; line breaks stay."""
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
+    """Lower case, no copyright notices, one spelling, and one space for punctuation and blanks; line breaks stay."""
+    text = F.lower(F.regexp_replace(text, _COPYRIGHT_NOTICE, ""))
     for pattern, spelling in _EQUIVALENT:
         text = F.regexp_replace(text, pattern, spelling)
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
@@ -51,7 +56,7 @@ def licence_scan(
 ) -> DataFrame:
     """Licences that documents state.
 
-    ``known`` holds ``licence`` and ``text``; without it, common notices and short
+    ``known`` holds ``licence`` and ``text``; without it, common notices and
     licences are looked for.  Returns one row per document: its id, ``licence`` if
     its whole text is a known one, and ``notices``, the licences that lines of it
     state, each once, in order of name.
