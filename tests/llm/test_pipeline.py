@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.texts import ODD, prose
+from tests.llm.texts import ODD, WORDS, prose
 
 
 def _documents(spark, folder, texts, columns="doc_id long, text string, lang string, source string, n_chars long, row int, key string, taken int"):
@@ -40,6 +40,15 @@ def test_every_stage_takes_effect(spark, scratch):
     assert set(sizes.values()) <= {1.0, 2.0}
 
 
+def test_texts_too_short_to_tell_their_language_stay(spark):
+    tongues = {"aa": WORDS, "bb": [w[::-1] + "o" for w in WORDS], "cc": ["x" + w[1:] + "ij" for w in WORDS]}
+    rows = [(i, prose(i, 30, words), lang, "s") for k, (lang, words) in enumerate(tongues.items()) for i in range(k, 60, 3)]
+    rows += [(100, "A.", "aa", "s"), (101, "Re.", None, "s"), (102, "12.", "aa", "s"), (103, prose(103, 30), None, "s")]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "")
+    found = {r["doc_id"]: r["lang"] for r in kept.collect()}
+    assert {i: lang for i, lang in found.items() if i >= 100} == {100: "aa", 101: None, 103: "aa"}
+
+
 def test_empty_and_unlabelled_corpora(spark, scratch):
     spark.createDataFrame([(1, "an item of some length")], "item_id long, text string").write.parquet(f"{scratch}/none/benchmark.parquet")
     _documents(spark, f"{scratch}/none", [(9, prose(1, 20)), (18, "... 12"), (27, prose(2, 20))])
