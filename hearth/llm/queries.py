@@ -7,12 +7,15 @@ the operators' default parameters.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm import benchmark_leaks as leaks
 from hearth.llm import language_id
 from hearth.llm import licence_scan as licences
+from hearth.llm import merkle_manifest as merkle
 from hearth.llm import near_duplicates as duplicates
 from hearth.llm import nearest_vectors as neighbours
 from hearth.llm import page_wrappers as wrappers
@@ -93,3 +96,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that each document states."""
     return licences.licence_scan(_table(spark, data_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest, roots and proof of every document, each checked against the dataset's root.
+
+    The text of one document in five, by a checksum of its id, is put in lower case
+    before the check, which fails wherever that changed anything.
+    """
+    documents = _table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, merkle.leaf_digest(*fields[:-1], small))
+    manifest = merkle.merkle_manifest(documents.withColumn("altered", altered), fields, carry=["altered"])
+    folded = merkle.folded_root(F.coalesce("carried.altered", "leaf"), F.col("proof"))
+    return manifest.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+                           folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
