@@ -13,18 +13,18 @@ from hearth.llm.components import stored
 SLICE_ROWS = 4096
 
 
-def numbered(rows: DataFrame, group: str, order: Sequence[Column], columns: Sequence[Column | str]) -> DataFrame:
+def numbered(rows: DataFrame, group: str, order: Sequence[Column], columns: Sequence[Column | str], ties: Sequence[str] = ()) -> DataFrame:
     """Give every row its place ``at`` (from 0) in its group and the group's ``size``.
 
     ``columns`` are what stays of a row beside ``group``, which must not be null.
     All rows are sorted together over many tasks; only the number of rows that each
     task holds of a group is then summed up, so a group with most of the rows is no
-    burden.  Rows equal in ``order`` come in any order.
+    burden.  Rows equal in ``order`` stay in one task, in order of ``ties``, which may be long texts.
     """
     # In a sorted partition this number rises by one from row to row; its upper bits are the partition's own.
     place = F.monotonically_increasing_id().alias("_place")
     by = [F.col(group), *order]
-    rows = stored(rows.repartitionByRange(*by).sortWithinPartitions(*by).select(group, *columns, place))
+    rows = stored(rows.repartitionByRange(*by).sortWithinPartitions(*by, *ties).select(group, *columns, place))
     part = F.shiftrightunsigned("_place", 33)
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = rows.groupBy(group, part.alias("_part")).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm import benchmark_leaks as leaks
+from hearth.llm import conversation_trie as tries
 from hearth.llm import language_id
 from hearth.llm import licence_scan as licences
 from hearth.llm import merkle_manifest as merkle
@@ -112,3 +113,16 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = merkle.folded_root(F.coalesce("carried.altered", "leaf"), F.col("proof"))
     return manifest.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
                            folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def shared_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix tree of conversations that begin like the first of their hundred.
+
+    Each conversation takes up to five turns, by a checksum of its id, from the one whose
+    id is the next lower multiple of 100, and goes on with its own later turns.
+    """
+    trie = tries.conversation_trie(_table(spark, data_dir, "conversations"), base=F.expr("conv - conv % 100"),
+                                   head=F.crc32(F.col("conv").cast("string")) % 6)
+    found = trie.nodes.join(tries.ending_digests(trie), ["depth", "print"], "left")
+    return found.select(F.col("conv").alias("conv_id"), "depth", F.col("parent_conv").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves",
+                        F.col("saved").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
