@@ -19,6 +19,7 @@ from hearth.llm import licence_scan as licences
 from hearth.llm import merkle_manifest as merkle
 from hearth.llm import near_duplicates as duplicates
 from hearth.llm import nearest_vectors as neighbours
+from hearth.llm import ngram_model
 from hearth.llm import page_wrappers as wrappers
 from hearth.llm import quality
 from hearth.llm import repeated_passages as passages
@@ -126,3 +127,10 @@ def shared_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = trie.nodes.join(tries.ending_digests(trie), ["depth", "print"], "left")
     return found.select(F.col("conv").alias("conv_id"), "depth", F.col("parent_conv").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves",
                         F.col("saved").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from six in seven of them."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 7
+    scored = ngram_model.text_scores(_table(spark, data_dir, "documents"), fold != 2)
+    return scored.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
