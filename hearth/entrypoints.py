@@ -379,7 +379,7 @@ def feature_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream_location(spark: SparkSession, data_dir: str, job: str) -> streaming.StreamLocation:
     """A stream's folders for one input folder; a rerun resumes from its checkpoints."""
-    return streaming.StreamLocation(f"{shared_root(spark)}/streams/v3/{job}/{stable_key(data_dir)}")
+    return streaming.StreamLocation(f"{shared_root(spark)}/streams/v4/{job}/{stable_key(data_dir)}")
 
 
 def _landing(data_dir: str, table: str) -> str:

@@ -9,11 +9,10 @@ Files are picked up as they land in the source folder; the source's
 checkpoint records which files each micro-batch took, so every file is
 processed by exactly one batch, also across restarts.
 
-Cleaning streams keep no state.  Each micro-batch sorts its new lines into kept
-and dropped ones and appends both through Spark's file sink, whose record of
-finished batches makes every line count exactly once, whatever stopped or ran
-again.  Kept lines lie in folders by tax year; the cleaned table is the count of
-their copies.
+Cleaning streams keep their table of counted rows in files, by tax year or month.
+Each micro-batch adds its lines to the partitions they fall in and writes only those
+anew; a record of finished batches makes every line count exactly once, whatever
+stopped or ran again.  Readers get the table as it is stored.
 
 Listing means and line counts keep their running aggregate in Spark's
 checkpointed state store (small: one row per ZIP or per dataset) and publish it

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hearth import defaults
+from hearth.functions import to_int
 from hearth.operators import cleaning
 from hearth.plans.national import LISTING_MEAN_COLUMNS
 from hearth.schemas import INCOME_COLUMNS, INCOME_LINES, LISTING_COLUMNS, LISTING_LINES, LISTING_TABLE
@@ -33,30 +34,79 @@ def _trigger(available_now: bool) -> dict:
     return {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
 
 
-def _start_lines(lines: DataFrame, location: StreamLocation, partition_by: list[str], available_now: bool) -> StreamingQuery:
-    """Append every line as it fares to a table of files, kept and dropped ones in partitions of their own.
+# Batches folded into a stored table: the folders each wrote, and the table partitions it replaced.
+_FOLDED = "batch_id long, run string, partitions array<string>"
 
-    Spark's file sink records the files of each finished batch.  Readers follow that
-    record, so a batch that stopped halfway or ran twice counts exactly once.
-    """
-    return (
-        lines.writeStream.format("parquet").partitionBy(*partition_by)
-        .option("checkpointLocation", location.folder("checkpoints/lines"))
-        .option("path", location.folder("lines"))
-        .trigger(**_trigger(available_now)).start()
-    )
 
+def _folded(spark: SparkSession, location: StreamLocation) -> DataFrame:
+    """The record of finished batches; empty before the first."""
+    return _read_if_there(spark, location.folder("folded"), T.StructType.fromDDL(_FOLDED))
 
-def _lines(spark: SparkSession, location: StreamLocation, schema: T.StructType) -> DataFrame:
-    """All lines recorded so far; none before the first batch."""
+
+def _read_if_there(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.schema(schema).parquet(location.folder("lines"))
+        return spark.read.schema(schema).parquet(folder)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
 
+def _counted(spark: SparkSession, location: StreamLocation, columns: list[str], part: str, only: list[str] | None = None) -> DataFrame:
+    """The stored table: projected text with its copies, from the latest folder of every partition (or of those named)."""
+    schema = T.StructType([*[T.StructField(c, T.StringType()) for c in columns], T.StructField("dup_count", T.LongType()),
+                           T.StructField(part, T.IntegerType())])
+    parts = _folded(spark, location).select("batch_id", "run", F.explode("partitions").alias("partition"))
+    if only is not None:
+        parts = parts.where(F.col("partition").isin(only))
+    latest = parts.groupBy("partition").agg(F.max_by("run", "batch_id").alias("run")).collect()
+    table = location.folder("table")
+    if not latest:
+        return spark.createDataFrame([], schema)
+    folders = [f"{table}/version={r['run']}/{r['partition']}" for r in latest]
+    return spark.read.schema(schema).option("basePath", table).parquet(*folders).select(*schema.names)
+
+
+def _start_table(lines: DataFrame, location: StreamLocation, columns: list[str], part: str, available_now: bool) -> StreamingQuery:
+    """Fold every batch of sorted lines into a stored table of counted projections.
+
+    ``part`` is the whole number the table is partitioned by.  A batch counts its own kept
+    lines, adds them to the partitions they fall in and writes those anew; the others
+    stay.  Dropped lines go to a folder of the batch.  The batch then enters the record,
+    which readers follow: what a stopped batch left behind is never read, and one that is
+    in the record already changes nothing when it runs again.
+    """
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if not _folded(spark, location).where(F.col("batch_id") >= batch_id).isEmpty():
+            return
+        run = f"{batch_id:09d}-{uuid.uuid4().hex}"
+        batch = batch.persist()
+        try:
+            new = batch.where("kept").groupBy(part, *columns).agg(F.count("*").alias("dup_count"))
+            values = [r[0] for r in batch.where("kept").select(part).distinct().collect()]
+            names = [f"{part}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values]
+            if names:
+                both = _counted(spark, location, columns, part, names).unionByName(new)
+                table = both.groupBy(part, *columns).agg(F.sum("dup_count").alias("dup_count"))
+                table.hint("rebalance", part).write.partitionBy(part).parquet(location.folder(f"table/version={run}"))
+            batch.where("NOT kept").drop("kept", *columns).write.parquet(location.folder(f"rejects/run={run}"))
+            spark.createDataFrame([(batch_id, run, names)], _FOLDED).coalesce(1).write.mode("append").parquet(location.folder("folded"))
+        finally:
+            batch.unpersist()
+
+    return (
+        lines.writeStream.option("checkpointLocation", location.folder("checkpoints/lines"))
+        .foreachBatch(fold).trigger(**_trigger(available_now)).start()
+    )
+
+
+def _rejects(spark: SparkSession, location: StreamLocation, schema: T.StructType) -> DataFrame:
+    """Lines dropped by the batches on record."""
+    dropped = _read_if_there(spark, location.folder("rejects"), T.StructType([*schema.fields, T.StructField("run", T.StringType())]))
+    return dropped.join(_folded(spark, location).select("run"), "run", "left_semi").select(*schema.names)
+
+
 def _start_result(result: DataFrame, location: StreamLocation, available_now: bool) -> StreamingQuery:
     """Write a small running aggregate whole after every batch, each time to a folder of its own.
 
@@ -80,12 +130,8 @@ _RESULTS = "batch_id long, folder string"
 
 def _latest_result(spark: SparkSession, location: StreamLocation, schema: T.StructType) -> DataFrame:
     """The result of the last finished batch; empty before the first."""
-    try:
-        last = spark.read.schema(_RESULTS).parquet(location.folder("finished")).orderBy(F.desc("batch_id"), "folder").first()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        last = None
+    finished = _read_if_there(spark, location.folder("finished"), T.StructType.fromDDL(_RESULTS))
+    last = finished.orderBy(F.desc("batch_id"), "folder").first()
     return spark.read.schema(schema).parquet(last["folder"]) if last else spark.createDataFrame([], schema)
 
 
@@ -94,28 +140,20 @@ ZIP_MEANS_SCHEMA = T.StructType(
 LINE_COUNTS_SCHEMA = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("lines", T.LongType())])
 
 
-def _line_schema(columns: list[str]) -> T.StructType:
-    return T.StructType([*[T.StructField(c, T.StringType()) for c in [*columns, "value", "reason"]], T.StructField("kept", T.BooleanType())])
-
-
 def start_clean_income(spark: SparkSession, source: str, location: StreamLocation,
                        available_now: bool = False) -> StreamingQuery:
     """Start cleaning income lines (``value``, ``tax_year``) as files land under ``source``."""
     raw = spark.readStream.schema(INCOME_LINES).parquet(source)
-    return _start_lines(cleaning.sorted_income_lines(raw), location, ["kept", "tax_year"], available_now)
-
-
-def _income_lines(spark: SparkSession, location: StreamLocation) -> DataFrame:
-    return _lines(spark, location, _line_schema(INCOME_COLUMNS).add("tax_year", T.IntegerType()))
+    return _start_table(cleaning.sorted_income_lines(raw), location, INCOME_COLUMNS, "tax_year", available_now)
 
 
 def current_clean_income(spark: SparkSession, location: StreamLocation) -> DataFrame:
     """The cleaned income table over every line processed so far (equal to ``clean_income`` over them).
 
-    Kept lines lie in a folder per tax year, so a filter on the year reads only its files.
+    The table is stored with its counts, so nothing is counted here; a filter on the tax
+    year reads only that year's files.
     """
-    kept = _income_lines(spark, location).where("kept")
-    return cleaning.type_income(cleaning.count_income_copies(kept))
+    return cleaning.type_income(_counted(spark, location, INCOME_COLUMNS, "tax_year"))
 
 
 def stream_clean_income(spark: SparkSession, source: str, location: StreamLocation) -> DataFrame:
@@ -126,7 +164,7 @@ def stream_clean_income(spark: SparkSession, source: str, location: StreamLocati
 
 def income_stream_rejects(spark: SparkSession, location: StreamLocation) -> DataFrame:
     """Every raw income line the stream dropped so far, with its tax year and reason."""
-    return _income_lines(spark, location).where("NOT kept").select("value", "tax_year", "reason")
+    return _rejects(spark, location, T.StructType.fromDDL("value string, tax_year int, reason string"))
 
 
 def start_clean_listings(spark: SparkSession, source: str, location: StreamLocation,
@@ -134,13 +172,13 @@ def start_clean_listings(spark: SparkSession, source: str, location: StreamLocat
                          available_now: bool = False) -> StreamingQuery:
     """Start cleaning listing lines (``value``) as files land under ``source``."""
     raw = spark.readStream.schema(LISTING_LINES).parquet(source)
-    return _start_lines(cleaning.sorted_listing_lines(raw, start, end), location, ["kept"], available_now)
+    lines = cleaning.sorted_listing_lines(raw, start, end).withColumn("month", to_int(F.col("date_col")))
+    return _start_table(lines, location, LISTING_COLUMNS, "month", available_now)
 
 
 def current_clean_listings(spark: SparkSession, location: StreamLocation) -> DataFrame:
-    """The cleaned listing table over every line processed so far."""
-    kept = _lines(spark, location, _line_schema(LISTING_COLUMNS)).where("kept")
-    return cleaning.type_listings(cleaning.count_listing_copies(kept))
+    """The cleaned listing table over every line processed so far, stored by month with its counts."""
+    return cleaning.type_listings(_counted(spark, location, LISTING_COLUMNS, "month"))
 
 
 def stream_clean_listings(spark: SparkSession, source: str, location: StreamLocation,
@@ -152,7 +190,7 @@ def stream_clean_listings(spark: SparkSession, source: str, location: StreamLoca
 
 def listing_stream_rejects(spark: SparkSession, location: StreamLocation) -> DataFrame:
     """Every raw listing line the stream dropped so far, with its reason."""
-    return _lines(spark, location, _line_schema(LISTING_COLUMNS)).where("NOT kept").select("value", "reason")
+    return _rejects(spark, location, T.StructType.fromDDL("value string, reason string"))
 
 
 def start_zip_listing_means(spark: SparkSession, source: str, location: StreamLocation,

@@ -47,6 +47,27 @@ def _forget_last_commit(location) -> None:
     commits[-1].with_name(f".{commits[-1].name}.crc").unlink(missing_ok=True)
 
 
+def _files(location) -> set[str]:
+    return {str(p) for name in ("table", "rejects", "folded") for p in Path(location.root, name).rglob("*.parquet")}
+
+
+def test_a_batch_writes_only_the_years_it_touches(spark, scratch):
+    lines = read_table(spark, data_dir("odd"), "agi_lines")
+    other = lines.withColumn("tax_year", F.lit(1999)).limit(40)
+    landing, location = f"{scratch}/landing", streaming.StreamLocation(f"{scratch}/stream")
+    source = f"{landing}/agi_lines-*.parquet"
+    _land(lines, landing, "agi_lines", 1, 0)
+    streaming.stream_clean_income(spark, source, location)
+    first = {p.parent.name for p in Path(location.root, "table").rglob("*.parquet")}
+    _land(other, landing, "agi_lines-late", 1, 0)
+    current = streaming.stream_clean_income(spark, source, location)
+    newest = max(Path(location.root, "table").glob("version=*"))
+    assert {p.name for p in newest.glob("tax_year=*")} == {"tax_year=1999"} and "tax_year=1999" not in first
+    assert_same_rows(_rows(current), _rows(cleaning.clean_income(lines.unionAll(other))))
+    # Reading the table counts nothing.
+    assert "Aggregate" not in current._jdf.queryExecution().executedPlan().toString()
+
+
 def test_replayed_and_half_written_batches_count_once(spark, scratch):
     lines = read_table(spark, data_dir("odd"), "inventory_lines")
     landing, location = f"{scratch}/landing", streaming.StreamLocation(f"{scratch}/stream")
@@ -54,11 +75,18 @@ def test_replayed_and_half_written_batches_count_once(spark, scratch):
     for i in range(2):
         _land(lines, landing, "inventory_lines", 2, i)
         streaming.stream_clean_listings(spark, source, location)
-    # Files of a batch that stopped halfway lie beside the finished ones.
-    for folder in ("kept=true", "kept=false"):
-        part = next(Path(location.root, "lines", folder).glob("*.parquet"))
-        shutil.copy(part, part.with_name(f"part-99999-{part.name}"))
-    # The last batch runs again, split differently.
+    # Folders of a batch that stopped halfway lie beside the finished ones.
+    for folder in ("table/version=", "rejects/run="):
+        done = max(Path(location.root).glob(f"{folder}*"))
+        shutil.copytree(done, done.with_name(f"{folder.split('/')[1]}000000002-stopped"))
+    # The last batch runs again, split differently: once it is on record, once as if it had stopped before that.
+    _forget_last_commit(location)
+    before = _files(location)
+    streaming.stream_clean_listings(spark, source, location)
+    assert _files(location) == before
+    last = max(Path(location.root, "folded").glob("*.parquet"), key=lambda p: p.stat().st_mtime_ns)
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
     _forget_last_commit(location)
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
