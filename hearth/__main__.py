@@ -16,6 +16,7 @@ Analyses take parameters, such as the year, a ZIP range, a state or a bracket:
 from __future__ import annotations
 
 import argparse
+import contextlib
 import inspect
 import sys
 from typing import Any
@@ -35,11 +36,16 @@ def job_names() -> list[str]:
 
 
 def _parameter(text: str) -> tuple[str, Any]:
-    """``name=value`` as a parameter; whole numbers, ``none`` and ZIP ranges are recognised."""
+    """``name=value`` as a parameter; numbers, ``none`` and ZIP ranges are recognised."""
     name, _, value = text.partition("=")
     if name == "zips":
         return name, tuple(value.split("-", 1))
-    return name, None if value == "none" else int(value) if value.isdigit() else value
+    if value == "none":
+        return name, None
+    for number in (int, float):
+        with contextlib.suppress(ValueError):
+            return name, number(value)
+    return name, value
 
 
 def main(argv: list[str] | None = None) -> int:

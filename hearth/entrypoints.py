@@ -21,9 +21,11 @@ from hearth.plans import (
     cleaning_jobs,
     deliveries,
     factors,
+    incomes,
     modeling,
     national,
     previews,
+    prices,
     profiles,
     quality,
     regional,
@@ -31,6 +33,7 @@ from hearth.plans import (
 from hearth.session import new_run_id, shared_root, stable_key
 from hearth.sources import read_table
 from hearth.sources.counted_text import write_single_sorted_text
+from hearth.sources.quoted_listings import read_quoted_listings as parse_quoted_listings
 
 
 def _income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,6 +450,73 @@ def regress_price_on_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.regress_price_on_factors(_income(spark, data_dir), _listings(spark, data_dir))
 
 
+def read_quoted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole listing history read as quoted CSV, malformed lines apart."""
+    return parse_quoted_listings(_listing_lines(spark, data_dir))
+
+
+def merge_listing_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded listing table with the delivered listing history merged into it."""
+    space = _space(spark, data_dir, "listing_history")
+    deliveries.load_listing_history(spark, _listings(spark, data_dir), space)
+    return deliveries.merge_listing_delivery(spark, _listing_lines(spark, data_dir), space)
+
+
+def income_delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered income year compared with the one before it, state by state."""
+    return deliveries.income_delivery_check(_income_lines(spark, data_dir))
+
+
+def choose_price_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error of the factor model under each penalty, and the one to take."""
+    return factors.choose_price_penalty(_income(spark, data_dir), _listings(spark, data_dir))
+
+
+def zips_priced_off_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ZIPs' prices beside what their income suggests on a robust line."""
+    return factors.zips_priced_off_income(_income(spark, data_dir), _listings(spark, data_dir))
+
+
+def state_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's monthly price index, free of changes in which ZIPs are listed."""
+    return prices.state_price_index(_income(spark, data_dir), _listings(spark, data_dir))
+
+
+def state_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact price quartiles of all homes for sale, per state and year."""
+    return prices.state_price_quartiles(_income(spark, data_dir), _listings(spark, data_dir))
+
+
+def zip_price_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ZIP's price history cut into phases of steady growth or decline."""
+    return prices.zip_price_phases(_listings(spark, data_dir))
+
+
+def forecast_zip_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ZIP's expected price for the next year, beside all earlier forecasts and what came."""
+    return prices.forecast_zip_prices(_listings(spark, data_dir))
+
+
+def zip_income_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini coefficient of incomes per ZIP and year."""
+    return incomes.zip_income_inequality(_income(spark, data_dir))
+
+
+def steady_zip_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income per return per ZIP and year, steadied for small ZIPs."""
+    return incomes.steady_zip_incomes(_income(spark, data_dir))
+
+
+def listings_within_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each state's homes for sale that every income bracket could afford, per year."""
+    return incomes.listings_within_reach(_income(spark, data_dir), _listings(spark, data_dir))
+
+
+def price_income_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many years income changes precede the price changes that fit them best, per ZIP."""
+    return incomes.price_income_lag(_income(spark, data_dir), _listings(spark, data_dir))
+
+
 # Whole runs ----------------------------------------------------------------------------
 
 def descriptive_analysis_batch(spark: SparkSession, data_dir: str) -> DataFrame:

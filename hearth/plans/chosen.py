@@ -11,9 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.plans import affordability, national, previews, regional
+from hearth.plans import affordability, factors, incomes, modeling, national, previews, regional
 
-# Analyses that take parameters, and the column each ranks by.
+# Analyses that take parameters, and the column that sums each one's rows up.
 ANALYSES: dict[str, tuple[Callable[..., DataFrame], str | None]] = {
     "most_expensive_states": (national.most_expensive_states, "avg_state_price"),
     "zip_income_totals": (national.zip_income_totals, "total_income"),
@@ -34,6 +34,26 @@ ANALYSES: dict[str, tuple[Callable[..., DataFrame], str | None]] = {
     "state_zipcodes": (previews.state_zipcodes, None),
     "state_listings": (previews.state_listings, None),
     "state_income_vs_price": (affordability.state_income_vs_price, "avg_diff"),
+    "joined_preview": (previews.joined_preview, None),
+    "cross_preview": (previews.cross_preview, None),
+    "gross_gap_table": (national.gross_gap_table, "diff"),
+    "price_features": (affordability.price_features, "diff"),
+    "price_per_sq_ft_features": (affordability.price_per_sq_ft_features, "avg_median_per_sq_ft"),
+    "zip_income_measures": (affordability.zip_income_measures, "gross_income"),
+    "zip_affordability_table": (affordability.zip_affordability_table, "avg_median_listing_price"),
+    "state_affordability_table": (affordability.state_affordability_table, "mean_price"),
+    "zip_match_coverage": (affordability.zip_match_coverage, "matched_zips"),
+    "zip_bracket_shares": (regional.zip_bracket_shares, "percentage"),
+    "listings_within_reach": (incomes.listings_within_reach, "share"),
+    "zips_priced_off_income": (factors.zips_priced_off_income, "price_ratio"),
+    "regress_price_on_factors": (factors.regress_price_on_factors, "test_r2"),
+    "choose_price_penalty": (factors.choose_price_penalty, "cv_rmse"),
+    "train_test_assignment": (modeling.train_test_assignment, "bucket"),
+    "regress_price": (modeling.regress_price, "slope"),
+    "regress_price_per_sq_ft": (modeling.regress_price_per_sq_ft, "slope"),
+    "price_model_predictions": (modeling.price_model_predictions, "prediction"),
+    "price_per_sq_ft_model_predictions": (modeling.price_per_sq_ft_model_predictions, "prediction"),
+    "feature_summary_stats": (modeling.feature_summary_stats, "mean"),
 }
 
 

@@ -8,6 +8,7 @@ for ad hoc SQL.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,17 +33,23 @@ def read_income_files(spark: SparkSession, paths_by_year: Mapping[int, str]) ->
     return out
 
 
-# The year in a file's name, also where the "file" is a folder of parts.
-_YEAR_IN_NAME = r"/[^/]*?((?:19|20)\d\d)[^/]*\.(?:csv|txt)(?:/[^/]*)?$"
+# The year in a file's name, also where the "file" is a folder of parts: four digits, or two that begin the name.
+YEAR_IN_NAME = r"/(?:[^/]*?((?:19|20)\d\d)|(\d\d)(?=\D))[^/]*\.(?:csv|txt)(?:\.\w+)?(?:/[^/]*)?$"
 
 
-def read_yearly_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_yearly_lines(spark: SparkSession, folder: str, year_pattern: str = YEAR_IN_NAME) -> DataFrame:
     """Raw lines of all ``.csv`` and ``.txt`` files in ``folder``, with the ``tax_year`` their file is named for.
 
-    The name holds one year, as in ``income_2018.csv``; lines of a file without one get a null year.
+    The name holds one year, as in ``income_2018.csv``, ``income_2018.csv.gz`` or ``18income.csv``.
+    ``year_pattern`` is matched with the file's path; its groups hold a year of four digits, or
+    the last two.  A file without a year raises an error when its lines are read.
     """
-    year = F.regexp_extract(F.col("_metadata.file_path"), _YEAR_IN_NAME, 1)
-    return spark.read.text(f"{folder.rstrip('/')}/*").select("value", year.try_cast("int").alias("tax_year"))
+    path = F.col("_metadata.file_path")
+    groups = F.concat(*[F.regexp_extract(path, year_pattern, i) for i in range(1, re.compile(year_pattern).groups + 1)])
+    number = groups.try_cast("int")
+    year = F.when(F.length(groups) > 2, number).when(number < 70, number + 2000).otherwise(number + 1900)
+    unknown = F.raise_error(F.concat(F.lit("no tax year in the name of "), path)).cast("int")
+    return spark.read.text(f"{folder.rstrip('/')}/*").select("value", F.coalesce(year, unknown).alias("tax_year"))
 
 
 def typed_fields(fields: Column, schema: T.StructType) -> list[Column]:

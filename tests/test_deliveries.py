@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 
 import numpy as np
@@ -42,6 +43,31 @@ def test_states_from_text_files(spark, scratch):
     assert odd_months.count() > 0
 
 
+def test_years_in_file_names(spark, scratch):
+    import gzip
+
+    from hearth.sources.files import read_yearly_lines
+
+    for name in ("income_2018.csv", "17income.txt", "98income.csv", "y2016.csv.gz"):
+        with (gzip.open if name.endswith("gz") else open)(f"{scratch}/{name}", "wt") as file:
+            file.write(f"{name}\n")
+    assert {r["value"]: r["tax_year"] for r in read_yearly_lines(spark, scratch).collect()} == {
+        "income_2018.csv": 2018, "17income.txt": 2017, "98income.csv": 1998, "y2016.csv.gz": 2016}
+    assert {r["tax_year"] for r in read_yearly_lines(spark, f"{scratch}/", r"/[^/]*?(\d\d)[^/]*$").collect()} == {2020, 2017, 1998}
+    with open(f"{scratch}/notes.txt", "w") as file:
+        file.write("1\n")
+    with pytest.raises(Exception, match="no tax year in the name of"):
+        read_yearly_lines(spark, scratch).collect()
+
+
+@pytest.mark.parametrize("name", sorted(chosen.ANALYSES))
+def test_every_analysis_takes_another_year(spark, name):
+    income, listings = _tables(spark)
+    parameters = {"year": 2019} if "year" in inspect.signature(chosen.ANALYSES[name][0]).parameters else {}
+    found = chosen.run_chosen_analyses(income, listings, [chosen.Request(name, parameters)])
+    assert found.columns == ["request", "query", "zipcode", "state", "value"] and found.count() > 0
+
+
 def test_replacing_a_year_leaves_the_others(spark, scratch):
     loaded, lines = read_table(spark, data_dir("odd"), "agi_zip"), read_table(spark, data_dir("odd"), "agi_lines")
     space = TableSpace(f"{scratch}/tables", "replace_year_test")
