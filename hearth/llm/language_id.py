@@ -28,16 +28,29 @@ UNKNOWN = "und"
 
 
 def codewords(n: int, most_bits: int = 31) -> np.ndarray:
-    """A row of -1 and 1 per class.  Up to ``most_bits`` columns that all split the classes differently;
-    for many classes, columns come from a seeded draw that keeps the rows far apart."""
+    """A row of -1 and 1 per class.  Every column splits the classes, and differently from all others.
+
+    Few classes get all columns there are.  For many, columns that split them in halves are
+    drawn with a seed, and of several draws the one whose closest rows are farthest apart is taken.
+    """
     if n < 2:
         return np.ones((n, 0))
     if 2 ** (n - 1) - 1 <= most_bits:
         columns = [(1, *rest) for rest in product((1, -1), repeat=n - 1) if -1 in rest]
         return np.array(columns, float).T
-    rng = np.random.default_rng(5)
-    draws = [rng.choice([-1.0, 1.0], (n, most_bits)) for _ in range(200)]
-    return max(draws, key=lambda code: (code.shape[1] - np.abs(code @ code.T - np.eye(n) * 2 * most_bits)).min())
+    rng, halves = np.random.default_rng(5), np.where(np.arange(n) < n // 2, -1.0, 1.0)
+
+    def draw() -> np.ndarray:
+        columns: set[tuple[float, ...]] = set()
+        while len(columns) < most_bits:
+            column = rng.permutation(halves)
+            columns.add(tuple(column * column[0]))
+        return np.array(sorted(columns)).T
+
+    def closest(code: np.ndarray) -> float:
+        return -(code @ code.T - np.diag(np.full(n, np.inf))).max()
+
+    return max((draw() for _ in range(200)), key=closest)
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from hearth.llm.language_id import LanguageModel, codewords, language_ids
 from hearth.llm.quality import OrdinalModel, grades
@@ -13,10 +14,12 @@ TONGUES = {"aa": WORDS, "bb": [w[::-1] + "o" for w in WORDS], "cc": ["x" + w[1:]
 
 
 def test_codewords_differ_in_several_bits():
-    for n in (3, 4, 5, 12):
+    for n in range(2, 41):
         code = codewords(n)
         differ = (code[:, None, :] != code[None, :, :]).sum(axis=2)
-        assert (differ + np.eye(n) * 99).min() >= 2
+        assert (differ + np.eye(n) * 99).min() >= (8 if n > 6 else 2 if n > 2 else 1)
+        # No column is constant, and none repeats another or its opposite.
+        assert (np.abs(code.sum(axis=0)) < n).all() and len({tuple(c * c[0]) for c in code.T}) == code.shape[1]
     assert codewords(1).shape == (1, 0)
 
 
@@ -35,6 +38,17 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language_ids(docs, single).collect()} == {"aa"}
 
 
+@pytest.mark.parametrize("n", [2, 7, 8, 9, 40])
+def test_many_languages_are_told_apart(spark, n):
+    # Made-up tongues: each writes the same words with endings of its own.
+    endings = [a + b for a in "aeiouyx" for b in "bdfghk"][:n]
+    texts = [(i, " ".join(w[:4] + endings[i % n] for w in prose(i, 40).split()), endings[i % n]) for i in range(12 * n)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    model = LanguageModel.learn(docs.where(f"doc_id < {8 * n}"), id_column="doc_id", text_column="text", lang_column="lang")
+    found = {r["doc_id"]: r for r in language_ids(docs, model).collect()}
+    assert np.isfinite(model.weights).all() and all(found[i]["lang_pred"] == lang and 0 <= found[i]["score"] <= 1 for i, _, lang in texts)
+
+
 def test_grades_are_ordered(spark):
     def text(i):
         """Made-up texts: the lower the grade, the more words are doubled or carry signs."""
