@@ -86,7 +86,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the mix takes of every document when sources weigh 5, 2 and 1 in turn."""
     documents = _table(spark, data_dir, "documents")
-    return mix.mix_sources(documents, mix.cyclic_weights(documents, (5, 2, 1)))
+    mixed = mix.mix_sources(documents, mix.cyclic_weights(documents, (5, 2, 1)))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "finish")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
