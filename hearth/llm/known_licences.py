@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from pathlib import Path
 
 # Names that notices give to a licence.
@@ -47,11 +46,6 @@ _END = "END OF TERMS AND CONDITIONS"
 _BSD_HOLDER = [("the University", "the copyright holder"), ("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND"), ("THE REGENTS OR", "THE COPYRIGHT HOLDER OR")]
 
 
-def _copies(text: str) -> set[str]:
-    """The text as it is, with one line per paragraph, and on a single line."""
-    return {text, "\n\n".join(" ".join(part.split()) for part in re.split(r"\n\s*\n", text)), " ".join(text.split())}
-
-
 def whole_licences() -> list[tuple[str, str]]:
     """Pairs of licence and text for whole licences, in the forms in which works usually hold them."""
     found = [(licence, text) for licence in ("MIT", "ISC") for text in TEXTS[licence]]
@@ -65,7 +59,7 @@ def whole_licences() -> list[tuple[str, str]]:
             for named, general in _BSD_HOLDER:
                 text = text.replace(named, general)
             found += [(path.stem, text), (path.stem, text.replace("All rights reserved.", ""))]
-    return [(licence, copy) for licence, text in found for copy in sorted(_copies(text))]
+    return found
 
 
 def known_texts() -> list[tuple[str, str]]:

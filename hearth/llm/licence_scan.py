@@ -24,6 +24,7 @@ _COPYRIGHT_NOTICE = (
 # Spellings that mean the same, as patterns over lower-case text, and what they become.
 _EQUIVALENT = [
     (r"\blicenc(e[ds]?|ing)\b", "licens$1"),
+    (r"\bhttps://", "http://"),
     (r"\bv(?:ersion|er\.?)? ?(?=[0-9])", "version "),
     (r"\b(?:this (?:work|software|document|file|project) is )?(?:released|licensed|distributed|made available|available|published) under (?:the terms of )?(?:the |a |an )?", "licensed under "),
 ]
@@ -37,14 +38,18 @@ def canonical(text: Column) -> Column:
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
 
 
+def canonical_whole(text: Column) -> Column:
+    """The canonical form of a text as a whole, the same however its lines are broken."""
+    return F.trim(canonical(F.trim(F.regexp_replace(text, r"\s+", " "))))
+
+
 def _digest(canonical_text: Column) -> Column:
     return F.xxhash64(F.md5(canonical_text), F.length(canonical_text))
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
     """``licence`` and ``digest`` of known texts, given as ``licence`` and ``text``."""
-    whole = F.trim(F.regexp_replace(canonical(F.col("text")), r"\s+", " "))
-    return known.select(_digest(whole).alias("digest"), "licence").groupBy("digest").agg(F.min("licence").alias("licence"))
+    return known.select(_digest(canonical_whole(F.col("text"))).alias("digest"), "licence").groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
 def licence_scan(
@@ -67,12 +72,11 @@ def licence_scan(
     if known is None:
         known = documents.sparkSession.createDataFrame(known_texts(), "licence string, text string")
     digests = licence_digests(known)
-    text = canonical(F.col(text_column).cast("string"))
-    docs = documents.select(F.col(id_column).alias("doc"), text.alias("text"))
+    text = F.col(text_column).cast("string")
+    docs = documents.select(F.col(id_column).alias("doc"), canonical(text).alias("text"), canonical_whole(text).alias("whole"))
     lines = F.transform(F.split("text", "\n"), lambda x: F.trim(x))
-    whole = F.trim(F.regexp_replace("text", r"\s+", " "))
     looked_up = docs.select("doc", F.explode(F.concat(
-        F.array(F.struct(F.lit(True).alias("whole"), _digest(whole).alias("digest"))),
+        F.array(F.struct(F.lit(True).alias("whole"), _digest(F.col("whole")).alias("digest"))),
         F.transform(F.array_distinct(F.filter(lines, lambda x: x != "")), lambda x: F.struct(F.lit(False).alias("whole"), _digest(x).alias("digest"))),
     )).alias("unit")).select("doc", "unit.*")
     found = looked_up.join(digests, "digest").groupBy("doc").agg(
