@@ -19,14 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.words import folded, mixed, slices, text_bytes
+from hearth.llm.words import folded, mixed, phrases, slices, split_words, text_bytes, words_in
 
 GRAM = 10
 EDIT_RATE = 0.08
 # Items sent to the tasks at a time, in bytes of text.
 BLOCK_BYTES = 4_000_000
+# Shared q-grams that a task counts at a time.
+MOST_HITS = 2_000_000
 _SLOT_BITS = 22
 
+
 def _grams(data: np.ndarray, q: int) -> np.ndarray:
     """A 64-bit key for the ``q`` bytes at each position (``q`` from 8 to 16)."""
     n = len(data) - q + 1
@@ -55,7 +58,7 @@ class ItemIndex:
 
     @classmethod
     def of(cls, ids: list, texts: list[str | None], q: int, edit_rate: float) -> ItemIndex:
-        """Index the items; those with fewer than ``q`` bytes have no q-gram and are never found."""
+        """Index the items; those with fewer than ``q`` bytes have no q-gram and are looked up whole."""
         data, bounds, _ = folded(pa.array(texts, pa.string()))
         plain = [data[a:b].tobytes().rstrip(b" ") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         lengths = np.array([len(x) for x in plain], np.int64)
@@ -73,6 +76,13 @@ class ItemIndex:
             np.concatenate([*(np.arange(len(x)) for x in found), np.zeros(0, np.int64)]).astype(np.int64)[order], slots, q)
 
 
+    def postings(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Everywhere that the keys at ``places`` stand in items: the items, the positions, and which of ``places`` each is of."""
+        counts = self.first[places + 1] - self.first[places]
+        at = np.arange(counts.sum()) + np.repeat(self.first[places] - np.cumsum(counts) + counts, counts)
+        return self.items[at], self.places[at], np.repeat(np.arange(len(places)), counts)
+
+
 def _slot(keys: np.ndarray) -> np.ndarray:
     return mixed(keys) >> np.uint64(64 - _SLOT_BITS)
 
@@ -110,40 +120,50 @@ def _leaks(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, int, int,
     row = np.searchsorted(bounds, at, side="right") - 1
     good = (index.keys[place] == keys[at]) & (at + index.q <= bounds[row + 1])
     at, place, row = at[good], place[good], row[good]
-    counts = index.first[place + 1] - index.first[place]
-    total = int(counts.sum())
-    if not total:
+    if not len(at):
         return []
-    posting = np.arange(total) + np.repeat(index.first[place] - np.cumsum(counts) + counts, counts)
-    item, row = index.items[posting], np.repeat(row, counts)
-    diagonal = np.repeat(at, counts) - bounds[row] - index.places[posting]
-    # An item needs enough shared q-grams in the text as a whole before bands matter.
-    pair = row * len(index.ids) + item
-    often = np.unique(pair, return_inverse=True, return_counts=True)
-    good = often[2][often[1]] >= index.needed[item]
-    item, row, diagonal, pair = item[good], row[good], diagonal[good], pair[good]
-    if not len(item):
-        return []
-    width = index.budgets[item] + 1
+    # An item needs enough shared q-grams in the text as a whole before bands matter.  A q-gram that a text
+    # repeats is looked up once here, with its number.
+    keys, times = np.unique(row * len(index.keys) + place, return_counts=True)
+    item, _, source = index.postings(keys % len(index.keys))
+    pairs, which = np.unique((keys // len(index.keys))[source] * len(index.ids) + item, return_inverse=True)
+    shared = np.bincount(which, times[source])
+    pairs = pairs[shared >= index.needed[pairs % len(index.ids)]]
     shift = max(len(x) for x in index.texts)
-    band = (diagonal + shift) // width + 1
-    span = int(band.max()) + 2
-    bands, counts = np.unique(np.concatenate([pair * span + band, pair * span + band - 1]), return_counts=True)
-    item = bands // span % len(index.ids)
-    bands = bands[counts >= index.needed[item]]
+    span = (int(np.diff(bounds).max()) + shift) + 3
+    found = [np.zeros((2, 0), np.int64)]
+    # Shared q-grams are counted by band in pieces, however often text and item repeat them.
+    ends = np.cumsum(index.first[place + 1] - index.first[place])
+    cuts = np.searchsorted(ends, np.arange(0, ends[-1], MOST_HITS), side="right") if len(pairs) else np.zeros(0, np.int64)
+    for start, stop in zip(cuts, [*cuts[1:], len(at)]):
+        item, inside, source = index.postings(place[start:stop])
+        source = source + start
+        pair = row[source] * len(index.ids) + item
+        good = pairs[np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)] == pair
+        item, pair, source = item[good], pair[good], source[good]
+        band = (at[source] - bounds[row[source]] - inside[good] + shift) // (index.budgets[item] + 1) + 1
+        found.append(np.stack(np.unique(np.concatenate([pair * span + band, pair * span + band - 1]), return_counts=True)))
+    bands, which = np.unique(np.concatenate([x[0] for x in found]), return_inverse=True)
+    counts = np.bincount(which, np.concatenate([x[1] for x in found]), len(bands))
+    bands = bands[counts >= index.needed[bands // span % len(index.ids)]]
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
+    last, aligned = None, None
     for row, item, band in zip(*(x.tolist() for x in (bands // span // len(index.ids), bands // span % len(index.ids), bands % span)), strict=True):
+        if best.get((row, item), (1,))[0] == 0:
+            # Bands come in order, so the first exact match is the one reported.
+            continue
         budget, wanted = int(index.budgets[item]), index.texts[item]
         low = (band - 1) * (budget + 1) - shift
         high = low + 2 * (budget + 1) - 1
         begin = int(bounds[row])
         text = data[begin + max(0, low - budget) : min(int(bounds[row + 1]), begin + high + budget + len(wanted))].tobytes()
         offset = max(0, low - budget)
-        exact = text.find(wanted)
-        if exact >= 0:
-            found = 0, exact + len(wanted)
-        else:
-            found = edits_in_band(wanted, text, low - budget - offset, high + budget - offset, budget)
+        # A text that repeats itself looks the same in many bands in a row.
+        if (window := (item, low - offset, text)) != last:
+            last, exact = window, text.find(wanted)
+            aligned = (0, exact + len(wanted)) if exact >= 0 else edits_in_band(
+                wanted, text, low - budget - offset, high + budget - offset, budget)
+        found = aligned
         if found and (found[0], found[1]) < best.get((row, item), (budget + 1, 0, 0))[:2]:
             end = begin + offset + found[1]
             start = max(begin, end - len(wanted))
@@ -151,6 +171,32 @@ def _leaks(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, int, int,
     return [(row, item, *found) for (row, item), found in best.items()]
 
 
+def _short_leaks(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
+    """The first place where the words of each item shorter than a q-gram stand in each text, as ``_leaks`` gives it."""
+    short = {text: [] for text in index.texts if 0 < len(text) < index.q}
+    if not short:
+        return []
+    for item, text in enumerate(index.texts):
+        if text in short:
+            short[text].append(item)
+    data, bounds, origin = folded(texts)
+    original, words, found = text_bytes(texts)[1], words_in(data, bounds), []
+    hashes = words.hashes() if len(data) else np.zeros(0, np.uint64)
+    for n in {text.count(b" ") + 1 for text in short}:
+        wanted = [text for text in short if text.count(b" ") + 1 == n]
+        own = split_words(pa.array([text.decode("utf-8", "replace") for text in wanted]))
+        runs, at = phrases(hashes, words.offsets, n)
+        hit = np.isin(runs, phrases(own.hashes(), own.offsets, n)[0])
+        seen = set()
+        for first in at[hit].tolist():
+            start, end = int(words.starts[first]), int(words.ends[first + n - 1])
+            row, text = int(np.searchsorted(bounds, start, side="right")) - 1, data[start:end].tobytes()
+            if text in short and (row, text) not in seen:
+                seen.add((row, text))
+                found += [(row, item, 0, int(origin[start] - original[row]), int(origin[end - 1] + 1 - original[row])) for item in short[text]]
+    return found
+
+
 def benchmark_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -169,8 +215,9 @@ def benchmark_leaks(
     ``start_byte`` and ``end_byte``, about where the best match lies in the
     text's UTF-8 bytes.  Letter case, punctuation and white space do not count.
 
-    Null and empty texts hold nothing, and neither do items that are null or
-    shorter than ``gram`` bytes.  Repeated documents and items each get their
+    Items shorter than ``gram`` bytes are found where their words stand unchanged.
+
+    Null and empty texts hold nothing, and neither do null and empty items.  Repeated documents and items each get their
     own rows; a null id stays null.  Other columns are ignored.
     """
     docs = documents.select(F.col(id_column).alias("doc"), F.col(text_column).cast("string").alias("text"))
@@ -186,8 +233,9 @@ def benchmark_leaks(
         def over(batches):
             for batch in batches:
                 ids, texts = batch.column(0), batch.column(1)
-                for start, stop in slices(texts) if len(index.keys) else ():
-                    if found := _leaks(index, texts.slice(start, stop - start)):
+                for start, stop in slices(texts):
+                    part = texts.slice(start, stop - start)
+                    if found := (_leaks(index, part) if len(index.keys) else []) + _short_leaks(index, part):
                         row, item, edits, first, last = zip(*found, strict=True)
                         yield pa.RecordBatch.from_arrays([
                             ids.take(pa.array([start + i for i in row])), pa.array([index.ids[i] for i in item], item_type),

@@ -60,6 +60,42 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert benchmark_leaks(table(spark, texts), bench.where("item_id > 49")).count() == 0
 
 
+def test_leaks_equal_a_comparison_of_all_pairs(spark):
+    """Short texts and items that repeat themselves, each pair aligned in full."""
+    rng = random.Random(6)
+    items = {i: rng.choice(["ab", "ba ", "abc d"]) * rng.randrange(8, 20) + prose(i, 2) for i in range(12)} | {20: "zz", 21: "tiny bit"}
+    texts = {i: f"{prose(i, 3)} {_typos(items[i % 12], rng.randrange(6), i)} {prose(i + 1, 2)}" for i in range(60)} | {70: "A tiny, bit!", 71: "tiny bits", 72: "zzz"}
+    found = {(r["doc_id"], r["item_id"]): r["edits"] for r in benchmark_leaks(table(spark, texts), spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()}
+
+    def plain(text):
+        return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
+
+    expected = {}
+    for i, item in items.items():
+        wanted = plain(item)
+        budget = max(0, min(int(len(wanted) * 0.08), (len(wanted) - 10) // 10))
+        for j, text in texts.items():
+            edits = _edits(wanted, plain(text)) if len(wanted) >= 10 else 99 * (f" {wanted} " not in f" {plain(text)} ")
+            if edits <= budget:
+                expected[j, i] = edits
+    assert found == expected and (70, 21) in found
+
+
+def test_long_repetitive_texts_are_searched_in_bounded_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from hearth.llm.benchmark_leaks import ItemIndex, _leaks
+
+    index = ItemIndex.of([1, 2], ["0" * 200, "0" * 150 + "1" * 50], 10, 0.08)
+    tracemalloc.start()
+    found = _leaks(index, pa.array(["0" * 400_000]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(0, 0, 0, 0, 200)] and peak < 600_000_000
+
+
 def _vectors(spark, rows):
     return spark.createDataFrame(rows, "vec_id long, embedding array<float>, rank int")
 
