@@ -9,6 +9,8 @@ a line of their own.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,26 +23,36 @@ _COPYRIGHT_NOTICE = (
     r"|^[^\p{L}\p{N}\n]*(?-i:Copyright[ \t]+(?=(?:by |[Tt]he )*\p{Lu})))"
     r"[^\n]*?(?:(?<!\b\p{L}|\b(?:co|dr|jr|mr|ms|sr|st))\.(?=\s|$)"
     r"|(?=\b(?:all rights reserved|permission (?:is hereby|to use)|redistribution and use|(?:released|licen[cs]ed|distributed|available|published) under)\b)|$)")
-# Spellings that mean the same, as patterns over lower-case text, and what they become.
+# Signs in lower-case text without which there is no such notice.
+_COPYRIGHT_SIGNS = ["copyright", "(c)", "©"]
+# Spellings that mean the same: a sign that all of them hold, a pattern over lower-case text, and what they become.
 _EQUIVALENT = [
-    (r"\blicenc(e[ds]?|ing)\b", "licens$1"),
-    (r"\bhttps://", "http://"),
-    (r"\bv(?:ersion|er\.?)? ?(?=[0-9])", "version "),
-    (r"\b(?:this (?:work|software|document|file|project) is )?(?:released|licensed|distributed|made available|available|published) under (?:the terms of )?(?:the |a |an )?", "licensed under "),
+    ("licenc", r"\blicenc(e[ds]?|ing)\b", "licens$1"),
+    ("https://", r"\bhttps://", "http://"),
+    ("v", r"\bv(?:ersion|er\.?)? ?(?=[0-9])", "version "),
+    ("under", r"\b(?:this (?:work|software|document|file|project) is )?(?:released|licensed|distributed|made available|available|published) under (?:the terms of )?(?:the |a |an )?", "licensed under "),
 ]
 
 
-def canonical(text: Column) -> Column:
-    """Lower case, no copyright notices, one spelling, and one space for punctuation and blanks; line breaks stay."""
-    text = F.lower(F.regexp_replace(text, _COPYRIGHT_NOTICE, ""))
-    for pattern, spelling in _EQUIVALENT:
-        text = F.regexp_replace(text, pattern, spelling)
-    return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+def canonical(rows: DataFrame, column: str) -> DataFrame:
+    """Rows with a text column in lower case, without copyright notices, in one spelling, and with one
+    space for punctuation and blanks; line breaks stay.
+
+    A costly pattern only runs on texts that hold its sign.
+    """
+    text = F.col(column)
+    signs = reduce(Column.__or__, [F.col("_small").contains(sign) for sign in _COPYRIGHT_SIGNS])
+    rows = rows.withColumn("_small", F.lower(text)).withColumn(
+        column, F.when(signs, F.lower(F.regexp_replace(text, _COPYRIGHT_NOTICE, ""))).otherwise(F.col("_small"))).drop("_small")
+    for sign, pattern, spelling in _EQUIVALENT:
+        rows = rows.withColumn(column, F.when(text.contains(sign), F.regexp_replace(text, pattern, spelling)).otherwise(text))
+    return rows.withColumn(column, F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "))
 
 
-def canonical_whole(text: Column) -> Column:
-    """The canonical form of a text as a whole, the same however its lines are broken."""
-    return F.trim(canonical(F.trim(F.regexp_replace(text, r"\s+", " "))))
+def canonical_whole(rows: DataFrame, column: str) -> DataFrame:
+    """Rows with a text column in canonical form as a whole, the same however its lines are broken."""
+    rows = canonical(rows.withColumn(column, F.trim(F.regexp_replace(column, r"\s+", " "))), column)
+    return rows.withColumn(column, F.trim(column))
 
 
 def _digest(canonical_text: Column) -> Column:
@@ -49,7 +61,7 @@ def _digest(canonical_text: Column) -> Column:
 
 def licence_digests(known: DataFrame) -> DataFrame:
     """``licence`` and ``digest`` of known texts, given as ``licence`` and ``text``."""
-    return known.select(_digest(canonical_whole(F.col("text"))).alias("digest"), "licence").groupBy("digest").agg(F.min("licence").alias("licence"))
+    return canonical_whole(known.select("licence", "text"), "text").select(_digest(F.col("text")).alias("digest"), "licence").groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
 def licence_scan(
@@ -73,7 +85,7 @@ def licence_scan(
         known = documents.sparkSession.createDataFrame(known_texts(), "licence string, text string")
     digests = licence_digests(known)
     text = F.col(text_column).cast("string")
-    docs = documents.select(F.col(id_column).alias("doc"), canonical(text).alias("text"), canonical_whole(text).alias("whole"))
+    docs = canonical(canonical_whole(documents.select(F.col(id_column).alias("doc"), text.alias("text"), text.alias("whole")), "whole"), "text")
     lines = F.transform(F.split("text", "\n"), lambda x: F.trim(x))
     looked_up = docs.select("doc", F.explode(F.concat(
         F.array(F.struct(F.lit(True).alias("whole"), _digest(F.col("whole")).alias("digest"))),
