@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearth.llm.components import kept
 from hearth.llm.words import folded, mixed, phrases, slices, split_words, text_bytes, words_in
 
 GRAM = 10
@@ -248,5 +249,6 @@ def benchmark_leaks(
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).orderBy("item", "text").collect()
         index = ItemIndex.of([r["item"] for r in rows], [r["text"] for r in rows], gram, edit_rate)
-        found.append(docs.mapInArrow(search(index), schema))
+        # Finished before the next block is read, so one block at a time lies in memory.
+        found.append(kept(docs.mapInArrow(search(index), schema)))
     return reduce(DataFrame.union, found).withColumnsRenamed({"doc": id_column, "item": item_id_column})

@@ -13,6 +13,7 @@ brings all to the same length (queries get a zero there).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,8 @@ from hearth.llm.components import kept
 
 NEIGHBOURS = 20
 RECALL = 0.97
-# Vectors the centroids and the ratio are fitted on, vectors per list, and the most lists.
+# Vectors the centroids and the ratio are fitted on (four per list, if that is more), vectors per list, and the most
+# lists, whose centroids every task holds.
 SAMPLE = 10_000
 LIST_SIZE = 800
 MOST_LISTS = 8192
@@ -32,6 +34,10 @@ MOST_LISTS = 8192
 COPIES = 3
 COPY_RATIO = 1.03
 CHUNK = 4000
+# Distances between points and centroids that a task holds at once.
+MOST_DISTANCES = 4_000_000
+# Most clusters told apart at once when centroids are fitted.
+CLUSTERS = 1000
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -40,7 +46,17 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def balanced_centroids(points: np.ndarray, n: int, rounds: int = 12) -> np.ndarray:
-    """Centres of ``n`` clusters of about equal size: k-means in which full clusters look farther away."""
+    """Centres of ``n`` clusters of about equal size: k-means in which full clusters look farther away.
+
+    More than ``CLUSTERS`` are found in two levels: a few large clusters, each divided by its share of the points.
+    """
+    if n > CLUSTERS:
+        large = balanced_centroids(points, math.isqrt(n), rounds)
+        owner = np.concatenate([_distances(x, large).argmin(axis=1) for x in np.array_split(points, len(points) // 4096 + 1)])
+        order = np.argsort(owner, kind="stable")
+        ends = np.cumsum(np.bincount(owner, minlength=len(large)))
+        shares = np.diff(ends * n // len(points), prepend=0)
+        return np.concatenate([balanced_centroids(x, k, rounds) for x, k in zip(np.split(points[order], ends[:-1]), shares, strict=True) if k])
     rng = np.random.default_rng(3)
     centres = points[rng.choice(len(points), n, replace=False)]
     penalty = np.zeros(n)
@@ -75,6 +91,11 @@ class CentroidGraph:
 
     def search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """About the ``width`` centroids nearest to each point, nearest first, and their distances."""
+        parts = np.array_split(points, len(points) * len(self.centres) // MOST_DISTANCES + 1)
+        order, distance = zip(*[self._search(part, width) for part in parts], strict=True)
+        return np.concatenate(order), np.concatenate(distance)
+
+    def _search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         n, width = len(self.centres), min(width, len(self.centres))
         if width * 4 >= n:
             distance = _distances(points, self.centres)
@@ -135,7 +156,7 @@ class PostingIndex:
     def fit(cls, sample: np.ndarray, length: float, n_vectors: int, *, neighbours: int, recall: float, list_size: int) -> PostingIndex:
         """Fit centroids, and the ratio that reaches ``recall`` for queries drawn from the sample."""
         index = cls(CentroidGraph(np.zeros((1, sample.shape[1] + 1)), np.zeros((1, 1), int)), length, np.inf, 1, np.ones(1), 10 * neighbours)
-        n = max(1, min(MOST_LISTS, n_vectors // list_size, len(sample) // 4))
+        n = max(1, min(_lists(n_vectors, list_size), len(sample) // 4))
         if n == 1:
             return index
         index.graph = CentroidGraph.of(balanced_centroids(index.lifted(sample), n))
@@ -162,6 +183,10 @@ def _pairs(order: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return owner, order[owner, place]
 
 
+def _lists(n_vectors: int, list_size: int) -> int:
+    return min(MOST_LISTS, n_vectors // list_size)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
@@ -207,7 +232,7 @@ def nearest_vectors(
     distinct = kept(rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= neighbours + 1)
                     .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     n = distinct.count()
-    sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()
+    sample = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(max(SAMPLE, 4 * _lists(n, list_size))).toArrow()
     index = PostingIndex.fit(_matrix(sample["vector"].combine_chunks()), float(np.sqrt(size["square"])), n,
                              neighbours=neighbours, recall=recall, list_size=list_size)
 

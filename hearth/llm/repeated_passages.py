@@ -74,15 +74,15 @@ def repeated_passages(
     ``keep_spacing``, followed by the white space they had.
 
     Null and empty texts have no words.  Rows that share an id count as one
-    document's parts: they do not repeat each other.  Rows without an id count
-    as one document before all others.  Of the other columns, those named in
-    ``carry`` are returned as they are, in a struct ``carried``.
+    document's parts: they do not repeat each other.  Rows without an id have no
+    place among the others: they stay whole and cut nothing elsewhere.  Of the
+    other columns, those named in ``carry`` are returned as they are, in a struct
+    ``carried``.
     """
-    docs = documents.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63))).alias("doc"),
-        F.struct(F.col(id_column).isNull().alias("no_id"), *[F.col(f"`{c}`") for c in carry or []]).alias("rest"),
-        F.col(text_column).cast("string").alias("text"),
-    )
+    every = documents.select(
+        F.col(id_column).cast("long").alias("doc"), F.struct(*[F.col(f"`{c}`") for c in carry or [id_column]]).alias("rest"),
+        F.col(text_column).cast("string").alias("text"))
+    docs = every.where("doc IS NOT NULL")
     rest = docs.schema["rest"].dataType
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(size / block_bytes))
@@ -102,11 +102,11 @@ def repeated_passages(
 
     def ask(key, table):
         distinct = _block_phrases(_in_order(table), window)[0]
-        cuts = np.searchsorted(part_of(distinct), np.arange(n_blocks + 1))
-        parts = [i for i in range(n_blocks) if cuts[i] < cuts[i + 1]]
+        parts, cuts = np.unique(part_of(distinct), return_index=True)
+        cuts = [*cuts.tolist(), len(distinct)]
         return pa.table({
-            "part": pa.array(parts, pa.int64()), "block": pa.array([key[0].as_py()] * len(parts), pa.int64()),
-            "hashes": pa.array([distinct[cuts[i] : cuts[i + 1]].tobytes() for i in parts], pa.binary()),
+            "part": pa.array(parts.astype(np.int64)), "block": pa.array([key[0].as_py()] * len(parts), pa.int64()),
+            "hashes": pa.array([distinct[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
         })
 
     def answer(table):
@@ -125,19 +125,24 @@ def repeated_passages(
     def parse(_, texts, answers):
         texts = _in_order(texts)
         distinct, index, places, repeated = _block_phrases(texts, window)
-        cuts = np.searchsorted(part_of(distinct), np.arange(n_blocks + 1))
+        parts, cuts = np.unique(part_of(distinct), return_index=True)
+        cuts = [*cuts.tolist(), len(distinct)]
         seen = np.zeros(len(distinct), bool)
-        for part, bits in zip(answers["part"].to_pylist(), answers["seen"], strict=True):
-            n = cuts[part + 1] - cuts[part]
-            seen[cuts[part] : cuts[part + 1]] = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=n)
+        for at, bits in enumerate(answers.sort_by("part")["seen"]):
+            seen[cuts[at] : cuts[at + 1]] = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=cuts[at + 1] - cuts[at])
         return _cut(texts, places[repeated | seen[index]] if len(index) else places, window, keep_spacing)
 
+    def whole(batches):
+        for batch in batches:
+            yield from _cut(pa.Table.from_batches([batch]), np.zeros(0, np.int64), window, keep_spacing).to_batches()
+
     questions = blocks.groupBy("block").applyInArrow(ask, "part long, block long, hashes binary")
     answers = questions.groupBy("part").applyInArrow(answer, "block long, part long, seen binary")
-    parsed = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(parse, StructType.fromDDL(PARSED).add("rest", rest))
-    doc = F.when(~F.col("rest.no_id"), F.col("doc"))
-    carried = [F.struct(*[F.col("rest").getField(c).alias(c) for c in carry]).alias("carried")] if carry else []
-    return parsed.select(doc.alias(id_column), "n_words", "n_removed", "factors", "kept_text", *carried)
+    result = StructType.fromDDL(PARSED).add("rest", rest)
+    parsed = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(parse, result)
+    parsed = parsed.union(every.where("doc IS NULL").mapInArrow(whole, result))
+    carried = [F.col("rest").alias("carried")] if carry else []
+    return parsed.select(F.col("doc").alias(id_column), "n_words", "n_removed", "factors", "kept_text", *carried)
 
 
 def _cut(texts: pa.Table, found: np.ndarray, window: int, keep_spacing: bool) -> pa.Table:

@@ -7,7 +7,9 @@ advance at the same pace towards their targets, and the queue is cut where the
 total budget is spent.  Sources that must repeat join the queue once per pass.
 
 Running sums over a source are taken in slices of the shuffled order, so a
-source with most of the rows is spread over many tasks.
+source with most of the rows is spread over many tasks.  There are about as many
+slices as rows in a slice, so neither grows in proportion to the documents.  The
+number of slices does not change the mix.
 """
 
 from __future__ import annotations
@@ -22,9 +24,6 @@ from hearth.llm.components import kept
 WORD = r"[^\x20\x09-\x0D]+"
 BUDGET = 1.5
 MAX_PASSES = 2
-# Slices of each source's shuffled order, and bins of virtual time.
-SLICES = 1024
-BINS = 8192
 
 
 def word_count(text: Column) -> Column:
@@ -88,8 +87,11 @@ def mix_sources(
         raise ValueError("the budget asks for more passes than max_passes allows")
     sized = kept(documents.select(
         F.col(id_column).alias("doc"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"),
-        F.xxhash64(F.col(id_column).cast("string"), F.lit(seed)).alias("turn")))
-    sized = sized.withColumn("slice", F.pmod("turn", F.lit(SLICES)))
+        F.shiftrightunsigned(F.xxhash64(F.col(id_column).cast("string"), F.lit(seed)), 1).alias("turn")))
+    rows, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    n_slices = math.isqrt(rows) + 1
+    # Turns have 63 bits; slices are equal ranges of them.
+    sized = sized.withColumn("slice", F.shiftright(F.shiftright("turn", 32) * n_slices, 31))
 
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -115,8 +117,8 @@ def mix_sources(
 
     passes = (queued.where("size > 0 AND target > 0")
               .withColumn("finish", F.explode(F.array(*[finish(i) for i in range(max_passes)])))
-              .where("finish < 2").select("size", "finish", F.floor(F.col("finish") * BINS).alias("bin")))
-    spent = (sized.agg(F.sum("size")).first()[0] or 0) * budget
+              .where("finish < 2").select("size", "finish", F.floor(F.col("finish") * n_slices).alias("bin")))
+    spent = words * budget
     bins = passes.groupBy("bin").agg(F.sum("size").alias("words"))
     bins = bins.withColumn("upto", F.sum("words").over(Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)))
     last = bins.where(F.col("upto") > spent).orderBy("bin").first()
@@ -125,7 +127,7 @@ def mix_sources(
         upto = F.sum("size").over(Window.partitionBy("bin").orderBy("finish").rangeBetween(Window.unboundedPreceding, 0))
         edge = passes.where(F.col("bin") == last["bin"]).withColumn("upto", upto)
         fits = edge.where(F.col("upto") <= spent - (last["upto"] - last["words"])).agg(F.max("finish")).first()[0]
-        end = fits if fits is not None else math.nextafter(last["bin"] / BINS, 0)
+        end = fits if fits is not None else math.nextafter(last["bin"] / n_slices, 0)
     taken = sum((F.when(finish(i) <= end, F.col("size")).otherwise(0) for i in range(max_passes)), F.lit(0))
     return queued.select(
         F.col("doc").alias(id_column), "source", "size", "source_size", "target",

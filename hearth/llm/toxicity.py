@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm.components import kept
-from hearth.llm.words import folded, mixed, phrases, slices, words_in
+from hearth.llm.words import Words, folded, mixed, phrases, slices, words_in
 
 # Labelled documents to learn from: at most about so many of each label, chosen by a hash of their id.
 EXAMPLES_PER_LABEL = 15_000
@@ -70,12 +70,12 @@ def terms(texts: pa.Array, slots: np.ndarray | None = None) -> tuple[np.ndarray,
 
 
 def _text_key(texts: pa.Array) -> np.ndarray:
-    """The least hash over a text's five-word phrases, which near copies mostly share."""
+    """The least hash over a text's five-word phrases, which near copies mostly share; of a shorter text, its words' hash."""
     data, bounds, _ = folded(texts)
     words = words_in(data, bounds)
     found, at = phrases(words.hashes(), words.offsets, 5)
     owner = np.searchsorted(words.offsets, at, side="right") - 1
-    keys = mixed(np.arange(len(texts), dtype=np.uint64) + np.uint64(len(data)))
+    keys = mixed(_bags(words))
     full, first = np.unique(owner, return_index=True)
     if len(full):
         keys[full] = np.minimum.reduceat(found, first)
@@ -85,9 +85,12 @@ def _text_key(texts: pa.Array) -> np.ndarray:
 def _word_bags(texts: pa.Array) -> np.ndarray:
     """A hash of each text's folded words and how often each occurs, whatever their order; 0 without words."""
     data, bounds, _ = folded(texts)
-    words = words_in(data, bounds)
+    return _bags(words_in(data, bounds)).view(np.int64)
+
+
+def _bags(words: Words) -> np.ndarray:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(words.hashes()), dtype=np.uint64)])
-    return (sums[words.offsets[1:]] - sums[words.offsets[:-1]]).view(np.int64)
+    return sums[words.offsets[1:]] - sums[words.offsets[:-1]]
 
 
 @dataclass

@@ -103,3 +103,13 @@ def test_neighbours_equal_a_full_comparison():
         full = matrix[:, term] @ weight
         found, cosine = index.neighbours(term, weight, 15)
         assert np.allclose(cosine, np.sort(full)[::-1][:15]) and np.allclose(full[found], cosine)
+
+
+def test_short_examples_are_copies_only_if_their_words_are_equal():
+    import pyarrow as pa
+
+    from hearth.llm.toxicity import _text_key
+
+    texts = [f"word{i} again" for i in range(300)]
+    keys = _text_key(pa.array(texts))
+    assert len(set(keys.tolist())) == 300 and (_text_key(pa.array(["other", *texts]))[1:] == keys).all()

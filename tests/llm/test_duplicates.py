@@ -93,6 +93,12 @@ def test_repeated_passages_match_brute_force(spark, block_bytes):
     assert all(sum(f["words"] for f in r["factors"]) == r["n_removed"] for r in found)
 
 
+def test_rows_without_an_id_stay_whole_and_cut_nothing(spark):
+    rows = [(None, prose(1, 20)), (None, prose(1, 20)), (None, prose(2, 20)), (1, prose(1, 20)), (2, prose(1, 20)), (3, prose(2, 20))]
+    found = repeated_passages(table(spark, rows), block_bytes=100).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in found) == [(0, 0), (0, 0), (0, 0), (1, 0), (2, 20), (3, 0)]
+
+
 def test_repeated_passages_keep_spacing_and_other_columns(spark):
     long = prose(1, 20)
     rows = [(1, long), (2, f"new \n\n words {long}"), (None, None), (3, "a\tb")]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from hearth.llm.benchmark_leaks import benchmark_leaks, edits_in_band
-from hearth.llm.nearest_vectors import CentroidGraph, nearest_vectors
+from hearth.llm.nearest_vectors import CentroidGraph, balanced_centroids, nearest_vectors
 from hearth.llm.source_mix import cyclic_weights, mix_sources
 from tests.llm.texts import ODD, prose, table
 
@@ -134,6 +134,14 @@ def test_recall_with_many_lists(spark):
     assert hits / 2000 >= 0.9
 
 
+def test_many_centroids_are_fitted_in_two_levels(monkeypatch):
+    monkeypatch.setattr("hearth.llm.nearest_vectors.CLUSTERS", 50)
+    points = np.random.default_rng(5).normal(size=(4000, 4))
+    centres = balanced_centroids(points, 700)
+    sizes = np.bincount(((points[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1), minlength=700)
+    assert centres.shape == (700, 4) and np.isfinite(centres).all() and sizes.max() < 40
+
+
 def test_graph_search_finds_near_centroids():
     centres = np.random.default_rng(3).normal(size=(600, 8))
     points = centres[:50] + 0.01
