@@ -87,10 +87,18 @@ def test_repeated_passages_match_brute_force(spark, block_bytes):
     shared = prose(50, 30)
     texts = {**ODD, 6: "long " * 3000} | {i: prose(i, 40) for i in range(10, 30)}
     texts |= {30 + i: f"{prose(i, 5)} {shared} {prose(90 + i, 4)}\n{' '.join(shared.split()[i : i + 13])}" for i in range(9)}
-    texts |= {60: texts[12], 61: texts[12] + " " + texts[13]}
+    texts |= {60: texts[12], 61: texts[12] + " " + texts[13], 62: "long " * 500, 63: f"{texts[14]} {prose(99, 3)} {texts[12]}"}
     found = repeated_passages(table(spark, texts), block_bytes=block_bytes).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in found} == _cut(texts, 13)
     assert all(sum(f["words"] for f in r["factors"]) == r["n_removed"] for r in found)
+    words = {i: _words(t) for i, t in texts.items()}
+    for r in found:
+        for f in r["factors"]:
+            copy = words[f["source"]][f["source_start"] : f["source_start"] + f["words"]]
+            assert f["source"] < r["doc_id"] and copy == words[r["doc_id"]][f["start"] : f["start"] + f["words"]]
+    factors = {r["doc_id"]: [tuple(f) for f in r["factors"]] for r in found}
+    assert factors[61] == [(0, 40, 12, 0), (40, 40, 13, 0)] and factors[63] == [(0, 40, 14, 0), (43, 40, 12, 0)]
+    assert len(factors[62]) <= 500 / 13 + 1
 
 
 def test_rows_without_an_id_stay_whole_and_cut_nothing(spark):
