@@ -24,6 +24,8 @@ BUCKET_BITS = 15
 # Labelled texts to learn from, about so many per language, chosen by a hash of their id.
 EXAMPLES_PER_LANGUAGE = 3000
 AMBIGUOUS_BELOW = 0.6
+# Standard errors by which a text must fall short of a language's own n-grams to be unlike it.
+UNLIKE_BEYOND = 3
 UNKNOWN = "und"
 
 
@@ -88,11 +90,17 @@ def _total(key, table):
 
 @dataclass
 class LanguageModel:
-    """Learned languages, their codewords, and a weight per n-gram bucket and bit."""
+    """Learned languages, their codewords, and a weight per n-gram bucket and bit.
+
+    ``usual`` and ``spread`` are the mean and deviation, over a language's own n-grams, of how
+    much an n-gram speaks for its codeword.
+    """
 
     languages: list[str]
     code: np.ndarray
     weights: np.ndarray
+    usual: np.ndarray
+    spread: np.ndarray
 
     @classmethod
     def learn(cls, examples: DataFrame, *, id_column: str, text_column: str, lang_column: str,
@@ -104,7 +112,7 @@ class LanguageModel:
         ).where("lang IS NOT NULL AND text IS NOT NULL")
         sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
         if not sizes:
-            return cls([], np.ones((0, 0)), np.zeros((1 << BUCKET_BITS, 0), np.float32))
+            return cls([], np.ones((0, 0)), np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0), np.zeros(0))
         shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 1e6 * per_language / n)])
         counted = (rows.where(F.col("draw") < shares[F.col("lang")]).select("lang", "text")
                    .mapInArrow(_count, "lang string, counts binary").groupBy("lang").applyInArrow(_total, "lang string, counts binary").collect())
@@ -113,12 +121,19 @@ class LanguageModel:
         shares = np.array([(x + 0.5) / (x.sum() + 0.5 * len(x)) for _, x in counted])
         code = codewords(len(languages))
         weights = [np.log(shares[bit > 0].mean(axis=0) / shares[bit < 0].mean(axis=0)) for bit in code.T]
-        return cls(languages, code, np.array(weights, np.float32).reshape(len(weights), 1 << BUCKET_BITS).T.copy())
+        weights = np.array(weights, np.float32).reshape(len(weights), 1 << BUCKET_BITS).T.copy()
+        speaks = code @ weights.T
+        usual = (shares * speaks).sum(axis=1)
+        return cls(languages, code, weights, usual, np.sqrt((shares * (speaks - usual[:, None]) ** 2).sum(axis=1)))
+
+    def decode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best language of each text, its share of belief, and whether the text is unlike every language.
 
-    def decode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The best language of each text and its share of belief; -1 and 0 for texts without a letter."""
+        Texts without a letter have -1, 0 and false.  A text is unlike a language if its n-grams speak for it
+        less than the language's own do, by more than chance explains; that takes a text of some length.
+        """
         if not self.languages:
-            return np.full(len(texts), -1), np.zeros(len(texts))
+            return np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts), bool)
         buckets, offsets = _buckets(texts)
         counts = np.diff(offsets)
         sums = np.zeros((len(texts), self.code.shape[1]))
@@ -133,8 +148,11 @@ class LanguageModel:
         belief = np.exp(distance.min(axis=1, keepdims=True) - distance)
         belief /= belief.sum(axis=1, keepdims=True)
         best = belief.argmax(axis=1)
+        # Neighbouring n-grams overlap, so only every GRAM-th one tells something of its own.
+        some = np.maximum(counts, 1)[:, None]
+        unlike = (self.usual - sums @ self.code.T / some > UNLIKE_BEYOND * self.spread / np.sqrt(some / GRAM)).all(axis=1)
         letters = np.array([x is not None and any(c.isalpha() for c in x) for x in texts.to_pylist()], bool)
-        return np.where(letters, best, -1), np.where(letters, belief.max(axis=1), 0.0)
+        return np.where(letters, best, -1), np.where(letters, belief.max(axis=1), 0.0), letters & unlike & (counts > 0)
 
 
 def language_ids(
@@ -148,7 +166,8 @@ def language_ids(
     """The language of every whole text.
 
     Returns one row per row of ``documents``: its id, ``lang_pred``, ``score``
-    (0 to 1) and ``ambiguous`` (a score below ``ambiguous_below``).  Null texts
+    (0 to 1), ``ambiguous`` (a score below ``ambiguous_below``) and ``unlike``
+    (there is evidence against every language, as short texts hardly give).  Null texts
     and texts without a letter are ``und`` with score 0, and so is every text if
     no language was learned.  Only the text is looked at; repeated rows get
     equal results, and other columns are ignored.
@@ -159,11 +178,12 @@ def language_ids(
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
             for start, stop in slices(batch.column(1)):
-                best, score = model.decode(batch.column(1).slice(start, stop - start))
+                best, score, unlike = model.decode(batch.column(1).slice(start, stop - start))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(start, stop - start), pa.array(names[best], pa.string()), pa.array(score),
-                    pa.array(score < ambiguous_below),
-                ], ["doc", "lang_pred", "score", "ambiguous"])
+                    pa.array(score < ambiguous_below), pa.array(unlike),
+                ], ["doc", "lang_pred", "score", "ambiguous", "unlike"])
 
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(tell, f"doc {kind}, lang_pred string, score double, ambiguous boolean").withColumnRenamed("doc", id_column)
+    schema = f"doc {kind}, lang_pred string, score double, ambiguous boolean, unlike boolean"
+    return docs.mapInArrow(tell, schema).withColumnRenamed("doc", id_column)

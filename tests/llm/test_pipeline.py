@@ -44,9 +44,13 @@ def test_texts_too_short_to_tell_their_language_stay(spark):
     tongues = {"aa": WORDS, "bb": [w[::-1] + "o" for w in WORDS], "cc": ["x" + w[1:] + "ij" for w in WORDS]}
     rows = [(i, prose(i, 30, words), lang, "s") for k, (lang, words) in enumerate(tongues.items()) for i in range(k, 60, 3)]
     rows += [(100, "A.", "aa", "s"), (101, "Re.", None, "s"), (102, "12.", "aa", "s"), (103, prose(103, 30), None, "s")]
+    # A language that no document is labelled with: long texts of it go unless chance favours a known one, a word of it cannot tell.
+    strange = ["".join(chr(0x3B1 + (ord(c) * 7 + k) % 25) for k, c in enumerate(w)) for w in WORDS]
+    rows += [(104 + i, prose(104 + i, 80, strange), None, "s") for i in range(5)] + [(110, strange[0], None, "s")]
     kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "")
     found = {r["doc_id"]: r["lang"] for r in kept.collect()}
-    assert {i: lang for i, lang in found.items() if i >= 100} == {100: "aa", 101: None, 103: "aa"}
+    assert {i: lang for i, lang in found.items() if 100 <= i < 104} == {100: "aa", 101: None, 103: "aa"}
+    assert set(range(60)) <= set(found) and 110 in found and len(set(range(104, 109)) & set(found)) <= 1
 
 
 def test_empty_and_unlabelled_corpora(spark, scratch):
