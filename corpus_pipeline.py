@@ -17,9 +17,8 @@ from hearth.llm.repeated_passages import repeated_passages
 from hearth.llm.source_mix import cyclic_weights, mix_sources
 from hearth.session import new_run_id, shared_root
 
-# A document goes if no language has at least this share of belief, unless it has too few letters to tell.
+# A document goes if no language has at least this share of belief and there is evidence against each.
 LEAST_BELIEF = 0.5
-LEAST_LETTERS = 40
 WEIGHTS = (5, 2, 1)
 
 
@@ -39,8 +38,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = LanguageModel.learn(docs, id_column="doc_id", text_column="text", lang_column="lang")
     found = language_ids(_keyed(docs), model, id_column="row")
     clear = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_BELIEF)
-    short = F.length(F.regexp_replace("row.text", r"\P{L}+", "")) < LEAST_LETTERS
-    kept = found.where((F.col("lang_pred") != UNKNOWN) & (clear | short)) if model.languages else found.where(
+    kept = found.where((F.col("lang_pred") != UNKNOWN) & (clear | ~F.col("unlike"))) if model.languages else found.where(
         F.col("row.text").rlike(r"\p{L}"))
     lang = F.coalesce("row.lang", F.when(clear, F.col("lang_pred")))
     return kept.select(*[(lang if c == "lang" else F.col("row").getField(c)).alias(c) for c in docs.columns])
