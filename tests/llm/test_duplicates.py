@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from hearth.llm.components import components
 from hearth.llm.near_duplicates import choose_bands, near_duplicates
-from hearth.llm.repeated_passages import repeated_passages
+from hearth.llm.repeated_passages import BlockPhrases, repeated_passages
 from tests.llm.texts import ODD, prose, table
 
 
@@ -107,6 +109,18 @@ def test_rows_without_an_id_stay_whole_and_cut_nothing(spark):
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in found) == [(0, 0), (0, 0), (0, 0), (1, 0), (2, 20), (3, 0)]
 
 
+def test_phrases_of_a_block_take_little_memory():
+    texts = [" ".join(f"{i * 7919 + k:x}" for k in range(1000)) for i in range(1000)]
+    block = pa.table({"doc": range(len(texts)), "text": texts})
+    BlockPhrases.of(block.slice(0, 100), 13)
+    tracemalloc.start()
+    found = BlockPhrases.of(block, 13)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found.index) == 988 * len(texts)
+    assert peak < 80 * len(found.index)
+
+
 def test_repeated_passages_keep_spacing_and_other_columns(spark):
     long = prose(1, 20)
     rows = [(1, long), (2, f"new \n\n words {long}"), (None, None), (3, "a\tb")]
